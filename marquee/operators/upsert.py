@@ -39,7 +39,12 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | None
     """
     require_columns(df, keys)
     if not order_by:
-        return df.dropDuplicates(keys)
+        others = [c for c in df.columns if c not in keys]
+        if not others:
+            return df.distinct()
+        kept = df.groupBy(*keys).agg(F.first(F.struct(*others)).alias("__row"))
+        return kept.select(*[F.col(k) for k in keys], *[F.col("__row")[c].alias(c) for c in others]).select(
+            *df.columns)
     rank_col = "__dedupe_rank"
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) == 1).drop(rank_col)
