@@ -33,16 +33,17 @@ _MATCH_FLAG = "__src_present"
 def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | None = None) -> DataFrame:
     """Keep one row per key; NULL key parts group together.
 
-    Without ``order_by`` the surviving row is arbitrary (partial aggregation
-    keeps the first row seen map-side, so a hot key costs no shuffle volume).
-    With ``order_by`` the first row in that order survives.
+    Without ``order_by`` the greatest whole row of each key survives: a
+    deterministic pick that still aggregates map-side, so a hot key costs one
+    partial row per task and no sort. With ``order_by`` the first row in that
+    order survives (a window sort per key).
     """
     require_columns(df, keys)
     if not order_by:
         others = [c for c in df.columns if c not in keys]
         if not others:
             return df.distinct()
-        kept = df.groupBy(*keys).agg(F.first(F.struct(*others)).alias("__row"))
+        kept = df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("__row"))
         return kept.select(*[F.col(k) for k in keys], *[F.col("__row")[c].alias(c) for c in others]).select(
             *df.columns)
     rank_col = "__dedupe_rank"
