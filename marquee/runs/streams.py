@@ -57,7 +57,7 @@ def run_stream_record_transform(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_redelivery_dedupe(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return agg.collapse_redeliveries(_records(spark, root), f"{base}/updates", f"{base}/checkpoint")
+    return agg.collapse_redeliveries(_records(spark, root), f"{base}/log", f"{base}/checkpoint")
 
 
 def run_late_web_events(spark: SparkSession, root: str) -> DataFrame:

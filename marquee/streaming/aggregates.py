@@ -15,12 +15,10 @@ run on a processing-time trigger.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from marquee.functions.timefmt import floor_timestamp, utc_hour
@@ -212,52 +210,32 @@ DEDUPE_OUTPUT = StructType([
     StructField("partition_key", StringType()), StructField("data", StringType()),
     StructField("first_arrived", TimestampType()), StructField("deliveries", LongType()),
 ])
-_DEDUPE_STATE = StructType([
-    StructField("first_us", LongType()), StructField("deliveries", LongType()),
-    StructField("partition_key", StringType()), StructField("data", StringType()),
-])
 
 
-def _collapse(window_ms: int):
-    def collapse(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        first_us, count, pk, data = state.get if state.exists else (None, 0, None, None)
-        for pdf in batches:
-            count += len(pdf)
-            micros = pdf["arrived_at"].astype("datetime64[us]").astype("int64")
-            i = int(micros.values.argmin())
-            if first_us is None or micros.iloc[i] < first_us:
-                first_us = int(micros.iloc[i])
-                pk, data = pdf["partition_key"].iloc[i], pdf["data"].iloc[i]
-        state.update((first_us, count, pk, data))
-        state.setTimeoutTimestamp(max(first_us // 1000 + window_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({
-            "shard_id": [key[0]], "sequence_number": [key[1]], "partition_key": [pk], "data": [data],
-            "first_arrived": [pd.Timestamp(first_us, unit="us")], "deliveries": [count],
-        })
-    return collapse
-
-
-def collapse_redeliveries(records: DataFrame, updates_path: str, checkpoint: str, window_ms: int = 3_600_000,
-                          **run_options) -> DataFrame:
-    """One row per record (shard_id, sequence_number) with first arrival and delivery count.
-
-    Per-record state lives until the watermark passes its first arrival plus
-    ``window_ms``; each change is emitted (update mode) and logged per
-    micro-batch. The result keeps the latest emission of every record.
+def _fold_deliveries(rows: DataFrame, count_col: str | None) -> DataFrame:
+    """Per record: its earliest delivery (time, key, payload) and the number of deliveries."""
+    count = F.sum(count_col) if count_col else F.count(F.lit(1))
+    return rows.groupBy("shard_id", "sequence_number").agg(
+        F.min(F.struct(F.col("first_arrived" if count_col else "arrived_at").alias("t"), "partition_key", "data"))
+        .alias("f"), count.cast("bigint").alias("deliveries")).select(
+        "shard_id", "sequence_number", F.col("f.partition_key").alias("partition_key"),
+        F.col("f.data").alias("data"), F.col("f.t").alias("first_arrived"), "deliveries")
+
+
+def collapse_redeliveries(records: DataFrame, log_path: str, checkpoint: str, **run_options) -> DataFrame:
+    """One row per record (shard_id, sequence_number): first arrival and delivery count.
+
+    Each micro-batch folds its own deliveries per record (no cross-batch state
+    in the query) into a per-batch log, overwritten on replay. The result folds
+    the log again, which joins up a record whose deliveries fell into several
+    batches; min and sum make the fold exact in any batch order.
     """
-    updates = (records.withWatermark("arrived_at", f"{window_ms // 1000} seconds")
-               .groupBy("shard_id", "sequence_number")
-               .applyInPandasWithState(_collapse(window_ms), DEDUPE_OUTPUT, _DEDUPE_STATE, "update",
-                                       GroupStateTimeout.EventTimeTimeout))
-    run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch_folder(batch, updates_path, batch_id)), checkpoint, **run_options)
-    log = read_batch_folders(records.sparkSession, updates_path, DEDUPE_OUTPUT)
-    return log.groupBy("shard_id", "sequence_number").agg(
-        F.max(F.struct("deliveries", "partition_key", "data", "first_arrived")).alias("u")).select(
-        "shard_id", "sequence_number", "u.partition_key", "u.data", "u.first_arrived", "u.deliveries")
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(_fold_deliveries(batch, None), log_path, batch_id)
+
+    run_until_caught_up(records.writeStream.foreachBatch(fold), checkpoint, **run_options)
+    log = read_batch_folders(records.sparkSession, log_path, DEDUPE_OUTPUT)
+    return _fold_deliveries(log, "deliveries")
 
 
 # ----------------------------------------------------------------- alarm
