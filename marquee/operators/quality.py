@@ -76,43 +76,59 @@ def _row(suite: str, check: str, column, unexpected) -> F.Column:
 
 
 def validate_suite(df: DataFrame, suite: str, checks: list[Check]) -> DataFrame:
-    """Run ``checks`` over ``df``; one result row per check, in check order."""
-    fused_aggs = [F.count(F.lit(1)).alias("__n")]
-    fused_rows = []
-    unique_frames = []
+    """Run ``checks`` over ``df``; one result row per check, in check order.
+
+    The row checks and the first uniqueness check share one pass: rows are
+    grouped by the unique column (partially aggregated map-side) and the
+    per-group flag counts are summed. Further uniqueness checks add one
+    grouping each.
+    """
+    flag_aggs = []
+    flag_names = []
+    rows = []
+    uniques = [c for c in checks if c.kind == "unique"]
     for i, check in enumerate(checks):
+        name = f"__c{i}"
         if check.kind == "columns_in_order":
             bad = column_order_mismatches(df.columns, list(check.columns))
-            fused_rows.append((i, _row(suite, check.kind, check.label, F.lit(bad))))
+            rows.append((i, _row(suite, check.kind, check.label, F.lit(bad))))
         elif check.kind == "not_null":
-            name = f"__c{i}"
-            fused_aggs.append(F.count_if(F.col(check.column).isNull()).alias(name))
-            fused_rows.append((i, _row(suite, check.kind, check.column, F.col(name))))
+            flag_aggs.append(F.count_if(F.col(check.column).isNull()).alias(name))
+            flag_names.append(name)
+            rows.append((i, _row(suite, check.kind, check.column, F.col(name))))
         elif check.kind == "between":
-            name = f"__c{i}"
             c = F.col(check.column)
             outside = c.isNotNull() & ~c.between(F.lit(check.min_value), F.lit(check.max_value))
-            fused_aggs.append(F.count_if(outside).alias(name))
-            fused_rows.append((i, _row(suite, check.kind, check.column, F.col(name))))
-        elif check.kind == "unique":
-            counts = df.groupBy(check.column).agg(F.count(F.lit(1)).alias("__k"))
-            repeated = F.col(check.column).isNotNull() & (F.col("__k") > 1)
-            frame = counts.agg(
-                F.coalesce(F.sum("__k"), F.lit(0)).cast("bigint").alias("__n"),
-                F.sum(F.when(repeated, F.col("__k"))).alias("__u"),
-            ).select(_row(suite, check.kind, check.column, F.col("__u")).alias("r"), F.lit(i).alias("__pos"))
-            unique_frames.append(frame)
-        else:
+            flag_aggs.append(F.count_if(outside).alias(name))
+            flag_names.append(name)
+            rows.append((i, _row(suite, check.kind, check.column, F.col(name))))
+        elif check.kind != "unique":
             raise ValueError(f"unknown check kind {check.kind!r}")
 
-    parts = []
-    if fused_rows:
-        rows = F.array(*[F.struct(r.alias("r"), F.lit(i).alias("__pos")) for i, r in fused_rows])
-        parts.append(df.agg(*fused_aggs).select(F.inline(rows)))
-    parts.extend(unique_frames)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    def repeated_rows(column: str) -> F.Column:
+        return F.sum(F.when(F.col(column).isNotNull() & (F.col("__k") > 1), F.col("__k")))
+
+    extra_frames = []
+    if uniques:
+        first = uniques[0]
+        grouped = df.groupBy(first.column).agg(F.count(F.lit(1)).alias("__k"), *flag_aggs)
+        totals = grouped.agg(F.coalesce(F.sum("__k"), F.lit(0)).cast("bigint").alias("__n"),
+                             repeated_rows(first.column).alias("__u"),
+                             *[F.sum(n).alias(n) for n in flag_names])
+        rows.append((checks.index(first), _row(suite, "unique", first.column, F.col("__u"))))
+        for check in uniques[1:]:
+            counts = df.groupBy(check.column).agg(F.count(F.lit(1)).alias("__k"))
+            frame = counts.agg(F.coalesce(F.sum("__k"), F.lit(0)).cast("bigint").alias("__n"),
+                               repeated_rows(check.column).alias("__u"))
+            extra_frames.append(frame.select(_row(suite, "unique", check.column, F.col("__u")).alias("r"),
+                                             F.lit(checks.index(check)).alias("__pos")))
+    else:
+        totals = df.agg(F.count(F.lit(1)).alias("__n"), *flag_aggs)
+
+    packed = F.array(*[F.struct(r.alias("r"), F.lit(i).alias("__pos")) for i, r in rows])
+    out = totals.select(F.inline(packed))
+    for frame in extra_frames:
+        out = out.unionByName(frame)
     return out.orderBy("__pos").select(
         "r.suite", "r.check_name", "r.column_name", "r.element_count", "r.unexpected_count",
         (F.col("r.unexpected_count") == 0).alias("success"),

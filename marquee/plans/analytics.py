@@ -215,19 +215,53 @@ FROM r GROUP BY userId, movieId HAVING count(*) >= 2
 """
 
 
-def user_rating_timeline(ratings: DataFrame) -> DataFrame:
-    """Each user's ratings in time order, with position and the previous rating."""
-    w = Window.partitionBy("userid").orderBy(
-        F.asc_nulls_last("timestamp"), F.asc_nulls_last("movieid"), F.asc_nulls_first("rating"),
-        F.asc_nulls_last("dms_timestamp_col"))
-    return (
-        ratings.filter(F.col("userid").isNotNull())
-        .select(
-            "userid", "movieid", "timestamp", "rating",
-            F.row_number().over(w).cast("bigint").alias("seq"),
-            F.lag("rating").over(w).alias("prev_rating"),
-            F.floor((F.col("timestamp") - F.lag("timestamp").over(w)) / 86400).cast("bigint").alias("days_since_prev"),
-        )
+def user_rating_timeline(ratings: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each user's ratings in time order, with position and the previous rating.
+
+    A window per user would sort a heavy user's rows in one task. Instead the
+    rows are range-partitioned on (user, time order), so one user's rows can
+    spread over many partitions, and the partition of each row is pinned with
+    a reliable checkpoint. Positions are counted inside each (partition, user)
+    slice; a small table with one row per slice carries, per user, the rows in
+    earlier slices (the offset) and the last row before the slice (for the
+    first row's previous rating and gap).
+    """
+    spark = ratings.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.asc_nulls_last("timestamp"), F.asc_nulls_last("movieid"), F.asc_nulls_first("rating"),
+             F.asc_nulls_last("dms_timestamp_col")]
+    rows = ratings.filter(F.col("userid").isNotNull()).select(
+        "userid", "movieid", "timestamp", "rating", "dms_timestamp_col")
+    ranged = (rows.repartitionByRange(n, F.asc("userid"), *order)
+              .withColumn("slice", F.spark_partition_id()).checkpoint(eager=True))
+
+    in_slice = Window.partitionBy("slice", "userid").orderBy(*order)
+    local = ranged.select(
+        "slice", "userid", "movieid", "timestamp", "rating",
+        F.row_number().over(in_slice).alias("local_seq"),
+        F.lag("rating").over(in_slice).alias("local_prev_rating"),
+        F.lag("timestamp").over(in_slice).alias("local_prev_time"),
+    )
+    # Struct order equal to the row order: NULL flags put NULL times, movies and load times last.
+    last_key = F.struct(
+        F.col("timestamp").isNull(), F.col("timestamp"), F.col("movieid").isNull(), F.col("movieid"),
+        F.col("rating"), F.col("dms_timestamp_col").isNull(), F.col("dms_timestamp_col"))
+    slices = ranged.groupBy("slice", "userid").agg(F.count(F.lit(1)).alias("n"), F.max(last_key).alias("last"))
+    before = Window.partitionBy("userid").orderBy("slice")
+    earlier = before.rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(
+        "slice", "userid",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+        F.lag("last").over(before).alias("prev_last"),
+    )
+    first = F.col("local_seq") == 1
+    prev_rating = F.when(first, F.col("prev_last.rating")).otherwise(F.col("local_prev_rating"))
+    prev_time = F.when(first, F.col("prev_last.timestamp")).otherwise(F.col("local_prev_time"))
+    return local.join(slices, ["slice", "userid"]).select(
+        "userid", "movieid", "timestamp", "rating",
+        (F.col("local_seq") + F.col("offset")).cast("bigint").alias("seq"),
+        prev_rating.alias("prev_rating"),
+        F.floor((F.col("timestamp") - prev_time) / 86400).cast("bigint").alias("days_since_prev"),
     )
 
 

@@ -89,3 +89,22 @@ def test_approx_quantiles_within_rank_bounds(spark, scale):
             lo = vals.index(value) + 1
             hi = n - vals[::-1].index(value)
             assert lo - tol <= target <= hi + tol, (movie, p, value)
+
+
+@pytest.mark.parametrize("slices", [1, 7, 64])
+def test_timeline_independent_of_slicing(spark, slices):
+    root = data_dir("odd")
+    out = analytics.user_rating_timeline(runs.raw_lower(spark, root, "ratings"), partitions=slices)
+    assert_same_rows(out, duck(root), analytics.USER_RATING_TIMELINE_SQL)
+
+
+def test_timeline_splits_a_heavy_user(spark):
+    # One made-up user with most of the rows, spread over several slices.
+    rows = [(1, m, 1000 + m * 86400, (m % 10 + 1) / 2, None) for m in range(3000)]
+    rows += [(2, 1, 5, 3.0, None), (3, 2, 7, None, None)]
+    df = spark.createDataFrame(rows, "userid bigint, movieid bigint, timestamp bigint, rating double, "
+                                     "dms_timestamp_col timestamp")
+    out = analytics.user_rating_timeline(df, partitions=8).filter("userid = 1").orderBy("seq").collect()
+    assert [r.seq for r in out] == list(range(1, 3001))
+    assert all(r.days_since_prev == 1 for r in out[1:]) and out[0].prev_rating is None
+    assert [r.prev_rating for r in out[1:]] == [r.rating for r in out[:-1]]
