@@ -243,20 +243,23 @@ def collapse_redeliveries(records: DataFrame, log_path: str, checkpoint: str, **
 
 def error_alarm(metrics: DataFrame, result_path: str, checkpoint: str, enabled: bool = False,
                 on_alarm: Callable[[DataFrame], None] | None = None,
-                on_ok: Callable[[DataFrame], None] | None = None, **run_options) -> DataFrame | None:
+                on_ok: Callable[[DataFrame], None] | None = None,
+                transitions_path: str | None = None, **run_options) -> DataFrame | None:
     """Sum throttling errors per stream and metric over 300-second windows; raise or clear an alarm.
 
     A window is ALARM when its sum exceeds 0, else OK; ``changed`` marks a
     state different from the series' previous window (a first window changes
-    exactly when it is ALARM). ``on_alarm`` and ``on_ok`` receive the
-    transitions first seen in a trigger. Nothing runs unless ``enabled``.
+    exactly when it is ALARM). Transitions first seen in a trigger are logged
+    under ``transitions_path`` (default: beside the result) and handed to
+    ``on_alarm`` (entering ALARM) and ``on_ok`` (returning to OK) as
+    DataFrames. Nothing runs unless ``enabled``.
     """
     if not enabled:
         return None
+    log_path = transitions_path or f"{result_path.rstrip('/')}_transitions"
     sums = (metrics.filter(F.col("metric").isin(ALARM_METRICS))
             .groupBy("stream", "metric", floor_timestamp(F.col("ts"), 300).alias("window_start"))
             .agg(F.sum("value").alias("total")))
-    seen: set = set()
 
     def finish(state: DataFrame) -> DataFrame:
         series = Window.partitionBy("stream", "metric").orderBy("window_start")
@@ -266,15 +269,19 @@ def error_alarm(metrics: DataFrame, result_path: str, checkpoint: str, enabled:
                              "total", status.alias("state"))
                 .withColumn("changed", F.col("state") != F.coalesce(F.lag("state").over(series), F.lit("OK"))))
 
-    def notify(result: DataFrame, _batch_id: int) -> None:
-        changes = result.filter("changed")
-        for rows, callback in ((changes.filter("state = 'ALARM'"), on_alarm), (changes.filter("state = 'OK'"), on_ok)):
-            if callback is None:
-                continue
-            new = [r for r in rows.collect() if (r.stream, r.metric, r.window_start) not in seen]
-            seen.update((r.stream, r.metric, r.window_start) for r in new)
-            if new:
-                callback(result.sparkSession.createDataFrame(new, result.schema))
+    def notify(result: DataFrame, batch_id: int) -> None:
+        keys = ["stream", "metric", "window_start", "state"]
+        changes = result.filter("changed").select(*keys, "window_end", "total")
+        spark = result.sparkSession
+        if path_exists(spark, log_path):
+            earlier = spark.read.parquet(log_path).filter(F.col("batch_id") < batch_id).select(*keys)
+            changes = changes.join(earlier, keys, "left_anti")
+        write_batch_folder(changes, log_path, batch_id)
+        new = spark.read.parquet(f"{log_path}/batch_id={batch_id}")
+        if on_alarm is not None:
+            on_alarm(new.filter("state = 'ALARM'"))
+        if on_ok is not None:
+            on_ok(new.filter("state = 'OK'"))
 
     return run_rollup(sums, result_path, checkpoint, finish, notify, **run_options)
 
