@@ -455,3 +455,40 @@ SELECT stream, metric, date_trunc('hour', ts) AS hour, CAST(count(DISTINCT ts) A
        CAST(60 - count(DISTINCT ts) AS BIGINT) AS missing_minutes
 FROM (SELECT DISTINCT * FROM stream_metrics) GROUP BY 1, 2, 3
 """
+
+# ---------------------------------------------------------------- genres
+
+
+def genre_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Movies, non-NULL ratings and mean rating per genre of the current catalogue.
+
+    A movie's genres come from its latest snapshot row (ties: greatest title,
+    then genres); the '|'-separated list is split and empty names dropped.
+    Ratings are summed per movie before the genre explode, so the explode
+    multiplies movies, not ratings.
+    """
+    current = movies.filter(F.col("movieid").isNotNull()).groupBy("movieid").agg(
+        F.max(F.struct("dms_timestamp_col", "title", "genres"))["genres"].alias("genres"))
+    movie_genres = current.select("movieid", F.explode(F.split("genres", r"\|")).alias("genre")).filter(
+        F.col("genre") != "").distinct()
+    per_movie = ratings.filter(F.col("movieid").isNotNull()).groupBy("movieid").agg(
+        F.sum("rating").alias("total"), F.count("rating").alias("n"))
+    return (movie_genres.join(per_movie, "movieid", "left")
+            .groupBy("genre")
+            .agg(F.count(F.lit(1)).alias("movies"),
+                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("ratings"),
+                 (F.sum("total") / F.sum("n")).alias("avg_rating")))
+
+
+GENRE_RATING_SUMMARY_SQL = """
+WITH current AS (
+  SELECT movieId, genres FROM (
+    SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY dms_timestamp_col DESC,
+           title DESC NULLS LAST, genres DESC NULLS LAST) AS rn
+    FROM movies WHERE movieId IS NOT NULL) WHERE rn = 1),
+mg AS (SELECT DISTINCT movieId, unnest(string_split(genres, '|')) AS genre FROM current),
+pm AS (SELECT movieId, sum(rating) AS total, count(rating) AS n FROM ratings WHERE movieId IS NOT NULL GROUP BY 1)
+SELECT genre, CAST(count(*) AS BIGINT) AS movies, CAST(coalesce(sum(n), 0) AS BIGINT) AS ratings,
+       sum(total) / sum(n) AS avg_rating
+FROM mg LEFT JOIN pm ON mg.movieId = pm.movieId WHERE genre <> '' GROUP BY genre
+"""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators.columns import lowercase_columns
 from marquee.operators.upsert import dedupe_by_key
 from marquee.plans import analytics
 from marquee.runs.common import raw, raw_lower
-from marquee.session import new_run_dir
+from marquee.session import new_run_dir, path_exists
 from marquee.sources.lake import preview
 
 
@@ -69,24 +70,27 @@ def run_snapshot_load_profile(spark: SparkSession, root: str) -> DataFrame:
 def run_ratings_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Split ratings into a staging-input table and a quarantine table; read both back."""
     tagged = analytics.quarantine_reason(raw_lower(spark, root, "ratings"))
-    out = new_run_dir(spark, "quarantine")
-    valid, bad = split_quarantine(tagged, f"{out}/valid", f"{out}/quarantined")
+    valid, bad = split_quarantine(tagged, new_run_dir(spark, "quarantine"))
     return valid.unionByName(bad)
 
 
-def split_quarantine(tagged: DataFrame, valid_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write valid rows (reason NULL) and quarantined rows to separate Parquet tables.
+def split_quarantine(tagged: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Write valid rows (reason NULL) and quarantined rows as two tables in one pass.
 
-    The tagged frame is persisted so the source is read once for both writes.
+    One write partitioned by status puts the tables at ``base/status=valid``
+    and ``base/status=quarantined``; the source is scanned once and nothing
+    is cached.
     """
     spark = tagged.sparkSession
-    cached = tagged.persist()
-    try:
-        cached.filter("reason IS NULL").write.parquet(valid_path)
-        cached.filter("reason IS NOT NULL").write.parquet(quarantine_path)
-    finally:
-        cached.unpersist()
-    return spark.read.parquet(valid_path), spark.read.parquet(quarantine_path)
+    status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
+    tagged.withColumn("status", status).write.partitionBy("status").parquet(base)
+    schema = tagged.schema
+
+    def part(name: str) -> DataFrame:
+        path = f"{base}/status={name}"
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+    return part("valid"), part("quarantined")
 
 
 def run_approx_distinct_raters_by_movie(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +103,7 @@ def run_approx_rating_quantiles_by_movie(spark: SparkSession, root: str) -> Data
 
 def run_stream_metric_hourly(spark: SparkSession, root: str) -> DataFrame:
     return analytics.stream_metric_hourly(raw(spark, root, "stream_metrics"))
+
+
+def run_genre_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.genre_rating_summary(raw_lower(spark, root, "movies"), raw_lower(spark, root, "ratings"))

@@ -22,6 +22,7 @@ CASES = [
     (runs.run_snapshot_load_profile, analytics.SNAPSHOT_LOAD_PROFILE_SQL),
     (runs.run_ratings_quarantine, analytics.RATINGS_QUARANTINE_SQL),
     (runs.run_stream_metric_hourly, analytics.STREAM_METRIC_HOURLY_SQL),
+    (runs.run_genre_rating_summary, analytics.GENRE_RATING_SUMMARY_SQL),
 ]
 
 
@@ -108,3 +109,11 @@ def test_timeline_splits_a_heavy_user(spark):
     assert [r.seq for r in out] == list(range(1, 3001))
     assert all(r.days_since_prev == 1 for r in out[1:]) and out[0].prev_rating is None
     assert [r.prev_rating for r in out[1:]] == [r.rating for r in out[:-1]]
+
+
+def test_quarantine_split_with_no_bad_rows(spark):
+    df = spark.createDataFrame([(1, 2, 4.0, 5, None)], "userid bigint, movieid bigint, rating double, "
+                                                         "timestamp bigint, dms_timestamp_col timestamp")
+    from marquee.session import new_run_dir
+    valid, bad = runs.split_quarantine(analytics.quarantine_reason(df), new_run_dir(spark, "test"))
+    assert valid.count() == 1 and bad.count() == 0

@@ -128,3 +128,20 @@ def test_price_tick_collection_publishes_accepted(spark):
         rec = out[rid]
         assert rec.partition_key == (base if base is not None else "default")
         assert json.loads(rec.value) == {"base": base, "currency": currency, "amount": amount, "timestamp": stamp}
+
+
+def test_silver_gold_chain_survives_restart(spark):
+    """Counts after a stop and restart, with new files in between, equal the counts over the whole table."""
+    root = data_dir("sf0.01")
+    folder, schema, _ = _split_records(spark, root, 3)
+    live = f"{folder}/live"
+    spark.read.parquet(f"{folder}/in/part0").write.mode("append").parquet(live)
+    for part in ("part1", "part2"):
+        silver = agg.build_silver(stream_source(spark, live, schema, max_files_per_trigger=1),
+                                  f"{folder}/silver", f"{folder}/ck/silver")
+        agg.web_event_counts_5min(silver, f"{folder}/result", f"{folder}/ck/gold")
+        spark.read.parquet(f"{folder}/in/{part}").write.mode("append").parquet(live)
+    silver = agg.build_silver(stream_source(spark, live, schema, max_files_per_trigger=1),
+                              f"{folder}/silver", f"{folder}/ck/silver")
+    out = agg.web_event_counts_5min(silver, f"{folder}/result", f"{folder}/ck/gold")
+    assert_same_rows(out, duck(root), agg.WEB_EVENT_COUNTS_5MIN_SQL)
