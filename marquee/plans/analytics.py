@@ -84,9 +84,17 @@ FROM ratings GROUP BY 1
 
 
 def orphan_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Ratings whose movieid is missing from movies, summarised per missing id."""
-    orphans = ratings.filter(F.col("movieid").isNotNull()).join(
+    """Ratings whose movieid is missing from movies, summarised per missing id.
+
+    The orphan ids are found first, from the distinct movie ids of ratings
+    (aggregated map-side) minus those of movies. That set is small, so
+    adaptive execution broadcasts it into the semi-join that picks the orphan
+    ratings, and the ratings table is never shuffled by movie id.
+    """
+    rated = ratings.filter(F.col("movieid").isNotNull())
+    orphan_ids = rated.select("movieid").distinct().join(
         movies.select("movieid").filter(F.col("movieid").isNotNull()), "movieid", "left_anti")
+    orphans = rated.join(orphan_ids, "movieid", "left_semi")
     return orphans.groupBy("movieid").agg(
         F.count(F.lit(1)).alias("rating_rows"),
         F.count_distinct("userid").alias("users"),
