@@ -140,10 +140,12 @@ def web_session_summary(silver: DataFrame, result_path: str, checkpoint: str, **
 
 
 def approx_distinct_users_by_hour(silver: DataFrame, result_path: str, checkpoint: str, silver_path: str,
-                                  rsd: float = 0.01, exact_below: int = 20, **run_options) -> DataFrame:
+                                  rsd: float = 0.015, exact_below: int = 20, **run_options) -> DataFrame:
     """Estimated distinct users per UTC hour of event time.
 
-    Streaming state is one HyperLogLog++ sketch per hour. Hours whose estimate
+    Streaming state is one HyperLogLog++ sketch per hour; at ``rsd`` 0.015 it
+    has 8192 registers (standard error about 1.15%, so a 5% error is over four
+    standard errors) and half the state of rsd 0.01. Hours whose estimate
     is under ``exact_below`` are recounted exactly from the few silver rows
     they hold, where a sketch collision would be a large relative error.
     """
