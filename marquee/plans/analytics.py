@@ -408,14 +408,14 @@ SNAPSHOT_LOAD_PROFILE_SQL = " UNION ALL ".join([
 # ---------------------------------------------------------- approximate
 
 
-def approx_distinct_raters_by_movie(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 20) -> DataFrame:
+def approx_distinct_raters_by_movie(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Estimated distinct raters per movie, exact for small movies.
 
     A HyperLogLog++ sketch (relative standard deviation ``rsd``) per movie is
     merged map-side, so a hot movie costs one sketch per task. Movies whose
     estimate is under ``exact_below`` are recounted exactly over their few
-    rows, which removes the sketch's hash-collision error where it matters
-    most in relative terms.
+    rows: at small counts a sketch error of one or two users is a large
+    relative error.
     """
     rated = ratings.filter(F.col("movieid").isNotNull())
     est = rated.groupBy("movieid").agg(F.approx_count_distinct("userid", rsd).alias("est"))

@@ -140,7 +140,7 @@ def web_session_summary(silver: DataFrame, result_path: str, checkpoint: str, **
 
 
 def approx_distinct_users_by_hour(silver: DataFrame, result_path: str, checkpoint: str, silver_path: str,
-                                  rsd: float = 0.015, exact_below: int = 20, **run_options) -> DataFrame:
+                                  rsd: float = 0.015, exact_below: int = 100, **run_options) -> DataFrame:
     """Estimated distinct users per UTC hour of event time.
 
     Streaming state is one HyperLogLog++ sketch per hour; at ``rsd`` 0.015 it
