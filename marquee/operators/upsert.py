@@ -91,14 +91,34 @@ def merge_frames(target: DataFrame, source: DataFrame, keys: list[str]) -> DataF
     return merged.unionByName(kept_null_keys).unionByName(added_null_keys)
 
 
+def fold_loads(loads: DataFrame, keys: list[str], load_col: str) -> DataFrame:
+    """One merge source equal to merging the loads of ``loads`` one after another.
+
+    Each load is de-duplicated by key (greatest row); across loads the latest
+    load holding a key wins, since every later merge overwrites the key with
+    all of its values. Rows with a NULL key part never match, so each load
+    contributes its own de-duplicated NULL-key rows. ``load_col`` orders the
+    loads and is dropped from the result.
+    """
+    cols = [c for c in loads.columns if c != load_col]
+    null_key = _any_null(keys)
+    others = [c for c in cols if c not in keys]
+    keyed = loads.filter(~null_key).groupBy(*keys).agg(
+        F.max(F.struct(F.col(load_col), *[F.col(c) for c in others])).alias("__row"))
+    keyed = keyed.select(*keys, *[F.col("__row")[c].alias(c) for c in others]).select(*cols)
+    nulls = dedupe_by_key(loads.filter(null_key), [*keys, load_col]).select(*cols)
+    return keyed.unionByName(nulls)
+
+
 def upsert_path(source: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
-                dedupe_initial: bool = False) -> DataFrame:
+                dedupe_initial: bool = False, dedupe: bool = True) -> DataFrame:
     """Merge ``source`` into the path table at ``path`` by ``keys``.
 
     With no table yet the source is written as is (de-duplicated only with
-    ``dedupe_initial``). Otherwise the source is de-duplicated by key and merged
-    with :func:`merge_frames`; the result is staged and then replaces the table.
-    Returns the table as re-read after the write.
+    ``dedupe_initial``). Otherwise the source is de-duplicated by key (unless
+    ``dedupe`` is off, for a source already folded by :func:`fold_loads`) and
+    merged with :func:`merge_frames`; the result is staged and then replaces
+    the table. Returns the table as re-read after the write.
     """
     spark = source.sparkSession
     target = try_path_table_scan(spark, path, fmt)
@@ -106,22 +126,26 @@ def upsert_path(source: DataFrame, path: str, keys: list[str], fmt: str = "parqu
         first = dedupe_by_key(source, keys) if dedupe_initial else source
         first.write.format(fmt).mode("errorifexists").save(path)
     else:
-        merged = merge_frames(target, dedupe_by_key(source.select(*target.columns), keys), keys)
+        src = source.select(*target.columns)
+        merged = merge_frames(target, dedupe_by_key(src, keys) if dedupe else src, keys)
         overwrite_from_self(merged, path, fmt)
     return spark.read.format(fmt).load(path)
 
 
-def upsert_catalog(source: DataFrame, table: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
+def upsert_catalog(source: DataFrame, table: str, keys: list[str], fmt: str = "parquet",
+                   dedupe: bool = True) -> DataFrame:
     """Merge ``source`` into the catalog table ``namespace.table`` by ``keys``.
 
-    Column names are lower-cased and the source is always de-duplicated. The
+    Column names are lower-cased and the source is de-duplicated (unless it
+    was already folded by :func:`fold_loads`). The
     namespace and an empty table with the source's schema are created when
     missing. The merged state is staged, then written with INSERT OVERWRITE so
     the table keeps its definition.
     """
     spark = source.sparkSession
-    src = dedupe_by_key(lowercase_columns(source), [k.lower() for k in keys])
     keys = [k.lower() for k in keys]
+    src = lowercase_columns(source)
+    src = dedupe_by_key(src, keys) if dedupe else src
     ensure_table(spark, table, src, fmt)
     target = spark.table(table)
     merged = merge_frames(target, src.select(*target.columns), keys)

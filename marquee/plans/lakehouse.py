@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.functions.timefmt import utc_date
 from marquee.operators.columns import lowercase_columns
 from marquee.operators.quality import curated_suites, publish_results
-from marquee.operators.upsert import upsert_catalog, upsert_path
+from marquee.operators.upsert import fold_loads, upsert_catalog, upsert_path
 from marquee.plans.curated import curated_movie_ratings, curated_user_tags, write_curated
 from marquee.sources.lake import ensure_namespace, ensure_table, preview
 
@@ -43,33 +43,62 @@ def load_days(snapshot: DataFrame) -> list[dt.date]:
     return sorted(r.d for r in days if r.d is not None)
 
 
+def _day_start(day: dt.date) -> int:
+    return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+
+
 def load_rows(snapshot: DataFrame, day: dt.date) -> DataFrame:
     """Rows of one load, as a range on the load time so Parquet can skip row groups."""
-    start = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+    start = _day_start(day)
     ts = F.col(LOAD_COLUMN)
     return snapshot.filter((ts >= F.timestamp_seconds(F.lit(start)))
                            & (ts < F.timestamp_seconds(F.lit(start + 86400))))
 
 
-def stage_by_path(snapshot: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
-    """Merge every load of ``snapshot`` into the path table, loads in time order."""
+def stage_by_path(snapshot: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
+                  catch_up: bool = True) -> DataFrame:
+    """Merge every load of ``snapshot`` into the path table, loads in time order.
+
+    The first load creates the table. With ``catch_up`` the remaining loads
+    are folded into one source (:func:`fold_loads`) and merged in one pass,
+    which gives the table the same rows as merging them one by one but
+    rewrites it once instead of once per load.
+    """
     snapshot = lowercase_columns(snapshot)
-    for day in load_days(snapshot):
-        upsert_path(load_rows(snapshot, day), path, keys, fmt)
+    days = load_days(snapshot)
+    if not days:
+        return snapshot
+    upsert_path(load_rows(snapshot, days[0]), path, keys, fmt)
+    pending = days[1:]
+    if catch_up and len(pending) > 1:
+        later = snapshot.filter(F.col(LOAD_COLUMN) >= F.timestamp_seconds(F.lit(_day_start(pending[0]))))
+        folded = fold_loads(later.withColumn("__load", utc_date(F.col(LOAD_COLUMN))), keys, "__load")
+        upsert_path(folded, path, keys, fmt, dedupe=False)
+    else:
+        for day in pending:
+            upsert_path(load_rows(snapshot, day), path, keys, fmt)
     return snapshot.sparkSession.read.format(fmt).load(path)
 
 
 def stage_by_catalog(snapshot: DataFrame, table: str, keys: list[str], fmt: str = "parquet",
-                     show_rows: int = 10) -> DataFrame:
+                     show_rows: int = 10, catch_up: bool = True) -> DataFrame:
     """Merge every load into the catalog table ``namespace.table``, loads in time order.
 
-    After each merge the first ``show_rows`` rows are printed, as an operator
-    would eyeball them.
+    Every load is de-duplicated, the first included. With ``catch_up`` all
+    pending loads are folded into one source and merged in one pass (same
+    rows as merging them one by one). After each merge the first
+    ``show_rows`` rows are printed, as an operator would eyeball them.
     """
     snapshot = lowercase_columns(snapshot)
     spark = snapshot.sparkSession
-    for day in load_days(snapshot):
-        upsert_catalog(load_rows(snapshot, day), table, keys, fmt)
+    days = load_days(snapshot)
+    if catch_up and len(days) > 1:
+        folded = fold_loads(snapshot.withColumn("__load", utc_date(F.col(LOAD_COLUMN))), keys, "__load")
+        batches = [(folded, False)]
+    else:
+        batches = [(load_rows(snapshot, day), True) for day in days]
+    for source, dedupe in batches:
+        upsert_catalog(source, table, keys, fmt, dedupe=dedupe)
         if show_rows:
             preview(spark.table(table), show_rows).show(truncate=False)
     return spark.table(table)

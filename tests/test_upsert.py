@@ -135,3 +135,24 @@ def test_path_replay_laws(spark, scale, table):
 def test_catalog_replay_laws(spark, table):
     root = data_dir("odd")
     _check_replay_laws(CATALOG_RUNS[table](spark, root), root, table, lh.STAGED_KEYS[table], catalog=True)
+
+
+@pytest.mark.parametrize("table", ["ratings", "tags"])
+def test_catch_up_equals_load_by_load(spark, table):
+    root = data_dir("odd")
+    snapshot = runs.raw(spark, root, table)
+    keys = lh.STAGED_KEYS[table]
+    base = new_run_dir(spark, "test")
+    one_by_one = lh.stage_by_path(snapshot, f"{base}/a", keys, catch_up=False)
+    folded = lh.stage_by_path(snapshot, f"{base}/b", keys, catch_up=True)
+    assert one_by_one.exceptAll(folded).count() == 0 and folded.exceptAll(one_by_one).count() == 0
+
+
+def test_catalog_catch_up_equals_load_by_load(spark):
+    root = data_dir("odd")
+    snapshot = runs.raw(spark, root, "ratings")
+    from marquee.runs.common import fresh_namespace
+    ns = fresh_namespace(spark, "catchup", ["a", "b"])
+    one = lh.stage_by_catalog(snapshot, f"{ns}.a", ["userid", "movieid"], show_rows=0, catch_up=False)
+    folded = lh.stage_by_catalog(snapshot, f"{ns}.b", ["userid", "movieid"], show_rows=0, catch_up=True)
+    assert one.exceptAll(folded).count() == 0 and folded.exceptAll(one).count() == 0
