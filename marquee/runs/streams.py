@@ -49,10 +49,17 @@ def run_stream_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_record_transform(spark: SparkSession, root: str) -> DataFrame:
-    """The example hook applied to every record: status per record, data as delivered."""
-    records = raw(spark, root, "stream_records")
-    out = delivery.transform_records(records, delivery.drop_empty_fail_invalid)
-    return out.select("sequence_number", "arrived_at", "partition_key", "status", "data")
+    """Deliver the stream through the example hook; one row per record with its status.
+
+    Kept records are indexed and archived, dropped ones skipped, failed ones
+    written to the failure table.
+    """
+    base = new_run_dir(spark, "stream")
+    records = _records(spark, root)
+    delivery.deliver_fan_out(records, f"{base}/index", f"{base}/archive", f"{base}/manifest", f"{base}/checkpoint",
+                             transform=delivery.drop_empty_fail_invalid, failed_path=f"{base}/failed")
+    statuses = delivery.transform_records(raw(spark, root, "stream_records"), delivery.drop_empty_fail_invalid)
+    return statuses.select("sequence_number", "arrived_at", "partition_key", "status", "data")
 
 
 def run_stream_redelivery_dedupe(spark: SparkSession, root: str) -> DataFrame:

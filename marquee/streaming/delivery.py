@@ -19,6 +19,7 @@ from marquee.streaming.records import (
     INVALID, RECORD_COLUMNS, TYPED_COLUMNS, TYPED_RECORDS_CTE, payload_kind, type_records)
 
 ALL_DOCUMENTS = "all_documents"
+KEPT, DROPPED, FAILED = "ok", "dropped", "failed"
 FAILED_ONLY = "failed_only"
 
 INDEX_SCHEMA = StructType([
@@ -91,18 +92,27 @@ def index_documents(stream: DataFrame, index_path: str, failed_path: str, checkp
 
 
 def deliver_fan_out(stream: DataFrame, index_path: str, archive_path: str, manifest_path: str, checkpoint: str,
-                    mode: str = ALL_DOCUMENTS, **run_options) -> DataFrame:
+                    mode: str = ALL_DOCUMENTS, transform: Callable[[DataFrame], DataFrame] | None = None,
+                    failed_path: str | None = None, **run_options) -> DataFrame:
     """Fan one read of each micro-batch out to the document index and the gzip archive.
 
     ``all_documents`` archives every record; ``failed_only`` archives only the
-    records that could not be indexed. A manifest row per record says where it
-    went. Returns the manifest.
+    records that could not be indexed. An optional ``transform`` hook (see
+    :func:`transform_records`) runs first: dropped records are not delivered,
+    failed ones go to ``failed_path``. A manifest row per delivered record
+    says where it went. Returns the manifest.
     """
     if mode not in (ALL_DOCUMENTS, FAILED_ONLY):
         raise ValueError(f"unknown delivery mode {mode!r}")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        docs = _documents(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        hooked = transform_records(batch, transform).persist(StorageLevel.MEMORY_AND_DISK)
+        if transform is not None and failed_path:
+            write_batch_folder(hooked.filter(F.col("status") == FAILED).select(
+                "sequence_number", "arrived_at", "partition_key", "data",
+                F.lit("record hook failed the record").alias("error")), failed_path, batch_id)
+        docs = _documents(hooked.filter(F.col("status") == KEPT)).persist(StorageLevel.MEMORY_AND_DISK)
+        hooked.unpersist()
         try:
             indexed = F.col("kind") != INVALID
             write_batch_folder(docs.filter(indexed).select(
@@ -125,9 +135,6 @@ def read_archive(spark, archive_path: str) -> DataFrame:
     return read_batch_folders(spark, archive_path, ARCHIVE_SCHEMA, fmt="text").withColumnRenamed("value", "line")
 
 
-# ------------------------------------------------------------ user hook
-
-KEPT, DROPPED, FAILED = "ok", "dropped", "failed"
 
 
 def transform_records(records: DataFrame, fn: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -145,6 +152,28 @@ def transform_records(records: DataFrame, fn: Callable[[DataFrame], DataFrame] |
     return out
 
 
+def per_record_hook(fn: Callable[[str | None], tuple[str, str | None]]) -> Callable[[DataFrame], DataFrame]:
+    """Turn a per-record Python function into a transform hook.
+
+    ``fn(data) -> (status, new_data)`` runs inside ``mapInPandas`` on Arrow
+    batches of each partition; ``new_data`` None keeps the payload.
+    """
+    def hook(records: DataFrame) -> DataFrame:
+        schema = StructType([*records.schema.fields, StructField("status", StringType())])
+
+        def apply(batches):
+            for pdf in batches:
+                results = [fn(d) for d in pdf["data"]]
+                pdf = pdf.copy()
+                pdf["status"] = [r[0] for r in results]
+                pdf["data"] = [d if r[1] is None else r[1] for d, r in zip(pdf["data"], results)]
+                yield pdf
+
+        return records.mapInPandas(apply, schema)
+
+    return hook
+
+
 def drop_empty_fail_invalid(records: DataFrame) -> DataFrame:
     """Example hook: drop empty payloads, fail other payloads that are not JSON objects."""
     kind = payload_kind(F.col("data"))

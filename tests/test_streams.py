@@ -145,3 +145,30 @@ def test_silver_gold_chain_survives_restart(spark):
                               f"{folder}/silver", f"{folder}/ck/silver")
     out = agg.web_event_counts_5min(silver, f"{folder}/result", f"{folder}/ck/gold")
     assert_same_rows(out, duck(root), agg.WEB_EVENT_COUNTS_5MIN_SQL)
+
+
+def test_hook_drops_and_fails_before_delivery(spark):
+    root = data_dir("sf0.01")
+    folder = new_run_dir(spark, "test-hook")
+    stream = stream_source(spark, f"{root}/stream_records.parquet")
+    manifest = delivery.deliver_fan_out(stream, f"{folder}/index", f"{folder}/archive", f"{folder}/manifest",
+                                        f"{folder}/ck", transform=delivery.drop_empty_fail_invalid,
+                                        failed_path=f"{folder}/failed")
+    statuses = delivery.transform_records(spark.read.parquet(f"{root}/stream_records.parquet"),
+                                          delivery.drop_empty_fail_invalid)
+    counts = {r.status: r["count"] for r in statuses.groupBy("status").count().collect()}
+    assert manifest.count() == counts["ok"]
+    assert spark.read.parquet(f"{folder}/failed").count() == counts.get("failed", 0)
+
+
+def test_per_record_python_hook(spark):
+    # Payloads made up for the test.
+    df = spark.createDataFrame([("1", "{}"), ("2", ""), ("3", "x")], "sequence_number string, data string")
+
+    def judge(data):
+        if not data:
+            return "dropped", None
+        return ("ok", data.upper()) if data.startswith("{") else ("failed", None)
+
+    out = {r.sequence_number: (r.status, r.data) for r in delivery.per_record_hook(judge)(df).collect()}
+    assert out == {"1": ("ok", "{}"), "2": ("dropped", ""), "3": ("failed", "x")}
