@@ -84,7 +84,7 @@ def run_web_event_counts_5min(spark: SparkSession, root: str) -> DataFrame:
 
 def run_web_session_summary(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return agg.web_session_summary(_silver(spark, root, base), f"{base}/result", f"{base}/checkpoints/gold")
+    return agg.web_session_summary(_silver(spark, root, base), f"{base}/updates", f"{base}/checkpoints/gold")
 
 
 def run_approx_distinct_web_users_by_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from marquee.functions.timefmt import floor_timestamp, utc_hour
 from marquee.session import path_exists
@@ -118,8 +118,22 @@ def web_event_counts_5min(silver: DataFrame, result_path: str, checkpoint: str,
     return run_rollup(per_user, result_path, checkpoint, finish, **run_options)
 
 
-def web_session_summary(silver: DataFrame, result_path: str, checkpoint: str, **run_options) -> DataFrame:
-    """Span, events, distinct pages, purchases and revenue of each browsing session."""
+SESSION_SCHEMA = StructType([
+    StructField("session_id", StringType()), StructField("user_id", LongType()),
+    StructField("first_event", TimestampType()), StructField("last_event", TimestampType()),
+    StructField("events", LongType()), StructField("pages", LongType()), StructField("purchases", LongType()),
+    StructField("revenue", DoubleType()),
+])
+
+
+def web_session_summary(silver: DataFrame, updates_path: str, checkpoint: str, **run_options) -> DataFrame:
+    """Span, events, distinct pages, purchases and revenue of each browsing session.
+
+    The session count grows with the stream, so the query runs in update
+    mode: a trigger logs only the sessions it changed (one folder per
+    trigger, replaced on replay). A session's aggregates only grow, so its
+    latest row is the one with the most events; the result keeps that row.
+    """
     purchase = F.col("event_type") == "purchase"
     sessions = (silver.filter((F.col("kind") == WEB_EVENT) & F.col("session_id").isNotNull())
                 .groupBy("session_id")
@@ -131,12 +145,18 @@ def web_session_summary(silver: DataFrame, result_path: str, checkpoint: str, **
                      F.count_if(purchase).alias("purchases"),
                      F.sum(F.when(purchase, F.col("order_total"))).alias("revenue")))
 
-    def finish(state: DataFrame) -> DataFrame:
-        return state.select("session_id", "user_id", "first_event", "last_event", "events",
+    def log_changes(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("session_id", "user_id", "first_event", "last_event", "events",
                             F.size("page_set").cast("bigint").alias("pages"), "purchases",
                             F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
-
-    return run_rollup(sessions, result_path, checkpoint, finish, **run_options)
+        write_batch_folder(rows, updates_path, batch_id)
+
+    run_until_caught_up(sessions.writeStream.outputMode("update").foreachBatch(log_changes), checkpoint,
+                        **run_options)
+    log = read_batch_folders(silver.sparkSession, updates_path, SESSION_SCHEMA)
+    others = [c for c in SESSION_SCHEMA.fieldNames() if c not in ("session_id", "events")]
+    latest = log.groupBy("session_id").agg(F.max(F.struct("events", *others)).alias("s"))
+    return latest.select("session_id", *[F.col("s")[c].alias(c) for c in SESSION_SCHEMA.fieldNames()[1:]])
 
 
 def approx_distinct_users_by_hour(silver: DataFrame, result_path: str, checkpoint: str, silver_path: str,
