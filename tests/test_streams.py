@@ -168,10 +168,10 @@ def test_per_record_python_hook(spark):
     # Payloads made up for the test.
     df = spark.createDataFrame([("1", "{}"), ("2", ""), ("3", "x")], "sequence_number string, data string")
 
-    def judge(data):
+    def classify_payload(data):
         if not data:
             return "dropped", None
         return ("ok", data.upper()) if data.startswith("{") else ("failed", None)
 
-    out = {r.sequence_number: (r.status, r.data) for r in delivery.per_record_hook(judge)(df).collect()}
+    out = {r.sequence_number: (r.status, r.data) for r in delivery.per_record_hook(classify_payload)(df).collect()}
     assert out == {"1": ("ok", "{}"), "2": ("dropped", ""), "3": ("failed", "x")}
