@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.columns import lowercase_columns, require_columns
-from marquee.sources.lake import ensure_table, insert_overwrite, overwrite_from_self, stage, try_path_table_scan
-from marquee.session import delete_own_path
+from marquee.sources.lake import (
+    ensure_table, insert_overwrite, overwrite_from_self, replace_from_stage, stage, try_path_table_scan)
 
 _SOURCE_PREFIX = "__src_"
 _MATCH_FLAG = "__src_present"
@@ -150,10 +150,7 @@ def upsert_catalog(source: DataFrame, table: str, keys: list[str], fmt: str = "p
     target = spark.table(table)
     merged = merge_frames(target, src.select(*target.columns), keys)
     staged, folder = stage(merged, "catalog-merge", fmt)
-    try:
-        insert_overwrite(staged, table)
-    finally:
-        delete_own_path(spark, folder)
+    replace_from_stage(staged, folder, lambda: insert_overwrite(staged, table))
     return spark.table(table)
 
 

@@ -8,16 +8,11 @@ any file-based source registered with Spark.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import delete_own_path, new_run_dir
 
-_IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
-
 def table_file(root: str, name: str) -> str:
     """Location of one raw table inside a folder of ``<name>.parquet`` tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -87,12 +82,21 @@ def overwrite_from_self(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     overwritten from the staged copy. Single writer, not atomic: a reader that
     lists the folder during the second write can see it half written.
     """
-    spark = df.sparkSession
     staged, folder = stage(df, "overwrite", fmt)
+    replace_from_stage(staged, folder, lambda: path_table_overwrite(staged, path, fmt))
+
+
+def replace_from_stage(staged: DataFrame, folder: str, write) -> None:
+    """Run ``write`` (which replaces a table from ``staged``); drop the staged copy only on success.
+
+    If the replacement fails part-way, the table may be incomplete; the staged
+    copy then holds the full new state and its location is in the error.
+    """
     try:
-        path_table_overwrite(staged, path, fmt)
-    finally:
-        delete_own_path(spark, folder)
+        write()
+    except Exception as exc:
+        raise RuntimeError(f"replacing the table failed; its new state is kept at {folder}") from exc
+    delete_own_path(staged.sparkSession, folder)
 
 
 def quote_ident(name: str) -> str:

@@ -156,3 +156,16 @@ def test_catalog_catch_up_equals_load_by_load(spark):
     one = lh.stage_by_catalog(snapshot, f"{ns}.a", ["userid", "movieid"], show_rows=0, catch_up=False)
     folded = lh.stage_by_catalog(snapshot, f"{ns}.b", ["userid", "movieid"], show_rows=0, catch_up=True)
     assert one.exceptAll(folded).count() == 0 and folded.exceptAll(one).count() == 0
+
+
+def test_failed_replacement_keeps_the_staged_state(spark):
+    from marquee.session import path_exists
+    from marquee.sources.lake import replace_from_stage, stage
+    staged, folder = stage(spark.createDataFrame([(1, "a")], SCHEMA), "test")
+
+    def broken_write():
+        raise OSError("storage went away")
+
+    with pytest.raises(RuntimeError, match="kept at"):
+        replace_from_stage(staged, folder, broken_write)
+    assert path_exists(spark, folder) and spark.read.parquet(folder).count() == 1
