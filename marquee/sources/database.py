@@ -32,7 +32,8 @@ class CatalogDatabase:
         return f"{self.catalog}.{self.schema}.{table}"
 
     def list_tables(self) -> list[str]:
-        return sorted(t.name for t in self.spark.catalog.listTables(self.schema))
+        """Tables and views of the schema; session-temporary views are not part of it."""
+        return sorted({t.name for t in self.spark.catalog.listTables(self.schema) if not t.isTemporary})
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -96,6 +97,10 @@ class JdbcDatabase:
                                         upperBound=str(bounds.hi), numPartitions=str(num_partitions))
         return reader.load()
 
+    def create_if_missing(self, table: str, like: DataFrame) -> None:
+        """Create ``table`` from ``like``'s columns when missing (an empty append creates it)."""
+        self.append(like.limit(0), table)
+
     def append(self, df: DataFrame, table: str) -> None:
         """Append rows; a missing table is created from ``df``'s columns."""
         (df.write.format("jdbc").mode("append").option("url", self.url)

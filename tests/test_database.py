@@ -35,3 +35,12 @@ def test_replace_tables_infers_types(spark):
     rows = {r.table_name: r for r in out.collect()}
     assert set(rows) == {"movies", "links", "ratings", "tags"}
     assert "movieId int" in rows["movies"].columns
+
+
+def test_listing_ignores_session_views(spark):
+    from marquee.runs.common import fresh_namespace
+    db = CatalogDatabase(spark, fresh_namespace(spark, "listing", ["t"]))
+    spark.createDataFrame([(1,)], "a int").write.saveAsTable(f"{db.schema}.t")
+    spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("t")
+    spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("other_view")
+    assert db.list_tables() == ["t"]
