@@ -61,7 +61,14 @@ def ingest_csv_replace_tables(lines: DataFrame, db) -> DataFrame:
     return spark.createDataFrame(report, "table_name string, path string, row_count bigint, columns string")
 
 
-def database_snapshot_export(db, out_root: str, load_time: dt.datetime, compression: str = "gzip") -> DataFrame:
+def with_load_time(df: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """Stamp every row with the load time (the job's start when not given)."""
+    stamp = F.current_timestamp() if load_time is None else F.lit(load_time).cast("timestamp")
+    return df.withColumn(LOAD_COLUMN, stamp)
+
+
+def database_snapshot_export(db, out_root: str, load_time: dt.datetime | None = None,
+                             compression: str = "gzip") -> DataFrame:
     """Export every table of the database schema in full to Parquet folders.
 
     Each table goes to ``<out_root>/<schema>/<table>``, replacing what an
@@ -73,7 +80,7 @@ def database_snapshot_export(db, out_root: str, load_time: dt.datetime, compress
     exported = []
     for table in db.list_tables():
         path = f"{out_root.rstrip('/')}/{db.schema}/{table}"
-        stamped = db.read(table).withColumn(LOAD_COLUMN, F.lit(load_time).cast("timestamp"))
+        stamped = with_load_time(db.read(table), load_time)
         stamped.write.mode("overwrite").option("compression", compression).parquet(path)
         back = spark.read.parquet(path)
         data_cols = [c for c in back.columns if c != LOAD_COLUMN]
