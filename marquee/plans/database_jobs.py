@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -22,21 +23,33 @@ from marquee.sources.database import text_table_like
 LOAD_COLUMN = "dms_timestamp_col"
 
 
+def _each_table(tables: list, fn) -> list:
+    """Run ``fn`` for every table as concurrent Spark jobs of this application."""
+    if not tables:
+        return []
+    with ThreadPoolExecutor(max_workers=min(len(tables), 8)) as pool:
+        return list(pool.map(fn, tables))
+
+
 def ingest_csv_to_database(lines: DataFrame, db) -> DataFrame:
     """Append every landing file's data lines as text rows to the table of its folder.
 
     A missing table is created with text columns from the union of its files'
-    headers. Returns one row per appended line: ``table_name, path,
-    line_number, fields`` (header name -> value).
+    headers. The tables load concurrently from one cached parse. Returns one
+    row per appended line: ``table_name, path, line_number, fields`` (header
+    name -> value).
     """
     parsed = parse_landing(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = sorted(r.table_name for r in parsed.select("table_name").distinct().collect())
-        for table in tables:
+
+        def load(table: str) -> None:
             rows = parsed.filter(F.col("table_name") == table)
             columns = header_union(rows)
             db.create_if_missing(table, text_table_like(columns, lines.sparkSession))
             db.append(rows.select(*[field(c).alias(c) for c in columns]), table)
+
+        _each_table(tables, load)
         return parsed.select("table_name", "path", "line_number", fields_map().alias("fields"))
     finally:
         parsed.unpersist()
@@ -45,19 +58,21 @@ def ingest_csv_to_database(lines: DataFrame, db) -> DataFrame:
 def ingest_csv_replace_tables(lines: DataFrame, db) -> DataFrame:
     """Drop and reload each table from its newest landing file, types inferred, no index column.
 
-    Returns one row per reloaded table: ``table_name, path, row_count, columns``.
+    Tables reload concurrently. Returns one row per reloaded table:
+    ``table_name, path, row_count, columns``.
     """
     spark = lines.sparkSession
     latest = (lines.withColumn("table_name", F.regexp_extract("path", r"([^/]+)/[^/]+$", 1))
               .groupBy("table_name").agg(F.max("path").alias("path")).collect())
-    report = []
-    for row in sorted(latest):
+
+    def reload(row) -> tuple:
         parsed = parse_landing(lines.filter(F.col("path") == row.path))
         typed = scan_inferred(parsed, header_union(parsed))
         db.replace(typed, row.table_name)
         stored = db.read(row.table_name)
-        report.append((row.table_name, row.path, stored.count(),
-                       ", ".join(f"{n} {t}" for n, t in stored.dtypes)))
+        return (row.table_name, row.path, stored.count(), ", ".join(f"{n} {t}" for n, t in stored.dtypes))
+
+    report = _each_table(sorted(latest), reload)
     return spark.createDataFrame(report, "table_name string, path string, row_count bigint, columns string")
 
 
