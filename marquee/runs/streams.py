@@ -6,10 +6,12 @@ caught up and returns what its sink holds afterwards.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.runs.common import raw
-from marquee.session import new_run_dir, use_utc
+from marquee.session import checkpoint_root, new_run_dir, use_utc
 from marquee.sources.lake import table_file
 from marquee.streaming import aggregates as agg
 from marquee.streaming import delivery
@@ -23,8 +25,19 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return stream_source(spark, path, spark.read.parquet(path).schema)
 
 
+def silver_location(spark: SparkSession, root: str) -> str:
+    """Folder of the shared silver table (and its checkpoint) for one stream source.
+
+    Every gold job of this application reads the same silver table; its
+    stream query only processes source files it has not seen before.
+    """
+    source = hashlib.sha1(table_file(root, "stream_records").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/marquee/silver/{spark.sparkContext.applicationId}/{source}"
+
+
 def _silver(spark: SparkSession, root: str, base: str) -> DataFrame:
-    return agg.build_silver(_records(spark, root), f"{base}/silver", f"{base}/checkpoints/silver")
+    shared = silver_location(spark, root)
+    return agg.build_silver(_records(spark, root), f"{shared}/table", f"{shared}/checkpoint")
 
 
 def run_stream_read_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +103,7 @@ def run_web_session_summary(spark: SparkSession, root: str) -> DataFrame:
 def run_approx_distinct_web_users_by_hour(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
     return agg.approx_distinct_users_by_hour(_silver(spark, root, base), f"{base}/result",
-                                             f"{base}/checkpoints/gold", f"{base}/silver")
+                                             f"{base}/checkpoints/gold", f"{silver_location(spark, root)}/table")
 
 
 def run_latest_price_by_base(spark: SparkSession, root: str) -> DataFrame:
