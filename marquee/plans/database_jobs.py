@@ -83,19 +83,23 @@ def with_load_time(df: DataFrame, load_time: dt.datetime | None = None) -> DataF
 
 
 def database_snapshot_export(db, out_root: str, load_time: dt.datetime | None = None,
-                             compression: str = "gzip") -> DataFrame:
+                             compression: str = "gzip", partition_columns: dict[str, str] | None = None,
+                             num_partitions: int = 8) -> DataFrame:
     """Export every table of the database schema in full to Parquet folders.
 
     Each table goes to ``<out_root>/<schema>/<table>``, replacing what an
     earlier export left there, with ``dms_timestamp_col = load_time`` added.
-    Returns the exported rows read back: ``table_name``, ``record`` (the row's
-    other columns as a JSON object, NULLs written as null) and the load time.
+    ``partition_columns`` names, per table, a numeric column for parallel
+    range-partitioned reads from a JDBC database. Returns the exported rows
+    read back: ``table_name``, ``record`` (the row's other columns as a JSON
+    object, NULLs written as null) and the load time.
     """
     spark = db.spark
     exported = []
     for table in db.list_tables():
         path = f"{out_root.rstrip('/')}/{db.schema}/{table}"
-        stamped = with_load_time(db.read(table), load_time)
+        column = (partition_columns or {}).get(table)
+        stamped = with_load_time(db.read(table, partition_column=column, num_partitions=num_partitions), load_time)
         stamped.write.mode("overwrite").option("compression", compression).parquet(path)
         back = spark.read.parquet(path)
         data_cols = [c for c in back.columns if c != LOAD_COLUMN]

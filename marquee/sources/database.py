@@ -35,7 +35,8 @@ class CatalogDatabase:
         """Tables and views of the schema; session-temporary views are not part of it."""
         return sorted({t.name for t in self.spark.catalog.listTables(self.schema) if not t.isTemporary})
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, partition_column: str | None = None, num_partitions: int = 8) -> DataFrame:
+        """Read a table; files split into tasks by themselves, so the partition hint is not needed."""
         return self.spark.table(self.name(table))
 
     def create_if_missing(self, table: str, like: DataFrame) -> bool:
@@ -114,6 +115,15 @@ class JdbcDatabase:
          .option("batchsize", str(self.batchsize)).options(**self.properties).save())
 
 
+def register_jdbc_catalog(spark: SparkSession, name: str, url: str, properties: dict[str, str] | None = None) -> str:
+    """Expose a JDBC database as catalog ``name``, so its tables read as ``name.schema.table``."""
+    spark.conf.set(f"spark.sql.catalog.{name}", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    spark.conf.set(f"spark.sql.catalog.{name}.url", url)
+    for key, value in (properties or {}).items():
+        spark.conf.set(f"spark.sql.catalog.{name}.{key}", value)
+    return name
+
+
 def text_table_like(columns: list[str], spark: SparkSession) -> DataFrame:
     """An empty frame of text columns, to create a table from a CSV header."""
     return spark.createDataFrame([], ", ".join(f"{quote_ident(c)} string" for c in columns))
