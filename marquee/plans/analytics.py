@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import normalize_tag
 from marquee.functions.timefmt import epoch_to_datetime, utc_date, utc_hour, utc_month_of_epoch
 from marquee.plans.models import _round2
+from marquee.session import checkpoint_root
 
 VALID_RATINGS = [x / 2 for x in range(1, 11)]  # 0.5, 1.0, ..., 5.0
 
@@ -235,6 +236,7 @@ def user_rating_timeline(ratings: DataFrame, partitions: int | None = None) -> D
     first row's previous rating and gap).
     """
     spark = ratings.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.asc_nulls_last("timestamp"), F.asc_nulls_last("movieid"), F.asc_nulls_first("rating"),
              F.asc_nulls_last("dms_timestamp_col")]
