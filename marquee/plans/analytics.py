@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import normalize_tag
 from marquee.functions.timefmt import epoch_to_datetime, utc_date, utc_hour, utc_month_of_epoch
-from marquee.plans.models import _round2
+from marquee.plans.models import round_half_away_sql
 from marquee.session import checkpoint_root
 
 VALID_RATINGS = [x / 2 for x in range(1, 11)]  # 0.5, 1.0, ..., 5.0
@@ -175,7 +175,7 @@ l AS (
            imdbId DESC NULLS LAST, tmdbId DESC NULLS LAST) AS rn
     FROM links WHERE movieId IS NOT NULL) WHERE rn = 1),
 s AS (
-  SELECT movieId, {_round2('sum(rating)', 'count(rating)')} AS avg_rating,
+  SELECT movieId, {round_half_away_sql('sum(rating)', 'count(rating)')} AS avg_rating,
          CAST(count(rating) AS BIGINT) AS total_ratings
   FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId)
 SELECT m.movieId AS movieid, m.title, m.genres, l.imdbId AS imdbid, l.tmdbId AS tmdbid,

@@ -63,9 +63,11 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
     )
 
 
-# Mean rounded to two places, halves away from zero, computed exactly from the
-# sum and count (a DOUBLE round() in DuckDB rounds the binary value instead).
-def _round2(total: str, n: str) -> str:
+def round_half_away_sql(total: str, n: str) -> str:
+    """DuckDB SQL for a mean rounded to two places, halves away from zero, from its exact sum and count.
+
+    A DOUBLE round() in DuckDB would round the binary value of the mean instead.
+    """
     return (f"CASE WHEN {n} = 0 THEN NULL ELSE sign({total}) * "
             f"floor((200 * abs({total}) + {n}) / (2 * {n})) / 100 END")
 
@@ -74,7 +76,7 @@ AVG_RATING_BY_MOVIE_SQL = "SELECT movieId AS movieid, avg(rating) AS avg_rating
 
 MOVIE_RATING_STATS_SQL = f"""
 SELECT movieId AS movieid,
-       {_round2('sum(rating)', 'count(rating)')} AS avg_rating,
+       {round_half_away_sql('sum(rating)', 'count(rating)')} AS avg_rating,
        CAST(count(rating) AS BIGINT) AS total_ratings
 FROM ratings GROUP BY movieId
 """
@@ -83,7 +85,7 @@ USER_PROFILES_SQL = f"""
 SELECT userId AS userid,
        CAST(count(DISTINCT movieId) AS BIGINT) AS unique_movies_rated,
        CAST(count(*) AS BIGINT) AS total_ratings,
-       {_round2('sum(rating)', 'count(rating)')} AS avg_rating
+       {round_half_away_sql('sum(rating)', 'count(rating)')} AS avg_rating
 FROM ratings GROUP BY userId
 """
 
@@ -116,7 +118,7 @@ def int_movie_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 INT_MOVIE_RATINGS_SQL = f"""
 SELECT m.movieId AS movieid, m.title, s.avg_rating, s.total_ratings
 FROM movies m LEFT JOIN (
-  SELECT movieId, {_round2('sum(rating)', 'count(rating)')} AS avg_rating,
+  SELECT movieId, {round_half_away_sql('sum(rating)', 'count(rating)')} AS avg_rating,
          CAST(count(rating) AS BIGINT) AS total_ratings
   FROM ratings GROUP BY movieId) s ON m.movieId = s.movieId
 """
@@ -136,7 +138,7 @@ MOVIE_INSIGHTS_SQL = f"""
 WITH s AS (
   SELECT m.movieId, st.avg_rating, st.total_ratings
   FROM movies m LEFT JOIN (
-    SELECT movieId, {_round2('sum(rating)', 'count(rating)')} AS avg_rating,
+    SELECT movieId, {round_half_away_sql('sum(rating)', 'count(rating)')} AS avg_rating,
            CAST(count(rating) AS BIGINT) AS total_ratings
     FROM ratings GROUP BY movieId) st ON m.movieId = st.movieId)
 SELECT m.movieId AS movieid, m.title, m.genres, s.avg_rating, s.total_ratings
