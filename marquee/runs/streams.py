@@ -19,10 +19,15 @@ from marquee.streaming.io import stream_source
 from marquee.streaming.producer import collect_price_ticks
 
 
-def _records(spark: SparkSession, root: str) -> DataFrame:
+# Delivery buffers close at 5 MB of input (or, on a running stream, after the
+# trigger interval: 60 s for the archive, 30 s for the index).
+BUFFER_BYTES = 5 * 1024 * 1024
+
+
+def _records(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
     use_utc(spark)
     path = table_file(root, "stream_records")
-    return stream_source(spark, path, spark.read.parquet(path).schema)
+    return stream_source(spark, path, spark.read.parquet(path).schema, max_bytes_per_trigger=max_bytes)
 
 
 def silver_location(spark: SparkSession, root: str) -> str:
@@ -47,17 +52,18 @@ def run_stream_read_typed(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_archive_gzip(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return delivery.archive_gzip(_records(spark, root), f"{base}/archive", f"{base}/checkpoint")
+    return delivery.archive_gzip(_records(spark, root, BUFFER_BYTES), f"{base}/archive", f"{base}/checkpoint")
 
 
 def run_stream_index_documents(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return delivery.index_documents(_records(spark, root), f"{base}/index", f"{base}/failed", f"{base}/checkpoint")
+    return delivery.index_documents(_records(spark, root, BUFFER_BYTES), f"{base}/index", f"{base}/failed",
+                                    f"{base}/checkpoint")
 
 
 def run_stream_delivery(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return delivery.deliver_fan_out(_records(spark, root), f"{base}/index", f"{base}/archive",
+    return delivery.deliver_fan_out(_records(spark, root, BUFFER_BYTES), f"{base}/index", f"{base}/archive",
                                     f"{base}/manifest", f"{base}/checkpoint")
 
 

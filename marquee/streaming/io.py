@@ -18,11 +18,13 @@ from marquee.session import path_exists
 
 
 def stream_source(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the files of ``path``.
 
     A single file is addressed through a one-name glob, which the file stream
     source accepts. Without ``schema`` it is read from the files once.
+    ``max_bytes_per_trigger`` caps a micro-batch's input (whole files), the
+    size side of a "every N seconds or M bytes" delivery buffer.
     """
     if schema is None:
         schema = spark.read.format(fmt).load(path).schema
@@ -33,6 +35,8 @@ def stream_source(spark: SparkSession, path: str, schema: StructType | None = No
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(location)
 
 
