@@ -26,6 +26,12 @@ def _normalize_tag_udf(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_tag_text, na_action="ignore")
 
 
+# Declared non-deterministic only so the optimizer keeps it where it is written:
+# otherwise it infers filters on the normal form and copies the Python call
+# onto every row of the table the spellings are joined back to.
+_normalize_tag_pinned = _normalize_tag_udf.asNondeterministic()
+
+
 def normalize_tag(col: Column) -> Column:
     """Column form of :func:`normalize_tag_text`."""
-    return _normalize_tag_udf(col)
+    return _normalize_tag_pinned(col)
