@@ -10,12 +10,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.runs.common import raw
 from marquee.session import checkpoint_root, new_run_dir, use_utc
 from marquee.sources.lake import table_file
 from marquee.streaming import aggregates as agg
 from marquee.streaming import delivery
-from marquee.streaming.io import stream_source
+from marquee.streaming.io import read_batch_folders, stream_source
 from marquee.streaming.producer import collect_price_ticks
 
 
@@ -71,14 +70,13 @@ def run_stream_record_transform(spark: SparkSession, root: str) -> DataFrame:
     """Deliver the stream through the example hook; one row per record with its status.
 
     Kept records are indexed and archived, dropped ones skipped, failed ones
-    written to the failure table.
+    written to the failure table; the status of every record is logged.
     """
     base = new_run_dir(spark, "stream")
-    records = _records(spark, root)
-    delivery.deliver_fan_out(records, f"{base}/index", f"{base}/archive", f"{base}/manifest", f"{base}/checkpoint",
-                             transform=delivery.drop_empty_fail_invalid, failed_path=f"{base}/failed")
-    statuses = delivery.transform_records(raw(spark, root, "stream_records"), delivery.drop_empty_fail_invalid)
-    return statuses.select("sequence_number", "arrived_at", "partition_key", "status", "data")
+    delivery.deliver_fan_out(_records(spark, root, BUFFER_BYTES), f"{base}/index", f"{base}/archive",
+                             f"{base}/manifest", f"{base}/checkpoint", transform=delivery.drop_empty_fail_invalid,
+                             failed_path=f"{base}/failed", status_path=f"{base}/status")
+    return read_batch_folders(spark, f"{base}/status", delivery.STATUS_SCHEMA)
 
 
 def run_stream_redelivery_dedupe(spark: SparkSession, root: str) -> DataFrame:

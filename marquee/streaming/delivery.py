@@ -91,29 +91,39 @@ def index_documents(stream: DataFrame, index_path: str, failed_path: str, checkp
     return read_batch_folders(stream.sparkSession, index_path, INDEX_SCHEMA)
 
 
+STATUS_SCHEMA = StructType([
+    StructField("sequence_number", StringType()), StructField("arrived_at", TimestampType()),
+    StructField("partition_key", StringType()), StructField("status", StringType()),
+    StructField("data", StringType()),
+])
+
+
 def deliver_fan_out(stream: DataFrame, index_path: str, archive_path: str, manifest_path: str, checkpoint: str,
                     mode: str = ALL_DOCUMENTS, transform: Callable[[DataFrame], DataFrame] | None = None,
-                    failed_path: str | None = None, **run_options) -> DataFrame:
+                    failed_path: str | None = None, status_path: str | None = None, **run_options) -> DataFrame:
     """Fan one read of each micro-batch out to the document index and the gzip archive.
 
     ``all_documents`` archives every record; ``failed_only`` archives only the
     records that could not be indexed. An optional ``transform`` hook (see
     :func:`transform_records`) runs first: dropped records are not delivered,
-    failed ones go to ``failed_path``. A manifest row per delivered record
-    says where it went. Returns the manifest.
+    failed ones go to ``failed_path``, and ``status_path`` logs every record's
+    status. A manifest row per delivered record says where it went. Returns
+    the manifest.
     """
     if mode not in (ALL_DOCUMENTS, FAILED_ONLY):
         raise ValueError(f"unknown delivery mode {mode!r}")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         hooked = transform_records(batch, transform).persist(StorageLevel.MEMORY_AND_DISK)
-        if transform is not None and failed_path:
-            write_batch_folder(hooked.filter(F.col("status") == FAILED).select(
-                "sequence_number", "arrived_at", "partition_key", "data",
-                F.lit("record hook failed the record").alias("error")), failed_path, batch_id)
-        docs = _documents(hooked.filter(F.col("status") == KEPT)).persist(StorageLevel.MEMORY_AND_DISK)
-        hooked.unpersist()
         try:
+            if status_path:
+                write_batch_folder(hooked.select("sequence_number", "arrived_at", "partition_key", "status", "data"),
+                                   status_path, batch_id)
+            if transform is not None and failed_path:
+                write_batch_folder(hooked.filter(F.col("status") == FAILED).select(
+                    "sequence_number", "arrived_at", "partition_key", "data",
+                    F.lit("record hook failed the record").alias("error")), failed_path, batch_id)
+            docs = _documents(hooked.filter(F.col("status") == KEPT))
             indexed = F.col("kind") != INVALID
             write_batch_folder(docs.filter(indexed).select(
                 "sequence_number", "arrived_at", "partition_key", "kind", F.col("data").alias("document")),
@@ -124,7 +134,7 @@ def deliver_fan_out(stream: DataFrame, index_path: str, archive_path: str, manif
             write_batch_folder(docs.select("sequence_number", "arrived_at", archived.alias("archived"),
                                            indexed.alias("indexed")), manifest_path, batch_id)
         finally:
-            docs.unpersist()
+            hooked.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(deliver), checkpoint, **run_options)
     return read_batch_folders(stream.sparkSession, manifest_path, MANIFEST_SCHEMA)
