@@ -15,13 +15,14 @@ run on a processing-time trigger.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from marquee.functions.timefmt import floor_timestamp, utc_hour
+from marquee.functions.timefmt import floor_timestamp, utc_date, utc_hour
 from marquee.session import path_exists
 from marquee.streaming.io import read_batch_folders, run_until_caught_up, stream_source, write_batch_folder
 from marquee.streaming.records import TICK, TYPED_RECORDS_CTE, WEB_EVENT, type_records
@@ -68,10 +69,11 @@ def build_silver(records: DataFrame, silver_path: str, checkpoint: str, window_s
     """Append each record's earliest delivery, once, to the silver table; return silver as a stream.
 
     Every micro-batch keeps the earliest delivery per record and drops records
-    already in silver from earlier batches. Only silver rows that arrived
-    within ``window_seconds`` before the batch are consulted, so the lookup
-    stays bounded; redeliveries later than that would be kept again. A
-    replayed batch overwrites its own folder and ignores it in the lookup.
+    already in silver from earlier batches. Silver is laid out by UTC arrival
+    day, then batch, so the look-back only lists and reads the days within
+    ``window_seconds`` before the batch; redeliveries later than that would
+    be kept again. A replayed batch replaces just its own (day, batch)
+    partitions and ignores them in the look-back.
     """
     spark = records.sparkSession
     keys = ["shard_id", "sequence_number"]
@@ -82,14 +84,23 @@ def build_silver(records: DataFrame, silver_path: str, checkpoint: str, window_s
             earliest = firsts.agg(F.min("arrived_at")).first()[0]
             if earliest is None:
                 return
-            if path_exists(spark, silver_path):
-                since = F.lit(earliest) - F.expr(f"INTERVAL {window_seconds} SECONDS")
-                seen = (spark.read.parquet(silver_path)
-                        .filter((F.col("batch_id") < batch_id) & (F.col("arrived_at") >= since)).select(*keys))
-                firsts_new = firsts.join(seen, keys, "left_anti")
-            else:
-                firsts_new = firsts
-            write_batch_folder(firsts_new, silver_path, batch_id)
+            since = earliest - dt.timedelta(seconds=window_seconds)
+            day = since.date()
+            recent = []
+            while day <= earliest.date():
+                if path_exists(spark, f"{silver_path}/arrival_date={day}"):
+                    recent.append(f"{silver_path}/arrival_date={day}")
+                day += dt.timedelta(days=1)
+            fresh = firsts
+            if recent:
+                seen = (spark.read.option("basePath", silver_path).parquet(*recent)
+                        .filter((F.col("batch_id") < batch_id) & (F.col("arrived_at") >= F.lit(since)))
+                        .select(*keys))
+                fresh = firsts.join(seen, keys, "left_anti")
+            (fresh.withColumn("arrival_date", utc_date(F.col("arrived_at")))
+             .withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("arrival_date", "batch_id").parquet(silver_path))
         finally:
             firsts.unpersist()
 
