@@ -96,7 +96,7 @@ def run_partition_key_load(spark: SparkSession, root: str) -> DataFrame:
 
 def run_web_event_counts_5min(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return agg.web_event_counts_5min(_silver(spark, root, base), f"{base}/result", f"{base}/checkpoints/gold")
+    return agg.web_event_counts_5min(_silver(spark, root, base), f"{base}/updates", f"{base}/checkpoints/gold")
 
 
 def run_web_session_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -112,21 +112,34 @@ def build_silver(records: DataFrame, silver_path: str, checkpoint: str, window_s
 # ------------------------------------------------------------------ gold
 
 
-def web_event_counts_5min(silver: DataFrame, result_path: str, checkpoint: str, **run_options) -> DataFrame:
+WINDOW_USER_SCHEMA = StructType([
+    StructField("window_start", TimestampType()), StructField("event_type", StringType()),
+    StructField("user_id", LongType()), StructField("n", LongType()),
+])
+
+
+def web_event_counts_5min(silver: DataFrame, updates_path: str, checkpoint: str, **run_options) -> DataFrame:
     """Events and distinct users per event type and 5-minute event-time window.
 
-    Windows stay open for any lateness: state is kept per (window, type, user),
-    which is what an exact distinct-user count needs.
+    Windows stay open for any lateness: state is kept per (window, type,
+    user), which is what an exact distinct-user count needs. That state grows
+    with the stream, so the query runs in update mode and each trigger logs
+    only the (window, type, user) counts it changed. Counts only grow, so the
+    result keeps the largest logged count of each and rolls them up.
     """
     per_user = (silver.filter(F.col("kind") == WEB_EVENT)
                 .groupBy(floor_timestamp(F.col("event_time"), 300).alias("window_start"), "event_type", "user_id")
                 .agg(F.count(F.lit(1)).alias("n")))
 
-    def finish(state: DataFrame) -> DataFrame:
-        return state.groupBy("window_start", "event_type").agg(
-            F.sum("n").alias("events"), F.count("user_id").alias("users"))
+    def log_changes(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(batch, updates_path, batch_id)
 
-    return run_rollup(per_user, result_path, checkpoint, finish, **run_options)
+    run_until_caught_up(per_user.writeStream.outputMode("update").foreachBatch(log_changes), checkpoint,
+                        **run_options)
+    log = read_batch_folders(silver.sparkSession, updates_path, WINDOW_USER_SCHEMA)
+    latest = log.groupBy("window_start", "event_type", "user_id").agg(F.max("n").alias("n"))
+    return latest.groupBy("window_start", "event_type").agg(
+        F.sum("n").alias("events"), F.count("user_id").alias("users"))
 
 
 SESSION_SCHEMA = StructType([

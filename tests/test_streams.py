@@ -139,12 +139,12 @@ def test_silver_gold_chain_survives_restart(spark):
     for part in ("part1", "part2"):
         silver = agg.build_silver(stream_source(spark, live, schema, max_files_per_trigger=1),
                                   f"{folder}/silver", f"{folder}/ck/silver")
-        agg.web_event_counts_5min(silver, f"{folder}/result", f"{folder}/ck/gold")
+        agg.web_event_counts_5min(silver, f"{folder}/counts", f"{folder}/ck/gold")
         agg.web_session_summary(silver, f"{folder}/sessions", f"{folder}/ck/sessions")
         spark.read.parquet(f"{folder}/in/{part}").write.mode("append").parquet(live)
     silver = agg.build_silver(stream_source(spark, live, schema, max_files_per_trigger=1),
                               f"{folder}/silver", f"{folder}/ck/silver")
-    out = agg.web_event_counts_5min(silver, f"{folder}/result", f"{folder}/ck/gold")
+    out = agg.web_event_counts_5min(silver, f"{folder}/counts", f"{folder}/ck/gold")
     assert_same_rows(out, duck(root), agg.WEB_EVENT_COUNTS_5MIN_SQL)
     sessions = agg.web_session_summary(silver, f"{folder}/sessions", f"{folder}/ck/sessions")
     assert_same_rows(sessions, duck(root), agg.WEB_SESSION_SUMMARY_SQL)
