@@ -169,3 +169,19 @@ def test_failed_replacement_keeps_the_staged_state(spark):
     with pytest.raises(RuntimeError, match="kept at"):
         replace_from_stage(staged, folder, broken_write)
     assert path_exists(spark, folder) and spark.read.parquet(folder).count() == 1
+
+
+@pytest.mark.parametrize("table", ["ratings", "tags"])
+def test_rerun_over_same_loads_adds_only_null_key_rows(spark, table):
+    root = data_dir("odd")
+    snapshot = runs.raw(spark, root, table)
+    keys = lh.STAGED_KEYS[table]
+    path = new_run_dir(spark, "test") + "/t"
+
+    def per_key(df):
+        return Counter(tuple(r) for r in df.select(*keys).collect())
+
+    first = per_key(lh.stage_by_path(snapshot, path, keys))
+    second = per_key(lh.stage_by_path(snapshot, path, keys))
+    assert not (first - second)
+    assert all(any(part is None for part in key) for key in (second - first))
