@@ -189,23 +189,22 @@ def approx_distinct_users_by_hour(silver: DataFrame, result_path: str, checkpoin
 
     Streaming state is one HyperLogLog++ sketch per hour; at ``rsd`` 0.015 it
     has 8192 registers (standard error about 1.15%, so a 5% error is over four
-    standard errors) and half the state of rsd 0.01. Hours whose estimate
-    is under ``exact_below`` are recounted exactly from the few silver rows
-    they hold, where a sketch collision would be a large relative error.
+    standard errors) and half the state of rsd 0.01. Triggers only maintain
+    the sketches. When the result is read, hours whose estimate is under
+    ``exact_below`` are recounted exactly from the few silver rows they hold,
+    where a sketch error of one or two users is a large relative error.
     """
     web = (F.col("kind") == WEB_EVENT) & F.col("event_time").isNotNull()
     hourly = (silver.filter(web).groupBy(utc_hour(F.col("event_time")).alias("hour"))
               .agg(F.approx_count_distinct("user_id", rsd).alias("est")))
-
-    def finish(state: DataFrame) -> DataFrame:
-        small = state.filter(F.col("est") < exact_below).select("hour")
-        exact = (state.sparkSession.read.parquet(silver_path).filter(web)
-                 .withColumn("hour", utc_hour(F.col("event_time"))).join(small, "hour", "left_semi")
-                 .groupBy("hour").agg(F.count_distinct("user_id").alias("exact")))
-        return state.join(exact, "hour", "left").select(
-            "hour", F.coalesce("exact", "est").cast("bigint").alias("users"))
-
-    return run_rollup(hourly, result_path, checkpoint, finish, **run_options)
+    estimates = run_rollup(hourly, result_path, checkpoint, **run_options)
+    spark = silver.sparkSession
+    small = estimates.filter(F.col("est") < exact_below).select("hour")
+    exact = (spark.read.parquet(silver_path).filter(web)
+             .withColumn("hour", utc_hour(F.col("event_time"))).join(small, "hour", "left_semi")
+             .groupBy("hour").agg(F.count_distinct("user_id").alias("exact")))
+    return estimates.join(exact, "hour", "left").select(
+        "hour", F.coalesce("exact", "est").cast("bigint").alias("users"))
 
 
 def latest_price_by_base(silver: DataFrame, result_path: str, checkpoint: str, **run_options) -> DataFrame:
