@@ -189,11 +189,12 @@ FROM m LEFT JOIN l ON m.movieId = l.movieId LEFT JOIN s ON m.movieId = s.movieId
 def rating_revisions(ratings: DataFrame) -> DataFrame:
     """(user, movie) pairs with two or more distinct rows: first and last rating by time.
 
-    The rows are hash-partitioned once by the pair; removing exact repeats and
-    the per-pair aggregation then both run inside those partitions.
+    Exact repeats are removed by a map-side partial aggregation first, so even
+    a row copied into a third of the table never reaches one task whole;
+    the per-pair aggregation then runs on distinct rows.
     """
     keyed = ratings.filter(F.col("userid").isNotNull() & F.col("movieid").isNotNull())
-    distinct_rows = keyed.repartition("userid", "movieid").dropDuplicates()
+    distinct_rows = keyed.dropDuplicates()
     order = F.struct("timestamp", "rating", "dms_timestamp_col")
     return (
         distinct_rows.groupBy("userid", "movieid")
@@ -240,8 +241,12 @@ def user_rating_timeline(ratings: DataFrame, partitions: int | None = None) -> D
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.asc_nulls_last("timestamp"), F.asc_nulls_last("movieid"), F.asc_nulls_first("rating"),
              F.asc_nulls_last("dms_timestamp_col")]
+    # Identical rows are interchangeable; a per-row tiebreaker lets the range
+    # split a heavy run of copies too.
+    order = [*order, F.asc("tie")]
     rows = ratings.filter(F.col("userid").isNotNull()).select(
-        "userid", "movieid", "timestamp", "rating", "dms_timestamp_col")
+        "userid", "movieid", "timestamp", "rating", "dms_timestamp_col",
+        F.monotonically_increasing_id().alias("tie"))
     ranged = (rows.repartitionByRange(n, F.asc("userid"), *order)
               .withColumn("slice", F.spark_partition_id()).checkpoint(eager=True))
 
@@ -255,7 +260,7 @@ def user_rating_timeline(ratings: DataFrame, partitions: int | None = None) -> D
     # Struct order equal to the row order: NULL flags put NULL times, movies and load times last.
     last_key = F.struct(
         F.col("timestamp").isNull(), F.col("timestamp"), F.col("movieid").isNull(), F.col("movieid"),
-        F.col("rating"), F.col("dms_timestamp_col").isNull(), F.col("dms_timestamp_col"))
+        F.col("rating"), F.col("dms_timestamp_col").isNull(), F.col("dms_timestamp_col"), F.col("tie"))
     slices = ranged.groupBy("slice", "userid").agg(F.count(F.lit(1)).alias("n"), F.max(last_key).alias("last"))
     before = Window.partitionBy("userid").orderBy("slice")
     earlier = before.rowsBetween(Window.unboundedPreceding, -1)

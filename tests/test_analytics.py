@@ -117,3 +117,14 @@ def test_quarantine_split_with_no_bad_rows(spark):
     from marquee.session import new_run_dir
     valid, bad = runs.split_quarantine(analytics.quarantine_reason(df), new_run_dir(spark, "test"))
     assert valid.count() == 1 and bad.count() == 0
+
+
+def test_timeline_splits_a_run_of_identical_rows(spark):
+    # One made-up row copied many times, plus a few other rows of the same user.
+    rows = [(7, 1, 100, 4.0, None)] * 2000 + [(7, 2, 50, 3.0, None), (7, 3, 200, 5.0, None)]
+    df = spark.createDataFrame(rows, "userid bigint, movieid bigint, timestamp bigint, rating double, "
+                                     "dms_timestamp_col timestamp")
+    out = analytics.user_rating_timeline(df, partitions=8)
+    assert out.select("seq").distinct().count() == 2002
+    got = sorted((r.seq, r.movieid, r.prev_rating) for r in out.collect())
+    assert got[0] == (1, 2, None) and got[1] == (2, 1, 3.0) and got[-1] == (2002, 3, 4.0)
