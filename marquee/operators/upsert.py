@@ -1,6 +1,6 @@
 """Deduplication and keyed upserts over immutable files.
 
-The merge is expressed as one full outer equi-join between the table and the
+The merge is expressed as equi-joins between the table and the
 (de-duplicated) source on the key columns:
 
 * keys compare with ``=`` joined by AND, so a key with a NULL part matches
@@ -12,7 +12,7 @@ The merge is expressed as one full outer equi-join between the table and the
 * several table rows with one key all take the source row's values.
 
 De-duplicating the source and joining it use the same hash partitioning on the
-keys, so Spark plans a single exchange for the source side.
+keys, so the source side needs no further exchange, and both joins reuse it.
 """
 
 from __future__ import annotations
@@ -64,7 +64,11 @@ def merge_frames(target: DataFrame, source: DataFrame, keys: list[str]) -> DataF
     """State of ``target`` after MERGE ... UPDATE SET * / INSERT * from ``source``.
 
     ``source`` should hold at most one row per key (see :func:`dedupe_by_key`).
-    Columns keep the target's order.
+    Columns keep the target's order. Updated rows come from a left outer join
+    of the table with the source, whose skewed partitions adaptive execution
+    can split (a key may repeat across much of the table); new rows come
+    from an anti-join of the source with the table's distinct keys, which are
+    collapsed map-side first.
     """
     _check_same_columns(target, source)
     require_columns(target, keys)
@@ -72,23 +76,21 @@ def merge_frames(target: DataFrame, source: DataFrame, keys: list[str]) -> DataF
     values = [c for c in cols if c not in keys]
     null_key = _any_null(keys)
 
-    matched_side = target.filter(~null_key)
-    src = source.filter(~null_key).select(
+    src = source.filter(~null_key)
+    renamed = src.select(
         *keys,
         *[F.col(c).alias(_SOURCE_PREFIX + c) for c in values],
         F.lit(True).alias(_MATCH_FLAG),
     )
-    joined = matched_side.join(src, on=keys, how="full_outer")
     has_src = F.col(_MATCH_FLAG).isNotNull()
-    merged = joined.select(
-        *[
-            F.col(c) if c in keys else F.when(has_src, F.col(_SOURCE_PREFIX + c)).otherwise(F.col(c)).alias(c)
-            for c in cols
-        ]
-    )
+    updated = target.filter(~null_key).join(renamed, on=keys, how="left").select(
+        *[F.col(c) if c in keys else F.when(has_src, F.col(_SOURCE_PREFIX + c)).otherwise(F.col(c)).alias(c)
+          for c in cols])
+    target_keys = target.filter(~null_key).select(*keys).distinct()
+    inserted = src.join(target_keys, on=keys, how="left_anti").select(*cols)
     kept_null_keys = target.filter(null_key).select(*cols)
     added_null_keys = source.filter(null_key).select(*cols)
-    return merged.unionByName(kept_null_keys).unionByName(added_null_keys)
+    return updated.unionByName(inserted).unionByName(kept_null_keys).unionByName(added_null_keys)
 
 
 def fold_loads(loads: DataFrame, keys: list[str], load_col: str) -> DataFrame:
