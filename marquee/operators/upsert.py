@@ -180,28 +180,23 @@ def upsert_columns_frames(target: DataFrame, source: DataFrame, key: str, update
     types = dict(target.dtypes)
     src = source.select(*[F.col(c).cast(types[c]).alias(c) for c in source.columns])
     src_cols = src.columns
-    renamed = src.filter(F.col(key).isNotNull()).select(
-        F.col(key), *[F.col(c).alias(_SOURCE_PREFIX + c) for c in src_cols if c != key],
-        F.lit(True).alias(_MATCH_FLAG),
-    )
-    joined = target.filter(F.col(key).isNotNull()).withColumn("__tgt_present", F.lit(True)).join(
-        renamed, on=key, how="full_outer")
-    has_src = F.col(_MATCH_FLAG).isNotNull()
-    has_tgt = F.col("__tgt_present").isNotNull()
 
-    def pick(c: str) -> Column:
-        if c == key:
-            return F.col(c)
-        from_src = F.col(_SOURCE_PREFIX + c) if c in src_cols else F.lit(None).cast(types[c])
-        if c in update_columns:
-            return F.when(has_src, from_src).otherwise(F.col(c)).alias(c)
-        return F.when(has_tgt, F.col(c)).otherwise(from_src).alias(c)
+    def whole_row(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c) if c in src_cols else F.lit(None).cast(types[c]).alias(c)
+                           for c in target.columns])
 
-    merged = joined.select(*[pick(c) for c in target.columns])
+    keyed_src = src.filter(F.col(key).isNotNull())
+    renamed = keyed_src.select(F.col(key), *[F.col(c).alias(_SOURCE_PREFIX + c) for c in update_columns],
+                               F.lit(True).alias(_MATCH_FLAG))
+    has_src = F.col(_MATCH_FLAG).isNotNull()
+    keyed_target = target.filter(F.col(key).isNotNull())
+    updated = keyed_target.join(renamed, on=key, how="left").select(*[
+        F.when(has_src, F.col(_SOURCE_PREFIX + c)).otherwise(F.col(c)).alias(c) if c in update_columns
+        else F.col(c) for c in target.columns])
+    inserted = whole_row(keyed_src.join(keyed_target.select(key).distinct(), on=key, how="left_anti"))
     null_target = target.filter(F.col(key).isNull())
-    null_source = src.filter(F.col(key).isNull()).select(
-        *[F.col(c) if c in src_cols else F.lit(None).cast(types[c]).alias(c) for c in target.columns])
-    return merged.unionByName(null_target).unionByName(null_source)
+    null_source = whole_row(src.filter(F.col(key).isNull()))
+    return updated.unionByName(inserted).unionByName(null_target).unionByName(null_source)
 
 
 def upsert_columns_path(source: DataFrame, path: str, key: str, update_columns: list[str],
