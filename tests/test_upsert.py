@@ -185,3 +185,13 @@ def test_rerun_over_same_loads_adds_only_null_key_rows(spark, table):
     second = per_key(lh.stage_by_path(snapshot, path, keys))
     assert not (first - second)
     assert all(any(part is None for part in key) for key in (second - first))
+
+
+def test_partial_update_failure_leaves_table_untouched(spark):
+    from marquee.operators.upsert import upsert_columns_path
+    schema = "id bigint, name string"
+    path = new_run_dir(spark, "test") + "/t"
+    spark.createDataFrame([(1, "a"), (2, "b")], schema).write.parquet(path)
+    with pytest.raises(ValueError):
+        upsert_columns_path(spark.createDataFrame([(1, "x"), (1, "y")], schema), path, "id", ["name"])
+    assert _rows(spark.read.parquet(path)) == [(1, "a"), (2, "b")]
