@@ -175,3 +175,14 @@ def test_per_record_python_hook(spark):
 
     out = {r.sequence_number: (r.status, r.data) for r in delivery.per_record_hook(classify_payload)(df).collect()}
     assert out == {"1": ("ok", "{}"), "2": ("dropped", ""), "3": ("failed", "x")}
+
+
+def test_archive_files_are_cut_by_size_cap(spark):
+    import glob
+    root = data_dir("sf0.01")
+    folder = new_run_dir(spark, "test-archive")
+    stream = stream_source(spark, f"{root}/stream_records.parquet")
+    lines = delivery.archive_gzip(stream, f"{folder}/archive", f"{folder}/ck", max_records_per_file=500)
+    files = glob.glob(f"{folder.replace('file:', '')}/archive/*.gz")
+    total = duck(root).execute("SELECT count(*) FROM stream_records").fetchall()[0][0]
+    assert lines.count() == total and len(files) >= total // 500
