@@ -70,4 +70,4 @@ def count_document_tokens(spark: SparkSession, path: str, separator: int, dtype:
             .where("d.end IS NOT NULL")
             .select("file", (F.col("documents") + F.col("i")).alias("document"), F.col("d.start").alias("start"),
                     (F.col("d.end") - F.col("d.start")).alias("n_tokens"),
-                    ~F.col("d.end").eqNullSafe(F.col("open_end")).alias("closed")))
+                    (~F.col("d.end").eqNullSafe(F.col("open_end"))).alias("closed")))
