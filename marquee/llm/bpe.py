@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # How these vocabularies split a text before merging bytes; pieces() below follows it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_OTHER, _LETTER, _NUMBER, _SPACE, _END = range(5)
+OTHER, LETTER, NUMBER, SPACE, END = range(5)
 _NO_MERGE = 2**31 - 1
 
 
@@ -44,15 +44,15 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 @functools.cache
-def _classes() -> np.ndarray:
+def character_classes() -> np.ndarray:
     """The class of each character: letter, number, white space or other."""
-    table = np.full(0x110000, _OTHER, np.uint8)
+    table = np.full(0x110000, OTHER, np.uint8)
     # Surrogates are no characters; a stand-in keeps the positions in step.
     every = "".join(map(chr, range(0xD800))) + "\0" * 0x800 + "".join(map(chr, range(0xE000, 0x110000)))
-    for kind, name in ((_LETTER, "L"), (_NUMBER, "N")):
+    for kind, name in ((LETTER, "L"), (NUMBER, "N")):
         for run in regex.finditer(rf"\p{{{name}}}+", every):
             table[run.start():run.end()] = kind
-    table[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _SPACE
+    table[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = SPACE
     return table
 
 
@@ -80,13 +80,13 @@ def pieces(chars: np.ndarray, end: np.ndarray) -> np.ndarray:
     ``chars`` holds texts one after another, each closed by one character at a position in ``end``,
     which becomes a piece of its own.
     """
-    kind = _classes()[chars]
-    kind[end] = _END
+    kind = character_classes()[chars]
+    kind[end] = END
     start = np.ones(len(chars), bool)
     start[1:] = kind[1:] != kind[:-1]
     start[end] = True
     # The last white space before a visible character stands alone, or joins it if it is a space.
-    last = np.flatnonzero((kind[:-1] == _SPACE) & (kind[1:] < _SPACE))
+    last = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] < SPACE))
     start[last] = True
     start[last[chars[last] == 0x20] + 1] = False
     # A contraction ends after its letters, unless its apostrophe belongs to a piece already begun.
@@ -154,7 +154,7 @@ class BytePairCodec:
 
     #: Characters encoded at a time; distinct pieces kept for later texts; rows of a matrix; bytes
     #: of the longest piece in a matrix, as longer ones are merged one by one with a heap.
-    batch_chars, kept_pieces, matrix_rows, matrix_bytes = 2_000_000, 3_000_000, 1 << 14, 512
+    batch_chars, kept_pieces, matrix_rows, matrix_bytes = 1_000_000, 1_000_000, 1 << 13, 512
 
     def __init__(self, ranks: dict[bytes, int]):
         self.tokens = [b""] * (max(ranks.values()) + 1)

@@ -18,6 +18,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after telling its session to hand Python a few megabytes at a time, as texts can be long."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
+    return df
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the corpus folder ``root``."""
-    return spark.read.parquet(f"{root}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{root}/{name}.parquet"))

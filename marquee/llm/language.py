@@ -7,54 +7,85 @@ is out of place, where an n-gram that the profile lacks counts as far as possibl
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.bpe import LETTER, character_classes
+from marquee.llm.common import in_small_batches
+
 LENGTHS = (1, 2, 3)
 PROFILE_SIZE = 300
 UNKNOWN = "und"
 
-_runs_of_letters = regex.compile(r"\p{L}+").findall
-
+_BLANK = 0x20
+_BITS = 21  # of a character in a packed n-gram
 
-@lru_cache(200_000)
-def word_grams(word: str) -> tuple[str, ...]:
-    """The n-grams of a word's runs of letters, each run with a blank on both sides."""
-    return tuple(run[i:i + n] for letters in _runs_of_letters(word) for run in [f" {letters} "]
-                 for n in LENGTHS for i in range(len(run) - n + 1) if n > 1 or run[i] != " ")
 
+def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a text's runs of letters, each run between blanks, and how often each occurs.
 
-def gram_counts(words: Iterable[tuple[str, int]]) -> dict[str, int]:
-    counts: dict[str, int] = {}
-    for word, times in words:
-        for gram in word_grams(word):
-            counts[gram] = counts.get(gram, 0) + times
-    return counts
+    N-grams are packed into longs, a character in each 21 bits, in ascending order of the longs.
+    """
+    chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32).astype(np.int64)
+    chars = np.where(character_classes()[chars] == LETTER, chars, _BLANK)
+    chars = chars[np.append(True, (chars[1:] != _BLANK) | (chars[:-1] != _BLANK))]
+    # Characters are numbered among those of the text, so that short tables can count n-grams.
+    alphabet = np.flatnonzero(np.bincount(chars))
+    places = np.zeros(alphabet[-1] + 1, np.int64)
+    places[alphabet] = np.arange(len(alphabet))
+    places, letters = places[chars], chars != _BLANK
+    grams, counts = [], []
+    for n in LENGTHS:
+        if len(chars) < n:
+            continue
+        keys, base = places[:len(places) - n + 1], len(alphabet)
+        for i in range(1, n):
+            keys = keys * base + places[i:len(places) - n + 1 + i]
+        # Words are counted apart: no n-gram is a blank alone or has one inside.
+        within = letters if n == 1 else np.ones(len(keys), bool)
+        for i in range(1, n - 1):
+            within &= letters[i:len(letters) - n + 1 + i]
+        keys = keys[within]
+        if base**n <= 4 * len(keys) + (1 << 16):
+            table = np.bincount(keys)
+            found = np.flatnonzero(table)
+            times = table[found]
+        else:
+            found, times = np.unique(keys, return_counts=True)
+        packed = np.zeros(len(found), np.int64)
+        for i in range(n):
+            packed |= alphabet[found // base**i % base] << _BITS * i
+        grams.append(packed)
+        counts.append(times)
+    packed, times = np.concatenate(grams), np.concatenate(counts)
+    order = np.argsort(packed)
+    return packed[order], times[order]
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """Ranks of each n-gram in each language's profile; ``PROFILE_SIZE`` where it is missing."""
+    """The n-grams of all profiles in ascending order, and their rank in each language's profile.
+
+    The rank is ``PROFILE_SIZE`` where a profile lacks the n-gram, as in the additional last row.
+    """
 
     languages: list[str]
-    rows: dict[str, int]
+    grams: np.ndarray
     ranks: np.ndarray
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The best language and a score from 0 (nothing in common) to 1 (the same order)."""
-        counts = gram_counts(Counter((text or "").lower().split()).items())
-        if not counts or not self.languages:
+        grams, counts = gram_counts(text or "")
+        if not len(grams) or not self.languages:
             return UNKNOWN, 0.0
-        top = sorted(counts, key=counts.__getitem__, reverse=True)[:PROFILE_SIZE]
-        ranks = self.ranks[[self.rows.get(gram, -1) for gram in top]]
+        top = grams[np.argsort(-counts, kind="stable")[:PROFILE_SIZE]]
+        at = np.minimum(np.searchsorted(self.grams, top), len(self.grams) - 1)
+        ranks = self.ranks[np.where(self.grams[at] == top, at, -1)]
         moved = np.abs(ranks - np.arange(len(top))[:, None])
         away = np.where(ranks == PROFILE_SIZE, PROFILE_SIZE, moved).sum(0)
         best = int(away.argmin())
@@ -67,31 +98,22 @@ def learn_profiles(docs: DataFrame, text: str, lang: str) -> Profiles:
     Equal counts are ranked by the n-gram itself. Only the profiles reach the driver.
     """
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words: dict[str, Counter] = {}
-
-        def flush() -> pd.DataFrame:
-            rows = [(own, gram, n) for own, counted in words.items() for gram, n in gram_counts(counted.items()).items()]
-            words.clear()
-            return pd.DataFrame(rows, columns=["lang", "gram", "n"])
-
         for part in parts:
-            for own, content in zip(part["lang"], part["text"]):
-                words.setdefault(own, Counter()).update(content.lower().split())
-                if sum(map(len, words.values())) > 500_000:
-                    yield flush()
-        yield flush()
-
-    counted = (docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-               .mapInPandas(count, "lang string, gram string, n long"))
+            for own, texts in part.groupby("lang")["text"]:
+                grams, counts = gram_counts("\n".join(texts))
+                yield pd.DataFrame({"lang": own, "gram": grams, "n": counts})
+
+    counted = (in_small_batches(docs).select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+               .mapInPandas(count, "lang string, gram long, n long"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     ranked = (counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
               .withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < PROFILE_SIZE).collect())
     languages = sorted({r["lang"] for r in ranked})
-    rows = {gram: i for i, gram in enumerate(sorted({r["gram"] for r in ranked}))}
-    ranks = np.full((len(rows) + 1, len(languages)), PROFILE_SIZE)
+    grams = np.unique(np.array([r["gram"] for r in ranked], np.int64))
+    ranks = np.full((len(grams) + 1, len(languages)), PROFILE_SIZE)
     for r in ranked:
-        ranks[rows[r["gram"]], languages.index(r["lang"])] = r["rank"]
-    return Profiles(languages, rows, ranks)
+        ranks[np.searchsorted(grams, r["gram"]), languages.index(r["lang"])] = r["rank"]
+    return Profiles(languages, grams, ranks)
 
 
 def identify_language(text: Column, profiles: Profiles) -> Column:

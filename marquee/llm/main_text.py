@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import stored
+from marquee.llm.common import in_small_batches, stored
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?/][^a-zA-Z>][^>]*>|<![a-zA-Z][^>]*>"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>""", re.S)
@@ -191,7 +191,7 @@ def extract_main_text(pages: DataFrame, key: str, url: str, html: str, min_pages
     kind = pages.schema[key].dataType.simpleString()
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     parsed = stored(
-        pages.select(F.col(key).alias("page"), F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
+        in_small_batches(pages).select(F.col(key).alias("page"), F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
         .mapInPandas(parse, f"page {kind}, url string, host string, blocks array<string>, kept array<boolean>, "
                             "boxes array<struct<hash:long,start:int,end:int>>, signature long")
         .withColumn("row", F.monotonically_increasing_id()), "page-blocks")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.bpe import codec
+from marquee.llm.common import in_small_batches
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -107,7 +108,7 @@ def pack_documents(docs: DataFrame, key: str, text: str, vocabulary: str, window
             yield pd.DataFrame(rows, columns=COLUMNS).astype({"doc_id": "Int64"})
         yield pd.DataFrame(packed_rests(), columns=COLUMNS).astype({"doc_id": "Int64"})
 
-    return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(pack, SCHEMA)
+    return in_small_batches(docs).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(pack, SCHEMA)
 
 
 COLUMNS = [field.split()[0] for field in SCHEMA.split(", ")]

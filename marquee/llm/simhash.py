@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import stored
+from marquee.llm.common import in_small_batches, stored
 from marquee.llm.components import connected_components
 
 BYTES = 8
@@ -84,7 +84,7 @@ def simhash_groups(docs: DataFrame, key: str, text: str, shingle_words: int = 3,
     make no pairs. Texts that are null or without words share fingerprint zero and are linked like
     others. A null key names no group, and rows that repeat a key stay as they are.
     """
-    prints = stored(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("fingerprint")), "simhash")
+    prints = stored(in_small_batches(docs).select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("fingerprint")), "simhash")
     nodes = prints.groupBy("fingerprint").agg(F.min("key").alias("node"))
     roots = connected_components(fingerprint_links(nodes.where("node IS NOT NULL"), max_bits))
     groups = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
