@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -48,6 +48,12 @@ def hilbert_index(levels: Column, dims: int, bits: int) -> Column:
         [(b, d) for b in range(bits - 1, -1, -1) for d in range(dims)], F.lit(0).cast("long")))
 
 
+def curve(spark: SparkSession, dims: int, bits: int) -> DataFrame:
+    """The place on the curve, ``_cell``, of every cell; ``_code`` joins the cell's levels, lowest dimension first."""
+    levels = F.array(*[F.shiftright("id", bits * d).bitwiseAND((1 << bits) - 1).cast("int") for d in range(dims)])
+    return spark.range(1 << dims * bits).select(F.col("id").alias("_code"), hilbert_index(levels, dims, bits).alias("_cell"))
+
+
 def hilbert_shards(df: DataFrame, dims: list[str], key: str, shards: int, bits: int = 4) -> DataFrame:
     """Deal all rows of ``df`` to ``shards`` shards along a Hilbert curve through the columns ``dims``.
 
@@ -58,17 +64,20 @@ def hilbert_shards(df: DataFrame, dims: list[str], key: str, shards: int, bits:
     repeated rows keep places of their own; an empty table stays empty. Columns of ``df`` named
     ``shard`` or ``slot`` are replaced.
     """
+    if len(dims) * bits > 16:
+        raise ValueError("the table of the curve's cells is sent to every task, so it may have 2**16 at most")
     source = df.drop("shard", "slot")
     numbers = [order_number(source, d) for d in dims]
     cuts = source.agg(*[F.percentile_approx(x, [i / 2**bits for i in range(1, 2**bits)], 1000).alias(f"c{i}")
                         for i, x in enumerate(numbers)]).first()
-    levels = F.array(*[F.coalesce(reduce(Column.__add__, [(x > c).cast("int") for c in sorted(set(own or []))], F.lit(0)), F.lit(0))
-                       for x, own in zip(numbers, cuts)])
+    levels = [F.coalesce(reduce(Column.__add__, [(x > c).cast("long") for c in sorted(set(own or []))], F.lit(0).cast("long")), F.lit(0))
+              for x, own in zip(numbers, cuts)]
+    code = reduce(Column.__add__, [level * (1 << bits * d) for d, level in enumerate(levels)])
     order = ["_cell", "_tie", "_key"]
     # The sorted table is stored, since places in it are counted twice.
     placed = stored(
-        source.select(F.struct("*").alias("_row"), F.col(key).alias("_key"), levels.alias("_levels"))
-        .select("_row", "_key", hilbert_index(F.col("_levels"), len(dims), bits).alias("_cell"), F.xxhash64("_key").alias("_tie"))
+        source.select(F.struct("*").alias("_row"), F.col(key).alias("_key"), F.xxhash64(key).alias("_tie"), code.alias("_code"))
+        .join(F.broadcast(curve(df.sparkSession, len(dims), bits)), "_code")
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .select("_row", F.spark_partition_id().alias("_part"),
                 F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_at")), "hilbert")
