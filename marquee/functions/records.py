@@ -7,6 +7,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import new_run_dir
+
 # JSON rendering: NULL members kept, timestamps ISO-8601 with microseconds.
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -42,16 +44,15 @@ def result_envelope(df: DataFrame, max_rows: int = 1000, spill_path: str | None
     """The response envelope ``{"data": [...], "metadata": {...}}`` of a result.
 
     Results of up to ``max_rows`` rows are inlined. Larger results are written
-    as JSON-lines files under ``spill_path`` and the envelope names that
-    location instead of carrying the rows through the driver.
+    as JSON-lines files under ``spill_path`` (by default a new folder on the
+    shared storage) and the envelope names that location instead of carrying the rows through the driver.
     """
     rows = result_rows_json(df)
     head = [r.row_json for r in rows.limit(max_rows + 1).collect()]
     if len(head) <= max_rows:
         data = [json.loads(x) for x in head]
         return {"data": data, "metadata": {"row_count": len(data), "column_names": df.columns}}
-    if spill_path is None:
-        raise ValueError(f"result has more than {max_rows} rows; give spill_path to write it as files")
+    spill_path = spill_path or new_run_dir(df.sparkSession, "answers")
     rows.write.mode("errorifexists").text(spill_path)
     count = df.sparkSession.read.text(spill_path).count()
     return {"data": [], "metadata": {"row_count": count, "column_names": df.columns, "data_location": spill_path}}

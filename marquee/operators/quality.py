@@ -174,13 +174,15 @@ def curated_suites(movie_ratings: DataFrame, user_tags: DataFrame, fail_on_error
 def publish_results(results: DataFrame, results_path: str, run_id: str, stage: str) -> DataFrame:
     """Append check rows tagged with ``run_id`` and ``stage``; summarise this run per suite.
 
-    The results table is partitioned by run_id, so the summary reads only
+    Rows of earlier runs stay; publishing a stage of a run again replaces its rows. The results table is partitioned by run and stage, so the summary reads only
     this run's files.
     """
     spark = results.sparkSession
     tagged = results.select(F.lit(run_id).alias("run_id"), F.lit(stage).alias("stage"), *results.columns)
-    tagged.write.mode("append").partitionBy("run_id").parquet(results_path)
-    mine = spark.read.schema(tagged.schema).parquet(results_path).filter(F.col("run_id") == run_id)
+    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id", "stage").parquet(results_path))
+    mine = spark.read.schema(tagged.schema).parquet(results_path).filter(
+        (F.col("run_id") == run_id) & (F.col("stage") == stage))
     return mine.groupBy("run_id", "stage", "suite").agg(
         F.count(F.lit(1)).alias("checks"),
         F.count_if(~F.col("success")).alias("failed"),

@@ -30,6 +30,18 @@ _SOURCE_PREFIX = "__src_"
 _MATCH_FLAG = "__src_present"
 
 
+def greatest_row(df: DataFrame, columns: list[str]) -> Column:
+    """Aggregate: the row, as a struct, whose ``columns`` are greatest in order.
+
+    Maps have no order, so a column that holds one is compared as JSON text.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    if not any("map<" in df.schema[c].dataType.simpleString() for c in columns):
+        return F.max(row)
+    return F.max_by(row, F.struct(*[
+        F.to_json(F.struct(F.col(c))) if "map<" in df.schema[c].dataType.simpleString() else F.col(c) for c in columns]))
+
+
 def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | None = None) -> DataFrame:
     """Keep one row per key; NULL key parts group together.
 
@@ -43,7 +55,7 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | None
         others = [c for c in df.columns if c not in keys]
         if not others:
             return df.distinct()
-        kept = df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("__row"))
+        kept = df.groupBy(*keys).agg(greatest_row(df, others).alias("__row"))
         return kept.select(*[F.col(k) for k in keys], *[F.col("__row")[c].alias(c) for c in others]).select(
             *df.columns)
     rank_col = "__dedupe_rank"
@@ -106,7 +118,7 @@ def fold_loads(loads: DataFrame, keys: list[str], load_col: str) -> DataFrame:
     null_key = _any_null(keys)
     others = [c for c in cols if c not in keys]
     keyed = loads.filter(~null_key).groupBy(*keys).agg(
-        F.max(F.struct(F.col(load_col), *[F.col(c) for c in others])).alias("__row"))
+        greatest_row(loads, [load_col, *others]).alias("__row"))
     keyed = keyed.select(*keys, *[F.col("__row")[c].alias(c) for c in others]).select(*cols)
     nulls = dedupe_by_key(loads.filter(null_key), [*keys, load_col]).select(*cols)
     return keyed.unionByName(nulls)

@@ -415,22 +415,16 @@ SNAPSHOT_LOAD_PROFILE_SQL = " UNION ALL ".join([
 # ---------------------------------------------------------- approximate
 
 
-def approx_distinct_raters_by_movie(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Estimated distinct raters per movie, exact for small movies.
-
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) per movie is
-    merged map-side, so a hot movie costs one sketch per task. Movies whose
-    estimate is under ``exact_below`` are recounted exactly over their few
-    rows: at small counts a sketch error of one or two users is a large
-    relative error.
+def approx_distinct_raters_by_movie(ratings: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct raters per movie.
+
+    One HyperLogLog sketch of ``2**sketch_bits`` registers per movie is merged
+    map-side, so a hot movie costs one sketch per task. Small sketches hold
+    the hashes themselves, which makes small counts exact.
     """
-    rated = ratings.filter(F.col("movieid").isNotNull())
-    est = rated.groupBy("movieid").agg(F.approx_count_distinct("userid", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("movieid")
-    exact = (rated.join(small, "movieid", "left_semi").filter(F.col("userid").isNotNull())
-             .groupBy("movieid").agg(F.count_distinct("userid").alias("exact")))
-    return est.join(exact, "movieid", "left").select(
-        "movieid", F.coalesce("exact", "est").cast("bigint").alias("raters"))
+    return (ratings.filter(F.col("movieid").isNotNull()).groupBy("movieid")
+            .agg(F.hll_sketch_agg("userid", sketch_bits).alias("sketch"))
+            .select("movieid", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("bigint").alias("raters")))
 
 
 def approx_rating_quantiles_by_movie(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:

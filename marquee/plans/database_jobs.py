@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.landing import field, fields_map, header_union, parse_landing, scan_inferred
+from marquee.sources.landing import field, fields_map, header_union, parse_headers, parse_landing, scan_inferred
 from marquee.sources.database import text_table_like
 
 LOAD_COLUMN = "dms_timestamp_col"
@@ -45,7 +45,7 @@ def ingest_csv_to_database(lines: DataFrame, db) -> DataFrame:
 
         def load(table: str) -> None:
             rows = parsed.filter(F.col("table_name") == table)
-            columns = header_union(rows)
+            columns = header_union(parse_headers(lines).filter(F.col("table_name") == table))
             db.create_if_missing(table, text_table_like(columns, lines.sparkSession))
             db.append(rows.select(*[field(c).alias(c) for c in columns]), table)
 
@@ -66,8 +66,8 @@ def ingest_csv_replace_tables(lines: DataFrame, db) -> DataFrame:
               .groupBy("table_name").agg(F.max("path").alias("path")).collect())
 
     def reload(row) -> tuple:
-        parsed = parse_landing(lines.filter(F.col("path") == row.path))
-        typed = scan_inferred(parsed, header_union(parsed))
+        own = lines.filter(F.col("path") == row.path)
+        typed = scan_inferred(parse_landing(own), header_union(parse_headers(own)))
         db.replace(typed, row.table_name)
         stored = db.read(row.table_name)
         return (row.table_name, row.path, stored.count(), ", ".join(f"{n} {t}" for n, t in stored.dtypes))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import quality as q
 from marquee.plans.curated import curated_movie_ratings, curated_user_tags
 from marquee.runs.common import raw
-from marquee.session import new_run_dir
+from marquee.session import checkpoint_root
 
 RAW_COLUMNS = {
     "movies": ["movieId", "title", "genres"],
@@ -55,8 +55,8 @@ def run_rating_range_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quality_report_publish(spark: SparkSession, root: str, run_id: str | None = None,
-                               stage: str = "curated") -> DataFrame:
-    """Append this run's curated check results to a results table and summarise each suite."""
+                               stage: str = "curated", results_path: str | None = None) -> DataFrame:
+    """Append this run's curated check results to the one results table and summarise each suite."""
     results = run_curated_quality_validation(spark, root)
-    path = f"{new_run_dir(spark, 'quality')}/results"
+    path = results_path or f"{checkpoint_root(spark)}/marquee/quality/results"
     return q.publish_results(results, path, run_id or uuid.uuid4().hex, stage)

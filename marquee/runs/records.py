@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.functions import ticks
 from marquee.functions.records import encode_records, result_rows_json
@@ -39,5 +40,9 @@ def register_lake_views(spark: SparkSession, root: str) -> None:
 
 
 def run_sql_query_json(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of a sample question as JSON objects, each with the answer's row count and column names."""
     register_lake_views(spark, root)
-    return result_rows_json(run_sql(spark, GENRE_LEADERS_SQL))
+    answer = run_sql(spark, GENRE_LEADERS_SQL)
+    return result_rows_json(answer).select(
+        "row_json", F.lit(answer.count()).cast("bigint").alias("row_count"),
+        F.array(*[F.lit(c) for c in answer.columns]).alias("column_names"))

@@ -6,11 +6,9 @@ caught up and returns what its sink holds afterwards.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.session import checkpoint_root, new_run_dir, use_utc
+from marquee.session import new_run_dir, use_utc
 from marquee.sources.lake import table_file
 from marquee.streaming import aggregates as agg
 from marquee.streaming import delivery
@@ -18,30 +16,15 @@ from marquee.streaming.io import read_batch_folders, stream_source
 from marquee.streaming.producer import collect_price_ticks
 
 
-# Delivery buffers close at 5 MB of input (or, on a running stream, after the
-# trigger interval: 60 s for the archive, 30 s for the index).
-BUFFER_BYTES = 5 * 1024 * 1024
-
-
-def _records(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
+def _records(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     path = table_file(root, "stream_records")
-    return stream_source(spark, path, spark.read.parquet(path).schema, max_bytes_per_trigger=max_bytes)
-
-
-def silver_location(spark: SparkSession, root: str) -> str:
-    """Folder of the shared silver table (and its checkpoint) for one stream source.
-
-    Every gold job of this application reads the same silver table; its
-    stream query only processes source files it has not seen before.
-    """
-    source = hashlib.sha1(table_file(root, "stream_records").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/marquee/silver/{spark.sparkContext.applicationId}/{source}"
+    return stream_source(spark, path, spark.read.parquet(path).schema)
 
 
 def _silver(spark: SparkSession, root: str, base: str) -> DataFrame:
-    shared = silver_location(spark, root)
-    return agg.build_silver(_records(spark, root), f"{shared}/table", f"{shared}/checkpoint")
+    """The silver table of this run; a service passes fixed folders to ``build_silver`` instead."""
+    return agg.build_silver(_records(spark, root), f"{base}/silver", f"{base}/checkpoints/silver")
 
 
 def run_stream_read_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -51,18 +34,18 @@ def run_stream_read_typed(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_archive_gzip(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return delivery.archive_gzip(_records(spark, root, BUFFER_BYTES), f"{base}/archive", f"{base}/checkpoint")
+    return delivery.archive_gzip(_records(spark, root), f"{base}/archive", f"{base}/checkpoint")
 
 
 def run_stream_index_documents(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return delivery.index_documents(_records(spark, root, BUFFER_BYTES), f"{base}/index", f"{base}/failed",
+    return delivery.index_documents(_records(spark, root), f"{base}/index", f"{base}/failed",
                                     f"{base}/checkpoint")
 
 
 def run_stream_delivery(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return delivery.deliver_fan_out(_records(spark, root, BUFFER_BYTES), f"{base}/index", f"{base}/archive",
+    return delivery.deliver_fan_out(_records(spark, root), f"{base}/index", f"{base}/archive",
                                     f"{base}/manifest", f"{base}/checkpoint")
 
 
@@ -73,7 +56,7 @@ def run_stream_record_transform(spark: SparkSession, root: str) -> DataFrame:
     written to the failure table; the status of every record is logged.
     """
     base = new_run_dir(spark, "stream")
-    delivery.deliver_fan_out(_records(spark, root, BUFFER_BYTES), f"{base}/index", f"{base}/archive",
+    delivery.deliver_fan_out(_records(spark, root), f"{base}/index", f"{base}/archive",
                              f"{base}/manifest", f"{base}/checkpoint", transform=delivery.drop_empty_fail_invalid,
                              failed_path=f"{base}/failed", status_path=f"{base}/status")
     return read_batch_folders(spark, f"{base}/status", delivery.STATUS_SCHEMA)
@@ -106,8 +89,7 @@ def run_web_session_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_distinct_web_users_by_hour(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return agg.approx_distinct_users_by_hour(_silver(spark, root, base), f"{base}/result",
-                                             f"{base}/checkpoints/gold", f"{silver_location(spark, root)}/table")
+    return agg.approx_distinct_users_by_hour(_silver(spark, root, base), f"{base}/result", f"{base}/checkpoints/gold")
 
 
 def run_latest_price_by_base(spark: SparkSession, root: str) -> DataFrame:

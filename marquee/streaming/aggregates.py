@@ -2,8 +2,8 @@
 
 Layout follows the usual bronze -> silver -> gold chain:
 
-* silver: typed records, each record once in its earliest delivery; the
-  lookup of earlier deliveries only reaches back over the redelivery window;
+* silver: typed records, each marked fresh once, in the first batch that
+  delivers it, however late it is delivered again;
 * gold: native streaming aggregations over silver. Their state is the size
   of the roll-up (windows x types x users, sessions, bases, hours x keys),
   not of the stream. Results are written by ``foreachBatch`` and replaced on
@@ -15,14 +15,13 @@ run on a processing-time trigger.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from marquee.functions.timefmt import floor_timestamp, utc_date, utc_hour
+from marquee.functions.timefmt import floor_timestamp, utc_hour
 from marquee.session import path_exists
 from marquee.streaming.io import read_batch_folders, run_until_caught_up, stream_source, write_batch_folder
 from marquee.streaming.records import TICK, TYPED_RECORDS_CTE, WEB_EVENT, type_records
@@ -55,57 +54,51 @@ def run_rollup(aggregated: DataFrame, result_path: str, checkpoint: str,
 # ---------------------------------------------------------------- silver
 
 
-def first_deliveries(typed: DataFrame) -> DataFrame:
-    """The earliest delivery of every record (shard_id, sequence_number) in a batch."""
+def fold_deliveries(typed: DataFrame) -> DataFrame:
+    """Each record (shard_id, sequence_number) of a batch in its earliest delivery, with ``last_arrived``."""
     others = [c for c in typed.columns if c not in ("shard_id", "sequence_number", "arrived_at")]
     first = F.min(F.struct("arrived_at", *others)).alias("r")
-    return typed.groupBy("shard_id", "sequence_number").agg(first).select(
-        "shard_id", "sequence_number", *[F.col("r")[c].alias(c) for c in ["arrived_at", *others]]).select(
-        *typed.columns)
+    return typed.groupBy("shard_id", "sequence_number").agg(first, F.max("arrived_at").alias("last_arrived")).select(
+        "shard_id", "sequence_number", *[F.col("r")[c].alias(c) for c in ["arrived_at", *others]], "last_arrived").select(
+        *typed.columns, "last_arrived")
 
 
-def build_silver(records: DataFrame, silver_path: str, checkpoint: str, window_seconds: int = 3600,
-                 **run_options) -> DataFrame:
-    """Append each record's earliest delivery, once, to the silver table; return silver as a stream.
+def build_silver(records: DataFrame, silver_path: str, checkpoint: str, **run_options) -> DataFrame:
+    """Append each record of every micro-batch to the silver table; return silver as a stream.
 
-    Every micro-batch keeps the earliest delivery per record and drops records
-    already in silver from earlier batches. Silver is laid out by UTC arrival
-    day, then batch, so the look-back only lists and reads the days within
-    ``window_seconds`` before the batch; redeliveries later than that would
-    be kept again. A replayed batch replaces just its own (day, batch)
-    partitions and ignores them in the look-back.
+    A record is ``fresh`` in the first batch that delivers it, whatever the
+    delay of later deliveries; those are kept with ``fresh`` false, since they
+    can carry a later arrival. Earlier batches are searched only between the
+    batch's smallest and greatest sequence number. Numbers nearly follow the
+    arrival order and files are sorted by them, so file statistics leave out
+    most of the table. A replayed batch replaces its own partition.
     """
     spark = records.sparkSession
     keys = ["shard_id", "sequence_number"]
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries(type_records(batch)).persist()
+        folded = fold_deliveries(type_records(batch)).persist()
         try:
-            earliest = firsts.agg(F.min("arrived_at")).first()[0]
-            if earliest is None:
+            low, high = folded.agg(F.min("sequence_number"), F.max("sequence_number")).first()
+            if low is None:
                 return
-            since = earliest - dt.timedelta(seconds=window_seconds)
-            day = since.date()
-            recent = []
-            while day <= earliest.date():
-                if path_exists(spark, f"{silver_path}/arrival_date={day}"):
-                    recent.append(f"{silver_path}/arrival_date={day}")
-                day += dt.timedelta(days=1)
-            fresh = firsts
-            if recent:
-                seen = (spark.read.option("basePath", silver_path).parquet(*recent)
-                        .filter((F.col("batch_id") < batch_id) & (F.col("arrived_at") >= F.lit(since)))
-                        .select(*keys))
-                fresh = firsts.join(seen, keys, "left_anti")
-            (fresh.withColumn("arrival_date", utc_date(F.col("arrived_at")))
-             .withColumn("batch_id", F.lit(batch_id))
+            marked = folded.withColumn("fresh", F.lit(True))
+            if path_exists(spark, silver_path):
+                seen = (spark.read.schema("shard_id string, sequence_number string, fresh boolean, batch_id bigint")
+                        .parquet(silver_path)
+                        .filter((F.col("batch_id") < batch_id) & F.col("fresh") & F.col("sequence_number").between(low, high))
+                        .select(*keys, F.lit(False).alias("known")))
+                marked = folded.join(seen, keys, "left").withColumn("fresh", F.coalesce("known", F.lit(True))).drop("known")
+            (marked.select(*folded.columns, "fresh", F.lit(batch_id).alias("batch_id"))
+             .sortWithinPartitions("sequence_number")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("arrival_date", "batch_id").parquet(silver_path))
+             .partitionBy("batch_id").parquet(silver_path))
         finally:
-            firsts.unpersist()
+            folded.unpersist()
 
     run_until_caught_up(records.writeStream.foreachBatch(append_new), checkpoint, **run_options)
-    schema = type_records(records).schema
+    schema = StructType([*type_records(records).schema.fields, StructField("last_arrived", TimestampType()),
+                         StructField("fresh", BooleanType())])
     return stream_source(spark, silver_path, schema)
 
 
@@ -127,7 +120,7 @@ def web_event_counts_5min(silver: DataFrame, updates_path: str, checkpoint: str,
     only the (window, type, user) counts it changed. Counts only grow, so the
     result keeps the largest logged count of each and rolls them up.
     """
-    per_user = (silver.filter(F.col("kind") == WEB_EVENT)
+    per_user = (silver.filter(F.col("fresh") & (F.col("kind") == WEB_EVENT))
                 .groupBy(floor_timestamp(F.col("event_time"), 300).alias("window_start"), "event_type", "user_id")
                 .agg(F.count(F.lit(1)).alias("n")))
 
@@ -159,7 +152,7 @@ def web_session_summary(silver: DataFrame, updates_path: str, checkpoint: str, *
     latest row is the one with the most events; the result keeps that row.
     """
     purchase = F.col("event_type") == "purchase"
-    sessions = (silver.filter((F.col("kind") == WEB_EVENT) & F.col("session_id").isNotNull())
+    sessions = (silver.filter(F.col("fresh") & (F.col("kind") == WEB_EVENT) & F.col("session_id").isNotNull())
                 .groupBy("session_id")
                 .agg(F.min("user_id").alias("user_id"),
                      F.min("event_time").alias("first_event"),
@@ -183,43 +176,38 @@ def web_session_summary(silver: DataFrame, updates_path: str, checkpoint: str, *
     return latest.select("session_id", *[F.col("s")[c].alias(c) for c in SESSION_SCHEMA.fieldNames()[1:]])
 
 
-def approx_distinct_users_by_hour(silver: DataFrame, result_path: str, checkpoint: str, silver_path: str,
-                                  rsd: float = 0.015, exact_below: int = 100, **run_options) -> DataFrame:
+def approx_distinct_users_by_hour(silver: DataFrame, result_path: str, checkpoint: str, sketch_bits: int = 14,
+                                  **run_options) -> DataFrame:
     """Estimated distinct users per UTC hour of event time.
 
-    Streaming state is one HyperLogLog++ sketch per hour; at ``rsd`` 0.015 it
-    has 8192 registers (standard error about 1.15%, so a 5% error is over four
-    standard errors) and half the state of rsd 0.01. Triggers only maintain
-    the sketches. When the result is read, hours whose estimate is under
-    ``exact_below`` are recounted exactly from the few silver rows they hold,
-    where a sketch error of one or two users is a large relative error.
+    Streaming state is one HyperLogLog sketch of ``2**sketch_bits`` registers
+    per hour (standard error about 0.8%); small sketches hold the hashes
+    themselves, which makes small counts exact.
     """
-    web = (F.col("kind") == WEB_EVENT) & F.col("event_time").isNotNull()
+    web = F.col("fresh") & (F.col("kind") == WEB_EVENT) & F.col("event_time").isNotNull()
     hourly = (silver.filter(web).groupBy(utc_hour(F.col("event_time")).alias("hour"))
-              .agg(F.approx_count_distinct("user_id", rsd).alias("est")))
-    estimates = run_rollup(hourly, result_path, checkpoint, **run_options)
-    spark = silver.sparkSession
-    small = estimates.filter(F.col("est") < exact_below).select("hour")
-    exact = (spark.read.parquet(silver_path).filter(web)
-             .withColumn("hour", utc_hour(F.col("event_time"))).join(small, "hour", "left_semi")
-             .groupBy("hour").agg(F.count_distinct("user_id").alias("exact")))
-    return estimates.join(exact, "hour", "left").select(
-        "hour", F.coalesce("exact", "est").cast("bigint").alias("users"))
+              .agg(F.hll_sketch_agg("user_id", sketch_bits).alias("sketch")))
+
+    def finish(state: DataFrame) -> DataFrame:
+        return state.select("hour", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("bigint").alias("users"))
+
+    return run_rollup(hourly, result_path, checkpoint, finish, **run_options)
 
 
 def latest_price_by_base(silver: DataFrame, result_path: str, checkpoint: str, **run_options) -> DataFrame:
     """Continuously updated latest tick per base, with the count of distinct tick records.
 
-    Keyed state holds one (latest tick, count) row per base.
+    The arrival is that of the tick's last delivery. Keyed state holds one
+    (latest tick, count) row per base.
     """
     latest = (silver.filter((F.col("kind") == TICK) & F.col("base").isNotNull())
               .groupBy("base")
-              .agg(F.max(F.struct("tick_time", "arrived_at", "sequence_number", "amount")).alias("t"),
-                   F.count(F.lit(1)).alias("ticks")))
+              .agg(F.max(F.struct("tick_time", "last_arrived", "sequence_number", "amount")).alias("t"),
+                   F.count_if("fresh").alias("ticks")))
 
     def finish(state: DataFrame) -> DataFrame:
         return state.select("base", F.col("t.amount").alias("amount"), F.col("t.tick_time").alias("tick_time"),
-                            F.col("t.arrived_at").alias("arrived_at"), "ticks")
+                            F.col("t.last_arrived").alias("arrived_at"), "ticks")
 
     return run_rollup(latest, result_path, checkpoint, finish, **run_options)
 
@@ -363,11 +351,12 @@ FROM web WHERE session_id IS NOT NULL GROUP BY session_id
 """
 
 LATEST_PRICE_BY_BASE_SQL = TYPED_RECORDS_CTE + """
-SELECT base, amount, tick_time, arrived_at, ticks FROM (
-  SELECT base, amount, tick_time, arrived_at, count(*) OVER (PARTITION BY base) AS ticks,
+SELECT l.base, amount, tick_time, arrived_at, ticks FROM (
+  SELECT base, amount, tick_time, arrived_at,
          row_number() OVER (PARTITION BY base ORDER BY tick_time DESC NULLS LAST, arrived_at DESC,
                             sequence_number DESC) AS rn
-  FROM ticks WHERE base IS NOT NULL) WHERE rn = 1
+  FROM typed_fields WHERE kind = 'tick' AND base IS NOT NULL) l
+JOIN (SELECT base, count(*) AS ticks FROM ticks GROUP BY base) c ON l.base = c.base WHERE rn = 1
 """
 
 STREAM_REDELIVERY_DEDUPE_SQL = """

@@ -16,8 +16,10 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from marquee.streaming.io import read_batch_folders, run_until_caught_up, write_batch_folder
 from marquee.streaming.records import (
-    INVALID, RECORD_COLUMNS, TYPED_COLUMNS, TYPED_RECORDS_CTE, payload_kind, type_records)
+    INVALID, RECORD_COLUMNS, TYPED_COLUMNS, TYPED_RECORDS_CTE, is_json_object, payload_kind, type_records)
 
+# Archive files close at 5 MB of text.
+FILE_BYTES = 5 * 1024 * 1024
 ALL_DOCUMENTS = "all_documents"
 KEPT, DROPPED, FAILED = "ok", "dropped", "failed"
 FAILED_ONLY = "failed_only"
@@ -47,20 +49,27 @@ def read_typed(stream: DataFrame, out_path: str, checkpoint: str, **run_options)
     return stream.sparkSession.read.parquet(out_path)
 
 
-def archive_gzip(stream: DataFrame, prefix: str, checkpoint: str, max_records_per_file: int | None = None,
-                 trigger_seconds: int | None = None) -> DataFrame:
+def write_archive(payloads: DataFrame, prefix: str, batch_id: int, max_file_bytes: int) -> None:
+    """Write a micro-batch's ``data`` as lines of gzip text files of about ``max_file_bytes`` of text at most.
+
+    The line limit of a file follows from the batch's mean line, so nothing is shuffled to cut files.
+    """
+    lines = payloads.select(F.coalesce("data", F.lit("")).alias("value"))
+    count, size = lines.agg(F.count("*"), F.sum(F.octet_length("value") + 1)).first()
+    per_file = max(1, count * max_file_bytes // max(1, size or 0))
+    write_batch_folder(lines, prefix, batch_id, fmt="text", compression="gzip", maxRecordsPerFile=str(per_file))
+
+
+def archive_gzip(stream: DataFrame, prefix: str, checkpoint: str, max_file_bytes: int = FILE_BYTES,
+                 **run_options) -> DataFrame:
     """Archive each payload as one line of gzip text files under ``prefix``.
 
     Files close at the end of each trigger (``trigger_seconds``, 60 s in
-    service) or after ``max_records_per_file`` lines, the size cap.
-    Returns the archived lines read back.
+    service) or at ``max_file_bytes`` of text. Returns the archived lines read back.
     """
-    writer = (stream.select(F.coalesce(F.col("data"), F.lit("")).alias("value")).writeStream.format("text")
-              .option("path", prefix).option("compression", "gzip"))
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    run_until_caught_up(writer, checkpoint, trigger_seconds=trigger_seconds)
-    return stream.sparkSession.read.text(prefix).withColumnRenamed("value", "line")
+    run_until_caught_up(stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_archive(batch, prefix, batch_id, max_file_bytes)), checkpoint, **run_options)
+    return read_archive(stream.sparkSession, prefix)
 
 
 def _documents(batch: DataFrame) -> DataFrame:
@@ -100,7 +109,7 @@ STATUS_SCHEMA = StructType([
 
 def deliver_fan_out(stream: DataFrame, index_path: str, archive_path: str, manifest_path: str, checkpoint: str,
                     mode: str = ALL_DOCUMENTS, transform: Callable[[DataFrame], DataFrame] | None = None,
-                    failed_path: str | None = None, status_path: str | None = None, **run_options) -> DataFrame:
+                    failed_path: str | None = None, status_path: str | None = None, max_file_bytes: int = FILE_BYTES, **run_options) -> DataFrame:
     """Fan one read of each micro-batch out to the document index and the gzip archive.
 
     ``all_documents`` archives every record; ``failed_only`` archives only the
@@ -123,14 +132,13 @@ def deliver_fan_out(stream: DataFrame, index_path: str, archive_path: str, manif
                 write_batch_folder(hooked.filter(F.col("status") == FAILED).select(
                     "sequence_number", "arrived_at", "partition_key", "data",
                     F.lit("record hook failed the record").alias("error")), failed_path, batch_id)
-            docs = _documents(hooked.filter(F.col("status") == KEPT))
-            indexed = F.col("kind") != INVALID
+            docs = _documents(hooked.filter(F.col("status") == KEPT)).withColumn("is_object", is_json_object(F.col("data")))
+            indexed = F.col("is_object")
             write_batch_folder(docs.filter(indexed).select(
                 "sequence_number", "arrived_at", "partition_key", "kind", F.col("data").alias("document")),
                 index_path, batch_id)
             archived = F.lit(True) if mode == ALL_DOCUMENTS else ~indexed
-            write_batch_folder(docs.filter(archived).select(F.coalesce("data", F.lit("")).alias("value")),
-                               archive_path, batch_id, fmt="text", compression="gzip")
+            write_archive(docs.filter(archived), archive_path, batch_id, max_file_bytes)
             write_batch_folder(docs.select("sequence_number", "arrived_at", archived.alias("archived"),
                                            indexed.alias("indexed")), manifest_path, batch_id)
         finally:
@@ -141,7 +149,7 @@ def deliver_fan_out(stream: DataFrame, index_path: str, archive_path: str, manif
 
 
 def read_archive(spark, archive_path: str) -> DataFrame:
-    """Lines of an archive written by :func:`deliver_fan_out`."""
+    """Lines of an archive written by :func:`write_archive`."""
     return read_batch_folders(spark, archive_path, ARCHIVE_SCHEMA, fmt="text").withColumnRenamed("value", "line")
 
 
@@ -200,5 +208,5 @@ SELECT sequence_number, arrived_at, partition_key, kind, data AS document FROM t
 """
 
 STREAM_DELIVERY_SQL = TYPED_RECORDS_CTE + """
-SELECT sequence_number, arrived_at, true AS archived, kind <> 'invalid' AS indexed FROM typed
+SELECT sequence_number, arrived_at, true AS archived, is_object AS indexed FROM typed
 """

@@ -19,10 +19,14 @@ def _member(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
 
+def is_json_object(data: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(data)).startswith("OBJECT"), F.lit(False))
+
+
 def payload_kind(data: Column) -> Column:
     """tick: a JSON object with a base member; web_event: with an event_type member; else invalid."""
     v = F.try_parse_json(data)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = is_json_object(data)
     has_base = _member(v, "$.base", "variant").isNotNull()
     has_type = _member(v, "$.event_type", "variant").isNotNull()
     return (F.when(is_object & has_base, F.lit(TICK))

@@ -53,3 +53,13 @@ def test_quality_report_appends_and_summarises(spark):
     rows = {r.suite: (r.checks, r.failed, r.success) for r in out.collect()}
     assert rows.keys() == {"movie_ratings", "user_tags"}
     assert rows["movie_ratings"][0] == 4 and rows["user_tags"][0] == 3
+
+
+def test_quality_history_keeps_earlier_runs(spark):
+    from marquee.session import new_run_dir
+    path = new_run_dir(spark, "test-quality")
+    for run in ("r1", "r2", "r2"):
+        out = runs.run_quality_report_publish(spark, data_dir("sf0.01"), run_id=run, results_path=path)
+        assert sorted(r.checks for r in out.collect()) == [3, 4]
+    history = spark.read.parquet(path).groupBy("run_id").count().collect()
+    assert {r.run_id: r["count"] for r in history} == {"r1": 7, "r2": 7}

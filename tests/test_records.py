@@ -86,5 +86,13 @@ def test_sql_result_json_rows(spark):
 
 
 def test_sql_query_json_runs(spark):
-    out = runs.run_sql_query_json(spark, data_dir("sf0.01"))
-    assert out.count() > 0
+    out = runs.run_sql_query_json(spark, data_dir("sf0.01")).collect()
+    assert out and {r.row_count for r in out} == {len(out)}
+    assert all(list(json.loads(r.row_json)) == r.column_names for r in out)
+
+
+def test_large_answers_are_written_as_files(spark):
+    body = handle_sql_request(spark, {"query": "SELECT id FROM range(1001)"})["body"]
+    assert body["data"] == [] and body["metadata"]["row_count"] == 1001
+    written = spark.read.text(body["metadata"]["data_location"]).collect()
+    assert sorted(json.loads(r.value)["id"] for r in written) == list(range(1001))

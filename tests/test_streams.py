@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.runs import streams as runs
 from marquee.session import new_run_dir
@@ -179,10 +180,58 @@ def test_per_record_python_hook(spark):
 
 def test_archive_files_are_cut_by_size_cap(spark):
     import glob
+    import gzip
     root = data_dir("sf0.01")
     folder = new_run_dir(spark, "test-archive")
     stream = stream_source(spark, f"{root}/stream_records.parquet")
-    lines = delivery.archive_gzip(stream, f"{folder}/archive", f"{folder}/ck", max_records_per_file=500)
-    files = glob.glob(f"{folder.replace('file:', '')}/archive/*.gz")
-    total = duck(root).execute("SELECT count(*) FROM stream_records").fetchall()[0][0]
-    assert lines.count() == total and len(files) >= total // 500
+    lines = delivery.archive_gzip(stream, f"{folder}/archive", f"{folder}/ck", max_file_bytes=200_000)
+    sizes = [len(gzip.open(f).read()) for f in glob.glob(f"{folder.replace('file:', '')}/archive/*/*.gz")]
+    count, total = duck(root).execute("SELECT count(*), sum(strlen(data) + 1) FROM stream_records").fetchall()[0]
+    assert lines.count() == count and sum(sizes) == total
+    assert len(sizes) >= total // 200_000 and max(sizes) < 240_000
+
+
+RECORD = "sequence_number string, shard_id string, partition_key string, arrived_at timestamp, data string"
+
+
+def test_late_and_repeated_deliveries_count_once(spark):
+    """Redeliveries after two hours and across midnight, in later files, are no new records."""
+    def at(day, hour, minute=0):
+        return dt.datetime(2026, 11, day, hour, minute, tzinfo=dt.timezone.utc)
+
+    # Payloads made up for the test.
+    event = '{"event_id": "%s", "event_type": "view", "event_timestamp": "2026-11-02T10:00:00+00:00", "user": {"user_id": 1, "session_id": "s"}}'
+    tick = '{"base": "BTC", "currency": "USD", "amount": 5.5, "timestamp": "2026-11-02T10:00:00+00:00"}'
+    batches = [
+        [("1", "a", "k", at(2, 10), event % "x"), ("2", "a", "k", at(2, 23, 59), event % "y"), ("3", "a", "k", at(3, 1), tick)],
+        [("1", "a", "k", at(2, 12), event % "x"), ("3", "a", "k", at(3, 1, 1), tick)],
+        [("4", "a", "k", at(2, 23, 58), event % "z"), ("2", "a", "k", at(3, 0, 1), event % "y")],
+    ]
+    folder = new_run_dir(spark, "test-silver")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RECORD).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        silver = agg.build_silver(stream_source(spark, f"{folder}/in"), f"{folder}/silver", f"{folder}/ck/silver")
+    counts = agg.web_event_counts_5min(silver, f"{folder}/counts", f"{folder}/ck/counts").collect()
+    assert [(r.events, r.users) for r in counts] == [(3, 1)]
+    price = agg.latest_price_by_base(silver, f"{folder}/price", f"{folder}/ck/price")
+    row = price.select("ticks", F.date_format("arrived_at", "dd HH:mm").alias("arrived")).collect()
+    assert [tuple(r) for r in row] == [(1, "03 01:01")]
+
+
+def test_a_rewritten_source_is_read_anew(spark):
+    folder = new_run_dir(spark, "test-rewritten")
+    records = spark.read.parquet(f"{data_dir('sf0.01')}/stream_records.parquet")
+    ticks = []
+    for part in (records.limit(200), records):
+        part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/stream_records.parquet")
+        ticks.append(sum(r.ticks for r in runs.run_latest_price_by_base(spark, folder).collect()))
+    assert ticks[1] > ticks[0]
+
+
+def test_every_json_object_is_indexed(spark):
+    folder = new_run_dir(spark, "test-objects")
+    now = dt.datetime(2026, 11, 2)
+    rows = [(str(i), "a", "k", now, d) for i, d in enumerate(['{"a": 1}', "[1]", "null", "", "x"])]
+    spark.createDataFrame(rows, RECORD).write.parquet(f"{folder}/in")
+    out = delivery.deliver_fan_out(stream_source(spark, f"{folder}/in"), f"{folder}/i", f"{folder}/a", f"{folder}/m", f"{folder}/ck")
+    assert sorted((r.sequence_number, r.indexed) for r in out.collect()) == [(str(i), i == 0) for i in range(5)]

@@ -195,3 +195,11 @@ def test_partial_update_failure_leaves_table_untouched(spark):
     with pytest.raises(ValueError):
         upsert_columns_path(spark.createDataFrame([(1, "x"), (1, "y")], schema), path, "id", ["name"])
     assert _rows(spark.read.parquet(path)) == [(1, "a"), (2, "b")]
+
+
+def test_merge_of_a_table_with_a_map_column(spark):
+    schema = "k bigint, m map<string,int>, v string"
+    path = new_run_dir(spark, "test") + "/maps"
+    upsert_path(spark.createDataFrame([(1, {"a": 1}, "x"), (2, {"b": 2}, "y")], schema), path, ["k"])
+    out = upsert_path(spark.createDataFrame([(2, {"c": 3}, "z"), (2, {"b": 1}, "z"), (3, None, None)], schema), path, ["k"])
+    assert sorted((r.k, r.m, r.v) for r in out.collect()) == [(1, {"a": 1}, "x"), (2, {"c": 3}, "z"), (3, None, None)]
