@@ -68,7 +68,8 @@ class _Open:
 def parse_page(html: str | None) -> tuple[list[str], list[bool], list[dict], int]:
     """The text blocks of a page, which of them may be article text, its boxes, and its signature.
 
-    A box has the ``hash`` of its subtree and covers the blocks from ``start`` to before ``end``.
+    A box has the ``hash`` of its subtree and covers the blocks from ``start`` to before ``end``;
+    it ``holds`` article text if one of them may be.
     Elements around an ``article`` or ``main`` are no boxes, nor are paragraphs inside one, since
     articles may quote the same line. The signature is the smallest hash of an article block, so
     copies of an article mostly share it.
@@ -170,6 +171,8 @@ def parse_page(html: str | None) -> tuple[list[str], list[bool], list[dict], int
     regions = {main for dropped, main in state if not dropped}
     region = next((r for r in ("article", "main") if r in regions), None)
     kept = [not dropped and (region is None or main == region) for dropped, main in state]
+    for box in boxes:
+        box["holds"] = any(kept[box["start"]:box["end"]])
     signature = min((crc32(b.encode()) for b, k in zip(blocks, kept) if k), default=0)
     return blocks, kept, boxes, signature
 
@@ -193,14 +196,17 @@ def extract_main_text(pages: DataFrame, key: str, url: str, html: str, min_pages
     parsed = stored(
         in_small_batches(pages).select(F.col(key).alias("page"), F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
         .mapInPandas(parse, f"page {kind}, url string, host string, blocks array<string>, kept array<boolean>, "
-                            "boxes array<struct<hash:long,start:int,end:int>>, signature long")
+                            "boxes array<struct<hash:long,start:int,end:int,holds:boolean>>, signature long")
         .withColumn("row", F.monotonically_increasing_id()), "page-blocks")
     articles = parsed.select("host", "signature").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     boxes = parsed.select("row", "host", "signature", F.inline("boxes"))
     template = (boxes.select("host", "hash", "signature").distinct().groupBy("host", "hash").agg(F.count("*").alias("seen"))
                 .where(F.col("seen") >= min_pages).join(articles, "host").where(F.col("seen") >= min_share * F.col("articles")))
-    deleted = (boxes.join(template.select("host", "hash"), ["host", "hash"]).groupBy("row")
+    # Boxes without article text are out already. What is left to delete is stored, so that Spark
+    # knows its size and shuffles the pages' texts only if it is large.
+    deleted = (boxes.where("holds").join(template.select("host", "hash"), ["host", "hash"]).groupBy("row")
                .agg(F.collect_list(F.struct("start", "end")).alias("deleted")))
+    deleted = stored(deleted, "page-template")
     numbered = F.transform("blocks", lambda b, i: F.struct(b.alias("text"), i.alias("i"), F.col("kept")[i].alias("kept")))
     left = F.filter(numbered, lambda b: b["kept"] & ~F.exists(
         F.coalesce("deleted", F.array().cast("array<struct<start:int,end:int>>")), lambda d: (b["i"] >= d["start"]) & (b["i"] < d["end"])))
