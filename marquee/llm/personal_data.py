@@ -65,16 +65,17 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """Confirmed spans of one kind, in code points, end exclusive."""
     found, gaps = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
     # The gaps between matches give their places: each match starts after all gaps and matches before it.
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<m:string,start:int,end:int>>").alias("out"))
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("out"))
 
     def place(acc: Column, pair: Column) -> Column:
         at = acc["end"] + F.length(pair["gap"])
         end = at + F.length(pair["m"])
-        return F.struct(end.alias("end"), F.array_append(acc["out"], F.struct(
-            pair["m"].alias("m"), at.alias("start"), end.alias("end"))).alias("out"))
+        span = F.struct(at.alias("start"), end.alias("end"))
+        # Only confirmed spans are gathered: appending copies the array, and a table of figures has many numbers.
+        return F.struct(end.alias("end"), F.when(kind.valid(pair["m"]), F.array_append(acc["out"], span)).otherwise(acc["out"]).alias("out"))
 
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("m")), lambda p: p["m"].isNotNull())
-    placed = F.filter(F.aggregate(pairs, start, place)["out"], lambda s: kind.valid(s["m"]))
+    placed = F.aggregate(pairs, start, place)["out"]
 
     def scored(s: Column) -> Column:
         first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
