@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -181,14 +181,19 @@ def publish_results(results: DataFrame, results_path: str, run_id: str, stage: s
     tagged = results.select(F.lit(run_id).alias("run_id"), F.lit(stage).alias("stage"), *results.columns)
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id", "stage").parquet(results_path))
-    mine = spark.read.schema(tagged.schema).parquet(results_path).filter(
-        (F.col("run_id") == run_id) & (F.col("stage") == stage))
-    return mine.groupBy("run_id", "stage", "suite").agg(
+    return published_results(spark, results_path, run_id, stage).groupBy("run_id", "stage", "suite").agg(
         F.count(F.lit(1)).alias("checks"),
         F.count_if(~F.col("success")).alias("failed"),
     ).withColumn("success", F.col("failed") == 0)
 
 
+def published_results(spark: SparkSession, results_path: str, run_id: str, stage: str) -> DataFrame:
+    """The published check rows of one stage of a run, with ``run_id`` and ``stage``."""
+    tags = [StructField("run_id", StringType()), StructField("stage", StringType())]
+    return (spark.read.schema(StructType([*tags, *RESULT_SCHEMA.fields])).parquet(results_path)
+            .filter((F.col("run_id") == run_id) & (F.col("stage") == stage)))
+
+
 def _check_sql(suite: str, check: str, column: str | None, table: str, unexpected: str) -> str:
     col = "NULL" if column is None else f"'{column}'"
     return (f"SELECT '{suite}' AS suite, '{check}' AS check_name, CAST({col} AS VARCHAR) AS column_name, "

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.timefmt import utc_date
 from marquee.operators.columns import lowercase_columns
-from marquee.operators.quality import curated_suites, publish_results
+from marquee.operators.quality import curated_suites, publish_results, published_results
 from marquee.operators.upsert import fold_loads, upsert_catalog, upsert_path
 from marquee.plans.curated import curated_movie_ratings, curated_user_tags, write_curated
 from marquee.sources.lake import ensure_namespace, ensure_table, preview
@@ -104,6 +104,17 @@ def stage_by_catalog(snapshot: DataFrame, table: str, keys: list[str], fmt: str
     return spark.table(table)
 
 
+def merge_newest_load(snapshots: dict[str, DataFrame], staged_root: str, day: dt.date) -> dict[str, DataFrame]:
+    """Merge the load of ``day`` into the staged path tables, as one daily run does.
+
+    Earlier loads aren't read. A table that isn't staged yet becomes the load's rows unchanged.
+    """
+    return _in_parallel({
+        name: (lambda n=name: upsert_path(load_rows(lowercase_columns(snapshots[n]), day), f"{staged_root}/{n}", STAGED_KEYS[n]))
+        for name in snapshots
+    })
+
+
 def _in_parallel(tasks: dict) -> dict:
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
@@ -127,7 +138,7 @@ def lakehouse_path_run(snapshots: dict[str, DataFrame], staged_root: str, curate
     results = curated_suites(spark.read.parquet(f"{curated_root}/movie_ratings"),
                              spark.read.parquet(f"{curated_root}/user_tags"), fail_on_error)
     publish_results(results, results_path, run_id, "curated")
-    return results
+    return published_results(spark, results_path, run_id, "curated").select(*results.columns)
 
 
 def lakehouse_catalog_run(snapshots: dict[str, DataFrame], staged_ns: str, curated_ns: str,
@@ -150,4 +161,4 @@ def lakehouse_catalog_run(snapshots: dict[str, DataFrame], staged_ns: str, curat
     results = curated_suites(spark.table(f"{curated_ns}.movie_ratings"), spark.table(f"{curated_ns}.user_tags"),
                              fail_on_error)
     publish_results(results, results_path, run_id, "curated")
-    return results
+    return published_results(spark, results_path, run_id, "curated").select(*results.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators.columns import lowercase_columns
 from marquee.operators.upsert import dedupe_by_key
 from marquee.plans import analytics
+from marquee.plans.history import movie_catalog_history
 from marquee.runs.common import raw, raw_lower
 from marquee.session import new_run_dir, path_exists
 from marquee.sources.lake import preview
@@ -105,5 +106,11 @@ def run_stream_metric_hourly(spark: SparkSession, root: str) -> DataFrame:
     return analytics.stream_metric_hourly(raw(spark, root, "stream_metrics"))
 
 
+def run_movie_catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    path = new_run_dir(spark, "history")
+    movie_catalog_history(raw_lower(spark, root, "movies")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_genre_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return analytics.genre_rating_summary(raw_lower(spark, root, "movies"), raw_lower(spark, root, "ratings"))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.functions.timefmt import utc_date
 from marquee.plans import lakehouse as lh
 from marquee.plans.curated import curated_movie_ratings, curated_user_tags, write_curated
 from marquee.runs.common import fresh_namespace, raw
@@ -75,6 +78,27 @@ def _snapshots(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: raw(spark, root, name) for name in lh.STAGED_KEYS}
 
 
+STAGED_COLUMNS = {
+    "userid": "bigint", "movieid": "bigint", "title": "string", "genres": "string", "rating": "double", "tag": "string",
+    "timestamp": "bigint", "imdbid": "string", "tmdbid": "bigint", lh.LOAD_COLUMN: "timestamp",
+}
+
+
+def run_lakehouse_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stage all loads but the newest, then merge that one alone; all staged rows with their table's name."""
+    snapshots = _snapshots(spark, root)
+    days = sorted({day for table in snapshots.values() for day in lh.load_days(table)})
+    base = f"{new_run_dir(spark, 'lakehouse')}/staged"
+    for name, table in snapshots.items():
+        earlier = table.where(utc_date(F.col(lh.LOAD_COLUMN)) < F.lit(days[-1])) if days else table
+        lh.stage_by_path(earlier, f"{base}/{name}", lh.STAGED_KEYS[name])
+    staged = lh.merge_newest_load(snapshots, base, days[-1]) if days else snapshots
+    return reduce(DataFrame.unionByName, [
+        table.select(F.lit(name).alias("table_name"), *[
+            (F.col(c) if c in table.columns else F.lit(None)).cast(kind).alias(c) for c, kind in STAGED_COLUMNS.items()])
+        for name, table in staged.items()])
+
+
 def run_lakehouse_path_run(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "lakehouse")
     return lh.lakehouse_path_run(_snapshots(spark, root), f"{base}/staged", f"{base}/curated",

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import quality as q
 from marquee.plans.curated import curated_movie_ratings, curated_user_tags
+from marquee.plans.history import check_history, publish_load_checks
+from marquee.plans.lakehouse import load_days
 from marquee.runs.common import raw
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, new_run_dir
 
 RAW_COLUMNS = {
     "movies": ["movieId", "title", "genres"],
@@ -60,3 +62,12 @@ def run_quality_report_publish(spark: SparkSession, root: str, run_id: str | Non
     results = run_curated_quality_validation(spark, root)
     path = results_path or f"{checkpoint_root(spark)}/marquee/quality/results"
     return q.publish_results(results, path, run_id or uuid.uuid4().hex, stage)
+
+
+def run_curated_quality_history(spark: SparkSession, root: str, results_path: str | None = None) -> DataFrame:
+    """Validate the curated tables as of every snapshot load; all results, with the change since the load before."""
+    tables = {name: raw(spark, root, name) for name in ("movies", "ratings", "tags")}
+    path = results_path or new_run_dir(spark, "quality-history")
+    for day in sorted({day for table in tables.values() for day in load_days(table)}):
+        publish_load_checks(tables, day, path)
+    return check_history(spark, path)

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.session import new_run_dir, use_utc
 from marquee.sources.lake import table_file
 from marquee.streaming import aggregates as agg
-from marquee.streaming import delivery
+from marquee.streaming import campaigns, delivery, staging
 from marquee.streaming.io import read_batch_folders, stream_source
 from marquee.streaming.producer import collect_price_ticks
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
+    # An object that repeats a member name is still an object.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     path = table_file(root, "stream_records")
     return stream_source(spark, path, spark.read.parquet(path).schema)
 
@@ -62,6 +64,24 @@ def run_stream_record_transform(spark: SparkSession, root: str) -> DataFrame:
     return read_batch_folders(spark, f"{base}/status", delivery.STATUS_SCHEMA)
 
 
+def run_stream_record_transform_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver the JSON objects of the stream; count kept, dropped and failed records per key and hour."""
+    base = new_run_dir(spark, "stream")
+    delivery.deliver_fan_out(_records(spark, root), f"{base}/index", f"{base}/archive", f"{base}/manifest", f"{base}/checkpoint",
+                             transform=delivery.keep_objects, failed_path=f"{base}/failed", status_path=f"{base}/status")
+    return delivery.count_statuses(read_batch_folders(spark, f"{base}/status", delivery.STATUS_SCHEMA))
+
+
+def run_campaign_revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "stream")
+    return campaigns.revenue_by_campaign(_records(spark, root), f"{base}/log", f"{base}/checkpoint")
+
+
+def run_web_events_staged_merge(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "stream")
+    return staging.stage_web_events(_records(spark, root), f"{base}/staged", f"{base}/log", f"{base}/checkpoint")
+
+
 def run_stream_redelivery_dedupe(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
     return agg.collapse_redeliveries(_records(spark, root), f"{base}/log", f"{base}/checkpoint")

@@ -217,11 +217,10 @@ def partition_key_load(records: DataFrame, result_path: str, checkpoint: str, **
     load = (records.groupBy(utc_hour(F.col("arrived_at")).alias("hour"), "partition_key")
             .agg(F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("data")).cast("bigint").alias("bytes")))
 
-    def finish(state: DataFrame) -> DataFrame:
-        per_hour = Window.partitionBy("hour")
-        return state.withColumn("share", F.col("records") / F.sum("records").over(per_hour))
-
-    return run_rollup(load, result_path, checkpoint, finish, **run_options)
+    loads = run_rollup(load, result_path, checkpoint, **run_options)
+    # One total per hour is joined back, so the keys of a busy hour needn't meet in one task.
+    totals = loads.groupBy("hour").agg(F.sum("records").alias("total"))
+    return loads.join(totals, "hour").select(*loads.columns, (F.col("records") / F.col("total")).alias("share"))
 
 
 def late_web_events(records: DataFrame, out_path: str, checkpoint: str, threshold_seconds: int = 600,
@@ -249,7 +248,7 @@ def _fold_deliveries(rows: DataFrame, count_col: str | None) -> DataFrame:
     """Per record: its earliest delivery (time, key, payload) and the number of deliveries."""
     count = F.sum(count_col) if count_col else F.count(F.lit(1))
     return rows.groupBy("shard_id", "sequence_number").agg(
-        F.min(F.struct(F.col("first_arrived" if count_col else "arrived_at").alias("t"), "partition_key", "data"))
+        F.min(F.struct(F.col("first_arrived" if count_col else "arrived_at").alias("t"), "data", "partition_key"))
         .alias("f"), count.cast("bigint").alias("deliveries")).select(
         "shard_id", "sequence_number", F.col("f.partition_key").alias("partition_key"),
         F.col("f.data").alias("data"), F.col("f.t").alias("first_arrived"), "deliveries")
@@ -360,9 +359,11 @@ JOIN (SELECT base, count(*) AS ticks FROM ticks GROUP BY base) c ON l.base = c.b
 """
 
 STREAM_REDELIVERY_DEDUPE_SQL = """
-SELECT shard_id, sequence_number, arg_min(partition_key, arrived_at) AS partition_key,
-       arg_min(data, arrived_at) AS data, min(arrived_at) AS first_arrived, CAST(count(*) AS BIGINT) AS deliveries
-FROM stream_records GROUP BY shard_id, sequence_number
+SELECT shard_id, sequence_number, partition_key, data, arrived_at AS first_arrived, deliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY shard_id, sequence_number ORDER BY arrived_at, data, partition_key) AS rn,
+         count(*) OVER (PARTITION BY shard_id, sequence_number) AS deliveries
+  FROM stream_records)
+WHERE rn = 1
 """
 
 STREAM_ERROR_ALARM_SQL = """

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
+from marquee.functions.timefmt import utc_hour
 from marquee.streaming.io import read_batch_folders, run_until_caught_up, write_batch_folder
 from marquee.streaming.records import (
     INVALID, RECORD_COLUMNS, TYPED_COLUMNS, TYPED_RECORDS_CTE, is_json_object, payload_kind, type_records)
@@ -201,6 +202,25 @@ def drop_empty_fail_invalid(records: DataFrame) -> DataFrame:
     return records.withColumn("status", status)
 
 
+def keep_objects(records: DataFrame) -> DataFrame:
+    """Hook that keeps JSON objects, drops other JSON values and blank payloads, and fails what isn't JSON."""
+    data = F.col("data")
+    # The parser stops behind the first value. As an item of a list, text behind it is an error or a third item.
+    listed = F.try_parse_json(F.concat(F.lit("["), data, F.lit(",0]")))
+    one_value = F.try_variant_get(listed, "$[1]", "variant").isNotNull() & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    status = (F.when(data.isNull() | data.rlike(r"^\s*$"), F.lit(DROPPED))
+              .when(~one_value, F.lit(FAILED))
+              .when(is_json_object(data), F.lit(KEPT))
+              .otherwise(F.lit(DROPPED)))
+    return records.withColumn("status", status)
+
+
+def count_statuses(statuses: DataFrame) -> DataFrame:
+    """Kept, dropped and failed records per UTC hour of arrival and partition key, from a status log."""
+    return statuses.groupBy(utc_hour(F.col("arrived_at")).alias("hour"), "partition_key").agg(
+        *[F.count_if(F.col("status") == s).alias(s) for s in (KEPT, DROPPED, FAILED)])
+
+
 STREAM_ARCHIVE_GZIP_SQL = "SELECT data AS line FROM stream_records"
 
 STREAM_INDEX_DOCUMENTS_SQL = TYPED_RECORDS_CTE + """

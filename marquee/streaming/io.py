@@ -46,7 +46,8 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, trigger_secon
 
     With ``trigger_seconds`` the query keeps running on that processing-time
     trigger (the caller stops it); otherwise it runs with ``availableNow`` and
-    stops by itself once caught up. Failures are raised.
+    stops by itself once caught up. Failures are raised, and so is a timeout;
+    the next run resumes from the checkpoint.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger_seconds:
@@ -55,7 +56,9 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, trigger_secon
         query.stop()
     else:
         query = writer.trigger(availableNow=True).start()
-        query.awaitTermination(timeout_seconds)
+        if query.awaitTermination(timeout_seconds) is False:
+            query.stop()
+            raise TimeoutError(f"the stream was not caught up after {timeout_seconds} seconds")
     if query.exception() is not None:
         raise query.exception()
 
@@ -65,7 +68,7 @@ def write_batch_folder(df: DataFrame, base: str, batch_id: int, fmt: str = "parq
     df.write.mode("overwrite").format(fmt).options(**options).save(f"{base}/batch_id={batch_id}")
 
 
-def read_batch_folders(spark: SparkSession, base: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+def read_batch_folders(spark: SparkSession, base: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
     """All rows written by :func:`write_batch_folder` under ``base`` (empty if none)."""
     if not path_exists(spark, base):
         return spark.createDataFrame([], schema)

@@ -61,6 +61,26 @@ def type_records(records: DataFrame) -> DataFrame:
     )
 
 
+def web_events(records: DataFrame) -> DataFrame:
+    """Records that are JSON objects with an event type, with their typed fields.
+
+    ``geo`` and ``utm`` are maps of the members' texts, NULL where the object is absent.
+    """
+    v = F.try_parse_json(F.col("data"))
+    return records.filter(is_json_object(F.col("data")) & _member(v, "$.event_type", "variant").isNotNull()).select(
+        *RECORD_COLUMNS,
+        _member(v, "$.event_id", "string").alias("event_id"),
+        _member(v, "$.event_type", "string").alias("event_type"),
+        _member(v, "$.event_timestamp", "string").try_cast("timestamp").alias("event_time"),
+        _member(v, "$.user.user_id", "bigint").alias("user_id"),
+        _member(v, "$.user.session_id", "string").alias("session_id"),
+        _member(v, "$.page_url", "string").alias("page_url"),
+        _member(v, "$.order.total", "double").alias("order_total"),
+        _member(v, "$.geo", "map<string,string>").alias("geo"),
+        _member(v, "$.utm", "map<string,string>").alias("utm"),
+    )
+
+
 TYPED_COLUMNS = [*RECORD_COLUMNS, "kind", "base", "currency", "amount", "tick_time", "event_id", "event_type",
                  "event_time", "user_id", "session_id", "page_url"]
 
