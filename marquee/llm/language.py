@@ -107,12 +107,12 @@ def learn_profiles(docs: DataFrame, text: str, lang: str) -> Profiles:
                .mapInPandas(count, "lang string, gram long, n long"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     ranked = (counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-              .withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < PROFILE_SIZE).collect())
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PROFILE_SIZE).collect())
     languages = sorted({r["lang"] for r in ranked})
     grams = np.unique(np.array([r["gram"] for r in ranked], np.int64))
     ranks = np.full((len(grams) + 1, len(languages)), PROFILE_SIZE)
     for r in ranked:
-        ranks[np.searchsorted(grams, r["gram"]), languages.index(r["lang"])] = r["rank"]
+        ranks[np.searchsorted(grams, r["gram"]), languages.index(r["lang"])] = r["rank"] - 1
     return Profiles(languages, grams, ranks)
 
 
@@ -126,4 +126,5 @@ def identify_language(text: Column, profiles: Profiles) -> Column:
     def identified(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([profiles.identify(t) for t in texts], columns=["lang", "score"])
 
-    return identified(text)
+    # Declared non-deterministic so that a filter on the language doesn't make Spark identify each text twice.
+    return identified.asNondeterministic()(text)
