@@ -34,7 +34,7 @@ def test_replace_tables_infers_types(spark):
     out = runs.run_ingest_csv_replace_tables(spark, data_dir("sf0.01"))
     rows = {r.table_name: r for r in out.collect()}
     assert set(rows) == {"movies", "links", "ratings", "tags"}
-    assert "movieId int" in rows["movies"].columns
+    assert "movieId bigint" in rows["movies"].columns
 
 
 def test_listing_ignores_session_views(spark):
