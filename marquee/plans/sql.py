@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException, ParseException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.records import result_envelope
@@ -29,24 +29,44 @@ def handle_sql_request(spark: SparkSession, request: dict, attach_catalog: Calla
     query = request.get("query")
     catalog = request.get("catalog")
     if not query or (attach_catalog is not None and not catalog):
-        return {"statusCode": 400, "body": {"error": "missing argument: query and catalog are required"}}
+        return {"statusCode": 400, "body": {"error": "Missing required parameters"}}
     if attach_catalog is not None:
         try:
             attach_catalog(spark, catalog)
         except Exception as exc:
-            return {"statusCode": 500, "body": {"error": f"catalog could not be attached: {exc}"}}
+            return {"statusCode": 500, "body": {"error": "Catalog connection failed", "detail": str(exc)}}
     try:
         df = run_sql(spark, query, request.get("args"))
         body = result_envelope(df, max_rows, spill_path)
-    except (ParseException, AnalysisException) as exc:
-        return {"statusCode": 400, "body": {"error": f"query failed: {exc}"}}
     except PySparkException as exc:
-        return {"statusCode": 400, "body": {"error": f"query failed: {exc}"}}
+        return {"statusCode": 400, "body": {"error": "Query execution error", "detail": str(exc)}}
     except Exception as exc:
-        return {"statusCode": 500, "body": {"error": f"unexpected error: {exc}"}}
+        return {"statusCode": 500, "body": {"error": "Unexpected error", "detail": str(exc)}}
     return {"statusCode": 200, "body": body}
 
 
+ANSWER_SCHEMA = "request_id int, status_code int, error string, row_count bigint, column_names array<string>, data_location string"
+
+
+def answer_requests(spark: SparkSession, requests: dict[int, dict], catalogs: dict[str, str], path: str) -> DataFrame:
+    """Answer each request by itself; one row per request says how it went and where its rows are.
+
+    ``catalogs`` maps the names that requests use to catalogs of the session. The rows of an answer are
+    written as JSON objects to a folder of their own under ``path``, however many they are.
+    """
+    def attach(session: SparkSession, name: str) -> None:
+        session.catalog.setCurrentCatalog(catalogs[name])
+
+    answers = []
+    for number, request in requests.items():
+        answer = handle_sql_request(spark, request, attach, max_rows=0, spill_path=f"{path}/request={number}")
+        body = answer["body"]
+        about = body.get("metadata", {})
+        answers.append((number, answer["statusCode"], body.get("error"), about.get("row_count"), about.get("column_names"),
+                        about.get("data_location")))
+    return spark.createDataFrame(answers, ANSWER_SCHEMA)
+
+
 # A sample question over the lake: per genre list, its movies' rating volume,
 # the rank of each movie inside it, and the genres that have tags too.
 GENRE_LEADERS_SQL = """

@@ -9,6 +9,8 @@ from marquee.operators.columns import lowercase_columns
 from marquee.operators.upsert import dedupe_by_key
 from marquee.plans import analytics
 from marquee.plans.history import movie_catalog_history
+from marquee.plans.recommend import movie_recommendations
+from marquee.plans.similar import current_ratings, similar_movies
 from marquee.runs.common import raw, raw_lower
 from marquee.session import new_run_dir, path_exists
 from marquee.sources.lake import preview
@@ -114,3 +116,18 @@ def run_movie_catalog_history(spark: SparkSession, root: str) -> DataFrame:
 
 def run_genre_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return analytics.genre_rating_summary(raw_lower(spark, root, "movies"), raw_lower(spark, root, "ratings"))
+
+
+def run_similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The ten movies most often liked by the users who like a movie; a rating of 4.0 or more is a like."""
+    path = new_run_dir(spark, "likes")
+    likes = current_ratings(raw_lower(spark, root, "ratings")).where("rating >= 4.0")
+    likes.select("userid", "movieid").write.parquet(path)
+    return similar_movies(spark.read.parquet(path))
+
+
+def run_movie_recommendations(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Ten new movies for each user and the held-out predictions; the model and its error are stored under ``path``."""
+    ratings = raw_lower(spark, root, "ratings")
+    return movie_recommendations(raw_lower(spark, root, "movies"), ratings, current_ratings(ratings),
+                                 path or new_run_dir(spark, "taste"))

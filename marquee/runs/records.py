@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions import ticks
 from marquee.functions.records import encode_records, result_rows_json
-from marquee.plans.sql import GENRE_LEADERS_SQL, run_sql
-from marquee.runs.common import raw, raw_lower
+from marquee.plans.curated import curated_movie_ratings, curated_user_tags
+from marquee.plans.sql import GENRE_LEADERS_SQL, answer_requests, run_sql
+from marquee.runs.common import fresh_namespace, raw, raw_lower
+from marquee.session import new_run_dir
+from marquee.sources.lake import materialize_model
 
 LAKE_TABLES = ["movies", "ratings", "tags", "links"]
 
@@ -46,3 +49,23 @@ def run_sql_query_json(spark: SparkSession, root: str) -> DataFrame:
     return result_rows_json(answer).select(
         "row_json", F.lit(answer.count()).cast("bigint").alias("row_count"),
         F.array(*[F.lit(c) for c in answer.columns]).alias("column_names"))
+
+
+def run_sql_request_answers(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Build the curated tables and answer six requests over them, of which three can't succeed.
+
+    Each answer's rows are JSON lines in a folder of ``path`` named for the request.
+    """
+    curated = fresh_namespace(spark, "curated", ["movie_ratings", "user_tags"])
+    materialize_model(curated_movie_ratings(raw(spark, root, "movies"), raw(spark, root, "ratings")), f"{curated}.movie_ratings")
+    materialize_model(curated_user_tags(raw(spark, root, "tags")), f"{curated}.user_tags")
+    requests = {
+        1: {"catalog": "lake", "query": f"SELECT * FROM {curated}.movie_ratings"},
+        2: {"catalog": "lake", "query": f"SELECT tag, sum(tag_count) AS uses FROM {curated}.user_tags GROUP BY tag"},
+        3: {"catalog": "lake", "query": f"SELECT title FROM {curated}.movie_ratings WHERE 1 = 0"},
+        4: {"catalog": "lake", "query": f"SELECT * FROM {curated}.absent"},
+        5: {"catalog": "lake"},
+        6: {"catalog": "nowhere", "query": "SELECT 1"},
+    }
+    answers = answer_requests(spark, requests, {"lake": "spark_catalog"}, path or new_run_dir(spark, "answers"))
+    return answers.drop("data_location")

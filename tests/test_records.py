@@ -9,6 +9,7 @@ from marquee.functions import ticks
 from marquee.functions.records import encode_records, result_envelope
 from marquee.plans.sql import handle_sql_request
 from marquee.runs import records as runs
+from marquee.session import new_run_dir
 from tests.helpers import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -91,6 +92,25 @@ def test_sql_query_json_runs(spark):
     assert all(list(json.loads(r.row_json)) == r.column_names for r in out)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_answers_of_requests(spark, scale):
+    root = data_dir(scale)
+    path = new_run_dir(spark, "test-answers")
+    con = duck(root)
+    movies, = con.execute("SELECT count(*) FROM movies").fetchone()
+    uses = dict(con.execute("SELECT tag, count(*) FROM tags GROUP BY tag").fetchall())
+    assert sorted(map(tuple, runs.run_sql_request_answers(spark, root, path).collect())) == [
+        (1, 200, None, movies, ["movieid", "title", "genres", "avg_rating"]),
+        (2, 200, None, len(uses), ["tag", "uses"]),
+        (3, 200, None, 0, ["title"]),
+        (4, 400, "Query execution error", None, None),
+        (5, 400, "Missing required parameters", None, None),
+        (6, 500, "Catalog connection failed", None, None)]
+    assert spark.read.text(f"{path}/request=1").count() == movies
+    written = [json.loads(r.value) for r in spark.read.text(f"{path}/request=2").collect()]
+    assert {r["tag"]: r["uses"] for r in written} == uses
+
+
 def test_large_answers_are_written_as_files(spark):
     body = handle_sql_request(spark, {"query": "SELECT id FROM range(1001)"})["body"]
     assert body["data"] == [] and body["metadata"]["row_count"] == 1001
