@@ -59,12 +59,6 @@ def epoch_to_datetime(seconds: Column) -> Column:
     )
 
 
-def iso_utc_micros(ts: Column) -> Column:
-    """Timestamp as ISO-8601 UTC text with six fraction digits and a 'Z'."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")),
-                         "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-
-
 def iso_utc_python(ts: Column) -> Column:
     """Timestamp as Python's ``isoformat()`` writes an aware UTC datetime.
 

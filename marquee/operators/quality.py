@@ -135,11 +135,6 @@ def validate_suite(df: DataFrame, suite: str, checks: list[Check]) -> DataFrame:
     )
 
 
-def suite_succeeded(results: DataFrame) -> bool:
-    """True when every check row succeeded (results are one row per check)."""
-    return results.filter(~F.col("success")).isEmpty()
-
-
 def raise_on_failure(results: DataFrame) -> None:
     """Raise listing the failed checks, for jobs that must stop on bad data."""
     failed = results.filter(~F.col("success")).select("suite", "check_name", "column_name").collect()

@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.columns import lowercase_columns, require_columns
-from marquee.sources.lake import (
-    ensure_table, insert_overwrite, overwrite_from_self, replace_from_stage, stage, try_path_table_scan)
+from marquee.sources.lake import ensure_table, overwrite_from_self, switch_files, try_path_table_scan
 
 _SOURCE_PREFIX = "__src_"
 _MATCH_FLAG = "__src_present"
@@ -153,8 +152,8 @@ def upsert_catalog(source: DataFrame, table: str, keys: list[str], fmt: str = "p
     Column names are lower-cased and the source is de-duplicated (unless it
     was already folded by :func:`fold_loads`). The
     namespace and an empty table with the source's schema are created when
-    missing. The merged state is staged, then written with INSERT OVERWRITE so
-    the table keeps its definition.
+    missing. The merged state is written once, to new files that the table then
+    points to; its definition stays.
     """
     spark = source.sparkSession
     keys = [k.lower() for k in keys]
@@ -162,9 +161,7 @@ def upsert_catalog(source: DataFrame, table: str, keys: list[str], fmt: str = "p
     src = dedupe_by_key(src, keys) if dedupe else src
     ensure_table(spark, table, src, fmt)
     target = spark.table(table)
-    merged = merge_frames(target, src.select(*target.columns), keys)
-    staged, folder = stage(merged, "catalog-merge", fmt)
-    replace_from_stage(staged, folder, lambda: insert_overwrite(staged, table))
+    switch_files(merge_frames(target, src.select(*target.columns), keys), table, fmt)
     return spark.table(table)
 
 

@@ -8,11 +8,15 @@ any file-based source registered with Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.session import delete_own_path, new_run_dir
 
+
 def table_file(root: str, name: str) -> str:
     """Location of one raw table inside a folder of ``<name>.parquet`` tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -43,11 +47,6 @@ def try_path_table_scan(spark: SparkSession, path: str, fmt: str = "parquet") ->
         raise
 
 
-def catalog_table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read ``namespace.table`` from the session catalog."""
-    return spark.table(name)
-
-
 def path_table_overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                          compression: str | None = None) -> None:
     """Replace the whole table at ``path`` with ``df``.
@@ -141,6 +140,21 @@ def insert_overwrite(df: DataFrame, name: str) -> None:
     df.select(*target_cols).write.insertInto(name, overwrite=True)
 
 
+def switch_files(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Replace a catalog table's rows with ``df``, which may read the table, in one write.
+
+    The rows go to a new folder beside the table, and the catalog then points the table there. Until that
+    moment, and if the write fails, the table keeps its old state. The former files stay for readers that
+    still hold them.
+    """
+    spark = df.sparkSession
+    namespace, _, table = name.rpartition(".")
+    folder = f"{spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri}/{table}-{uuid.uuid4().hex}"
+    df.select(*[F.col(f.name).cast(f.dataType) for f in spark.table(name).schema]).write.format(fmt).save(folder)
+    spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def materialize_model(df: DataFrame, name: str, materialized: str = "table") -> DataFrame:
     """Store a model as a table (rebuilt on each run) or keep it lazy (ephemeral)."""
     if materialized == "ephemeral":

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from marquee.operators.upsert import dedupe_by_key, merge_frames, upsert_columns_frames, upsert_path
+from marquee.operators.upsert import dedupe_by_key, merge_frames, upsert_catalog, upsert_columns_frames, upsert_path
 from marquee.plans import lakehouse as lh
 from marquee.runs import lakehouse as runs
 from marquee.session import new_run_dir
@@ -203,3 +203,19 @@ def test_merge_of_a_table_with_a_map_column(spark):
     upsert_path(spark.createDataFrame([(1, {"a": 1}, "x"), (2, {"b": 2}, "y")], schema), path, ["k"])
     out = upsert_path(spark.createDataFrame([(2, {"c": 3}, "z"), (2, {"b": 1}, "z"), (3, None, None)], schema), path, ["k"])
     assert sorted((r.k, r.m, r.v) for r in out.collect()) == [(1, {"a": 1}, "x"), (2, {"c": 3}, "z"), (3, None, None)]
+
+
+def test_a_catalog_merge_leaves_the_former_files_to_their_readers(spark):
+    from marquee.runs.common import fresh_namespace
+    table = fresh_namespace(spark, "merge_test", ["maps"]) + ".maps"
+    schema = "k int, m map<string,int>, v string"
+    upsert_catalog(spark.createDataFrame([(1, {"a": 1}, "x"), (2, {"b": 2}, "y")], schema), table, ["k"])
+    former = spark.read.parquet(*spark.table(table).inputFiles())
+    out = upsert_catalog(spark.createDataFrame([(2, None, "z"), (3, {}, None)], "K bigint, m map<string,int>, v string"), table, ["K"])
+    assert sorted((r.k, r.m, r.v) for r in out.collect()) == [(1, {"a": 1}, "x"), (2, None, "z"), (3, {}, None)]
+    assert sorted(r.v for r in former.collect()) == ["x", "y"]
+    assert dict(spark.table(table).dtypes)["k"] == "int"
+    # A failing merge changes nothing.
+    with pytest.raises(Exception):
+        upsert_catalog(spark.createDataFrame([(1 << 40, None, "too large")], "k bigint, m map<string,int>, v string"), table, ["k"])
+    assert spark.table(table).count() == 3
