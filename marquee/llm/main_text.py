@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
-from zlib import crc32
 
 import pandas as pd
 import xxhash
@@ -65,14 +64,13 @@ class _Open:
         self.digest = xxhash.xxh64(tag) if box else None
 
 
-def parse_page(html: str | None) -> tuple[list[str], list[bool], list[dict], int]:
-    """The text blocks of a page, which of them may be article text, its boxes, and its signature.
+def parse_page(html: str | None) -> tuple[list[str], list[bool], list[dict]]:
+    """The text blocks of a page, which of them may be article text, and its boxes.
 
     A box has the ``hash`` of its subtree and covers the blocks from ``start`` to before ``end``;
     it ``holds`` article text if one of them may be.
     Elements around an ``article`` or ``main`` are no boxes, nor are paragraphs inside one, since
-    articles may quote the same line. The signature is the smallest hash of an article block, so
-    copies of an article mostly share it.
+    articles may quote the same line.
     """
     html = html or ""
     blocks: list[str] = []
@@ -173,38 +171,63 @@ def parse_page(html: str | None) -> tuple[list[str], list[bool], list[dict], int
     kept = [not dropped and (region is None or main == region) for dropped, main in state]
     for box in boxes:
         box["holds"] = any(kept[box["start"]:box["end"]])
-    signature = min((crc32(b.encode()) for b, k in zip(blocks, kept) if k), default=0)
-    return blocks, kept, boxes, signature
+    return blocks, kept, boxes
+
+
+def near_copies(pages: DataFrame, least: int, own_share: float = 0.1) -> DataFrame:
+    """Pages that share nearly all their text with others of their host: ``row`` and a ``shared`` signature.
+
+    ``pages`` has ``row``, ``host`` and ``lines``, the hash and size of each different block. Blocks on
+    fewer than ``least`` pages are a page's own. A page whose own text is at most ``own_share`` of all is
+    a near copy. Its rarest blocks beyond that share are those of the copied article, since template
+    blocks recur on other pages too; the smallest hash among them is the signature.
+    """
+    total = F.aggregate("lines", F.lit(0), lambda n, x: n + x["size"])
+    lines = pages.select("row", "host", total.alias("total"), F.inline("lines"))
+    common = lines.groupBy("host", "hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= least)
+    found = (lines.join(common, ["host", "hash"]).groupBy("row", "total")
+             .agg(F.sum("size").alias("size"), F.array_sort(F.collect_list(F.struct("pages", "hash", "size"))).alias("common"))
+             .where(F.col("total") - F.col("size") <= own_share * F.col("total")))
+    start = F.struct((F.col("total") - F.col("size")).alias("passed"), F.lit(0).cast("long").alias("pages"))
+    usual = F.aggregate("common", start, lambda at, x: F.when(at["passed"] > own_share * F.col("total"), at).otherwise(
+        F.struct((at["passed"] + x["size"]).alias("passed"), x["pages"].alias("pages"))))["pages"]
+    article = F.filter("common", lambda x: (x["pages"] >= F.col("usual")) & (x["pages"] < 2 * F.col("usual")))
+    return found.withColumn("usual", usual).select("row", F.array_min(F.transform(article, lambda x: x["hash"])).alias("shared"))
 
 
 def extract_main_text(pages: DataFrame, key: str, url: str, html: str, min_pages: int = 5, min_share: float = 0.02) -> DataFrame:
     """The article text of every page: ``key``, ``url``, ``text``, with one line for each block.
 
     Boxes are site template if they recur with at least ``min_pages`` different articles of a host and
-    with ``min_share`` of all its articles, so copies of one page don't make it a template. The article is what stands in
+    with ``min_share`` of all its articles. Pages are different articles if their article text differs, but near copies of
+    one page count once, so they don't make it a template. The article is what stands in
     ``article`` elements, else in ``main``, else in the page. Null and empty pages, and pages without
     article text, give an empty text; a null or odd URL counts as a host of its own name. Repeated rows
     are extracted each. Character references are decoded, and white space in a block becomes one space.
     """
     def parse(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            parsed = pd.DataFrame([parse_page(h) for h in part.pop("html")], columns=["blocks", "kept", "boxes", "signature"], index=part.index)
+            parsed = pd.DataFrame([parse_page(h) for h in part.pop("html")], columns=["blocks", "kept", "boxes"], index=part.index)
             yield part.join(parsed)
 
     kind = pages.schema[key].dataType.simpleString()
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
+    lines = F.transform(F.filter("blocks", lambda b, i: F.col("kept")[i]), lambda b: F.struct(F.xxhash64(b).alias("hash"), F.length(b).alias("size")))
     parsed = stored(
         in_small_batches(pages).select(F.col(key).alias("page"), F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
         .mapInPandas(parse, f"page {kind}, url string, host string, blocks array<string>, kept array<boolean>, "
-                            "boxes array<struct<hash:long,start:int,end:int,holds:boolean>>, signature long")
+                            "boxes array<struct<hash:long,start:int,end:int,holds:boolean>>")
+        .withColumn("content", F.xxhash64(lines)).withColumn("lines", F.array_distinct(lines))
         .withColumn("row", F.monotonically_increasing_id()), "page-blocks")
-    articles = parsed.select("host", "signature").distinct().groupBy("host").agg(F.count("*").alias("articles"))
-    boxes = parsed.select("row", "host", "signature", F.inline("boxes"))
+    copies = stored(near_copies(parsed, min_pages), "page-copies")
+    signed = parsed.select("row", "host", "content", "boxes").join(copies, "row", "left").withColumn("signature", F.coalesce("shared", "content"))
+    articles = signed.select("host", "signature").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    boxes = signed.select("row", "host", "signature", F.inline("boxes"))
     template = (boxes.select("host", "hash", "signature").distinct().groupBy("host", "hash").agg(F.count("*").alias("seen"))
                 .where(F.col("seen") >= min_pages).join(articles, "host").where(F.col("seen") >= min_share * F.col("articles")))
     # Boxes without article text are out already. What is left to delete is stored, so that Spark
     # knows its size and shuffles the pages' texts only if it is large.
-    deleted = (boxes.where("holds").join(template.select("host", "hash"), ["host", "hash"]).groupBy("row")
+    deleted = (parsed.select("row", "host", F.inline("boxes")).where("holds").join(template.select("host", "hash"), ["host", "hash"]).groupBy("row")
                .agg(F.collect_list(F.struct("start", "end")).alias("deleted")))
     deleted = stored(deleted, "page-template")
     numbered = F.transform("blocks", lambda b, i: F.struct(b.alias("text"), i.alias("i"), F.col("kept")[i].alias("kept")))

@@ -122,6 +122,28 @@ def test_copies_of_one_article_are_no_template(spark):
     assert {r["text"] for r in got} == {"Same words\nin a box"}
 
 
+def test_template_of_pages_without_article_elements(spark):
+    # Twenty template blocks and five article blocks a page: any of the template's may have the smallest hash.
+    rows = []
+    for host in range(12):
+        menu = "".join(f"<tr><td>Entry {host} {i}</td></tr>" for i in range(20))
+        rows += [(100 * host + n, f"https://h{host}.example/{n}", f"<div><table>{menu}</table></div>" + "".join(
+            f"<p>Paragraph {i} of story {n} on {host}</p>" for i in range(5))) for n in range(20)]
+    got = extract_main_text(spark.createDataFrame(rows, "id long, url string, html string"), "id", "url", "html").collect()
+    assert {r["id"]: r["text"] for r in got} == {
+        100 * host + n: "\n".join(f"Paragraph {i} of story {n} on {host}" for i in range(5)) for host in range(12) for n in range(20)}
+
+
+def test_near_copies_of_one_article_are_no_template(spark):
+    story = [f"Paragraph {i} of a story that was copied often" for i in range(12)]
+    menu = "<ul><li>Front page</li><li>Sports</li></ul>"
+    rows = [(n, "https://a.example/", menu + "".join(f"<p>{p}</p>" for p in story) + f"<p>Views: {n}</p>") for n in range(60)]
+    rows += [(100 + n, "https://a.example/", f"{menu}<p>A story of its own, number {n}</p>") for n in range(10)]
+    got = extract_main_text(spark.createDataFrame(rows, "id long, url string, html string"), "id", "url", "html").collect()
+    assert {r["id"]: r["text"] for r in got} == {n: "\n".join([*story, f"Views: {n}"]) for n in range(60)} | {
+        100 + n: f"A story of its own, number {n}" for n in range(10)}
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     documents = {"a.bin": [3, 0, 10, 25, 1], "b.bin": [40], "c.bin": []}
     for name, sizes in documents.items():
