@@ -195,11 +195,13 @@ def near_copies(pages: DataFrame, least: int, own_share: float = 0.1) -> DataFra
     return found.withColumn("usual", usual).select("row", F.array_min(F.transform(article, lambda x: x["hash"])).alias("shared"))
 
 
-def extract_main_text(pages: DataFrame, key: str, url: str, html: str, min_pages: int = 5, min_share: float = 0.02) -> DataFrame:
+def extract_main_text(pages: DataFrame, key: str, url: str, html: str, min_pages: int = 5, min_share: float = 0.02,
+                      enough_pages: int = 50) -> DataFrame:
     """The article text of every page: ``key``, ``url``, ``text``, with one line for each block.
 
     Boxes are site template if they recur with at least ``min_pages`` different articles of a host and
-    with ``min_share`` of all its articles. Pages are different articles if their article text differs, but near copies of
+    with ``min_share`` of all its articles; ``enough_pages`` articles are enough on a host of any size, as a
+    menu may stand in one section only. Pages are different articles if their article text differs, but near copies of
     one page count once, so they don't make it a template. The article is what stands in
     ``article`` elements, else in ``main``, else in the page. Null and empty pages, and pages without
     article text, give an empty text; a null or odd URL counts as a host of its own name. Repeated rows
@@ -224,7 +226,7 @@ def extract_main_text(pages: DataFrame, key: str, url: str, html: str, min_pages
     articles = signed.select("host", "signature").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     boxes = signed.select("row", "host", "signature", F.inline("boxes"))
     template = (boxes.select("host", "hash", "signature").distinct().groupBy("host", "hash").agg(F.count("*").alias("seen"))
-                .where(F.col("seen") >= min_pages).join(articles, "host").where(F.col("seen") >= min_share * F.col("articles")))
+                .where(F.col("seen") >= min_pages).join(articles, "host").where(F.col("seen") >= F.least(min_share * F.col("articles"), F.lit(enough_pages))))
     # Boxes without article text are out already. What is left to delete is stored, so that Spark
     # knows its size and shuffles the pages' texts only if it is large.
     deleted = (parsed.select("row", "host", F.inline("boxes")).where("holds").join(template.select("host", "hash"), ["host", "hash"]).groupBy("row")

@@ -144,6 +144,12 @@ def test_near_copies_of_one_article_are_no_template(spark):
         100 + n: f"A story of its own, number {n}" for n in range(10)}
 
 
+def test_menu_of_one_section_of_a_large_host_is_template(spark):
+    rows = [(n, "https://a.example/", f"<div><p>Story {n}</p></div>" + "<div><p>In this section</p></div>" * (n < 60)) for n in range(4000)]
+    got = extract_main_text(spark.createDataFrame(rows, "id long, url string, html string"), "id", "url", "html").collect()
+    assert {r["id"]: r["text"] for r in got} == {n: f"Story {n}" for n in range(4000)}
+
+
 def test_token_counts_across_blocks(spark, tmp_path):
     documents = {"a.bin": [3, 0, 10, 25, 1], "b.bin": [40], "c.bin": []}
     for name, sizes in documents.items():
