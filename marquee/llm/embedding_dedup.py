@@ -37,6 +37,26 @@ def substrings(vectors: np.ndarray, centre: np.ndarray, rotations: list[np.ndarr
     return np.stack([p @ (1 << np.arange(p.shape[1])) for p in parts], axis=1).astype(np.int32)
 
 
+def block_pairs(tables: DataFrame, block_rows: int) -> DataFrame:
+    """The rows of ``tables`` that meet another one, once for each pair of blocks they are compared in.
+
+    ``tables`` has ``key``, ``label``, ``table`` and ``code``; equal codes of a label and table are a
+    bucket, cut into blocks of about ``block_rows`` rows. ``bucket`` names a pair of blocks, ``first`` and
+    ``second``, and ``block`` is the row's own. Pairs are dealt to ``cell``s of a few blocks each, as many
+    as their rows need, so a large bucket makes more cells and not larger ones.
+    """
+    buckets = stored(tables.groupBy("table", "label", "code").agg(F.count("*").alias("rows")).where("rows > 1")
+                     .withColumn("parts", F.ceil(F.col("rows") / block_rows).cast("int")), "buckets")
+    dealt = buckets.agg(F.sum(F.col("rows") * F.col("parts"))).first()[0] or 0
+    cells = max(1, dealt // (4 * block_rows))
+    return (tables.join(buckets, ["table", "label", "code"])
+            .withColumn("block", F.pmod(F.xxhash64("key", "table"), F.col("parts")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
+            .withColumn("bucket", F.xxhash64("table", "label", "code", "first", "second"))
+            .select("key", "table", "block", "first", "second", "bucket", F.pmod("bucket", F.lit(cells)).alias("cell")))
+
+
 def _block_links(part: pd.DataFrame, table: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of one bucket, or of two blocks of it, that are linked: places, link counts, local roots."""
     vectors, keys, codes = matrix(part["vector"]), part["key"].to_numpy(), np.stack(part["codes"].to_numpy())
@@ -91,18 +111,8 @@ def embedding_groups(df: DataFrame, key: str, vector: str, label: str, least: fl
 
     coded = stored(nodes.withColumn("codes", codes_of("vector")), "binary-codes")
     tables = coded.select("key", "label", F.posexplode("codes").alias("table", "code"))
-    buckets = tables.groupBy("table", "label", "code").agg(F.count("*").alias("rows")).where("rows > 1")
     # Only rows that meet another one in some table carry their vectors further.
-    met = tables.join(buckets, ["table", "label", "code"]).select("key", "table", "code", "rows")
-    parts = F.ceil(F.col("rows") / block_rows).cast("int")
-    blocks = (met.withColumn("parts", parts).withColumn("block", F.pmod(F.xxhash64("key", "table"), F.col("parts")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
-    total = max(1, coded.count())
-    cells = max(1, total * rotations // (4 * block_rows))
-    grouped = (blocks.join(coded, "key")
-               .withColumn("bucket", F.xxhash64("table", "label", "code", "first", "second"))
-               .withColumn("cell", F.pmod("bucket", F.lit(cells))))
+    grouped = block_pairs(tables, block_rows).join(coded, "key")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         out = []

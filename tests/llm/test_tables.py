@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.embedding_dedup import embedding_groups
+from marquee.llm.embedding_dedup import block_pairs, embedding_groups
 from marquee.llm.hilbert import curve, hilbert_shards
 from marquee.llm.main_text import extract_main_text
 from marquee.llm.one_bit_search import nearest_neighbours
@@ -94,6 +94,13 @@ def test_embedding_groups_equal_brute_force(spark):
     assert embedding_groups(spark.createDataFrame([], "id long, v array<double>, label int"), "id", "v", "label").count() == 0
 
 
+def test_cells_stay_small_however_large_a_bucket_is(spark):
+    tables = spark.range(4000).select(F.col("id").alias("key"), F.lit(1).alias("label"), F.lit(0).alias("table"), F.lit(7).alias("code"))
+    pairs = block_pairs(tables, 16)
+    assert pairs.count() == 4000 * 250
+    assert pairs.groupBy("cell").count().agg(F.max("count")).first()[0] < 40 * 16
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p><article>";</script></head><body class="has-sidebar">
 <header><h1>Site</h1></header><nav><ul><li>Home<li>News</ul></nav><div class="cookie-notice">We use cookies</div>
 <article><header><h1>Head &amp; line</h1></header><p>First <b>bold</b>  text<br>goes on<p>A &lt; B {n}
