@@ -15,7 +15,7 @@ def _checksum(links: DataFrame) -> tuple:
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node: ``node``, ``root``.
 
-    ``links`` has two long columns ``a`` and ``b``; direction, repeats, self-links and nulls don't
+    ``links`` has columns ``a`` and ``b`` of one sortable type; direction, repeats, self-links and nulls don't
     matter. Nodes without a link to another node are not returned.
 
     Every pass hangs each node's larger neighbours, then its smaller ones, under the smallest node

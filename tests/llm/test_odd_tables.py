@@ -67,3 +67,12 @@ def test_stages_keep_the_columns(spark, folders, stage, kept):
         out = stage(spark, docs, folder)
         assert out.columns == docs.columns
         assert {r["doc_id"] for r in out.select("doc_id").collect()} == (set() if name == "empty" else kept)
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    other = "quite another text that stands only once under an id that occurs twice"
+    unnamed = "a text of which all copies came without any id at all"
+    rows = [(1, PROSE), (2, PROSE), (2, other), (1, PROSE), (None, PROSE), (None, unnamed), (None, unnamed)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(1, PROSE), (2, other), (None, unnamed)], key=str)
