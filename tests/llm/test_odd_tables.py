@@ -76,3 +76,11 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     out = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
     assert sorted(map(tuple, out.collect()), key=str) == sorted([(1, PROSE), (2, other), (None, unnamed)], key=str)
+
+
+def test_texts_unlike_every_profile_are_dropped(spark):
+    rows = [(1, PROSE, "en"), (2, "der hund ging nicht nach haus", "de"), (3, "Привет, как дела сегодня", None), (4, "今日は天気がいいですね", None),
+            (5, "the cat went home", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    out = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r["doc_id"]: r["lang"] for r in out.collect()} == {1: "en", 2: "de", 5: "en"}
