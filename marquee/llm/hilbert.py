@@ -15,12 +15,21 @@ from pyspark.sql.types import NumericType
 from marquee.llm.common import stored
 
 
-def order_number(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does: a string counts by its first seven bytes."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.col(name).cast("double")
-    head = F.rpad(F.substring(F.hex(F.encode(F.col(name).cast("string"), "utf-8")), 1, 14), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+def rows_before(placed: DataFrame, rows: Column) -> DataFrame:
+    """For each ``_part`` of a sorted table: the ``rows`` in the parts ``_before`` it, and in all, ``_rows``."""
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.groupBy("_part").agg(rows.alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_rows"))
+
+
+def string_cuts(df: DataFrame, name: str, levels: int) -> list[str]:
+    """The values at the quantiles of a column, in the order of its whole values as strings."""
+    counts = stored(df.select(F.col(name).cast("string").alias("_value")).dropna().groupBy("_value").agg(F.count("*").alias("_n"))
+                    .repartitionByRange("_value").withColumn("_part", F.spark_partition_id()), "values")
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_part").orderBy("_value"))
+    placed = counts.join(rows_before(counts, F.sum("_n")), "_part").withColumn("_upto", upto)
+    cuts = placed.where(F.expr(f"_upto * {levels} div _rows > (_upto - _n) * {levels} div _rows"))
+    return [r["_value"] for r in cuts.select("_value").collect()]
 
 
 def hilbert_index(levels: Column, dims: int, bits: int) -> Column:
@@ -67,11 +76,14 @@ def hilbert_shards(df: DataFrame, dims: list[str], key: str, shards: int, bits:
     if len(dims) * bits > 16:
         raise ValueError("the table of the curve's cells is sent to every task, so it may have 2**16 at most")
     source = df.drop("shard", "slot")
-    numbers = [order_number(source, d) for d in dims]
-    cuts = source.agg(*[F.percentile_approx(x, [i / 2**bits for i in range(1, 2**bits)], 1000).alias(f"c{i}")
-                        for i, x in enumerate(numbers)]).first()
+    numeric = [isinstance(source.schema[d].dataType, NumericType) for d in dims]
+    values = [F.col(d).cast("double" if own else "string") for d, own in zip(dims, numeric)]
+    quantiles = [i / 2**bits for i in range(1, 2**bits)]
+    found = source.agg(F.lit(0), *[F.percentile_approx(x, quantiles, 1000) for x, own in zip(values, numeric) if own]).first()
+    found = iter(found[1:])
+    cuts = [next(found) if own else string_cuts(source, d, 2**bits) for d, own in zip(dims, numeric)]
     levels = [F.coalesce(reduce(Column.__add__, [(x > c).cast("long") for c in sorted(set(own or []))], F.lit(0).cast("long")), F.lit(0))
-              for x, own in zip(numbers, cuts)]
+              for x, own in zip(values, cuts)]
     code = reduce(Column.__add__, [level * (1 << bits * d) for d, level in enumerate(levels)])
     order = ["_cell", "_tie", "_key"]
     # The sorted table is stored, since places in it are counted twice.
@@ -81,11 +93,7 @@ def hilbert_shards(df: DataFrame, dims: list[str], key: str, shards: int, bits:
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .select("_row", F.spark_partition_id().alias("_part"),
                 F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_at")), "hilbert")
-    parts = placed.groupBy("_part").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-                         F.sum("_n").over(Window.partitionBy()).alias("_rows"))
-    return (placed.join(parts, "_part").select("_row", (F.col("_before") + F.col("_at")).alias("_rank"), "_rows")
+    return (placed.join(rows_before(placed, F.count("*")), "_part").select("_row", (F.col("_before") + F.col("_at")).alias("_rank"), "_rows")
             .select("_row.*", F.expr(f"cast(_rank * {shards} div _rows as int)").alias("shard"), "_rank", "_rows")
             .withColumn("slot", F.expr(f"_rank - (shard * _rows + {shards - 1}) div {shards}"))
             .drop("_rank", "_rows"))

@@ -36,6 +36,12 @@ def test_shards_are_even_and_gapless(spark):
     assert hilbert_shards(spark.createDataFrame([], "id long, source string"), ["source"], "id", 8).count() == 0
 
 
+def test_shards_part_strings_with_a_long_common_beginning(spark):
+    rows = [(i, f"https://www.example.org/{i % 8}") for i in range(200)]
+    got = hilbert_shards(spark.createDataFrame(rows, "id long, source string"), ["source"], "id", 8).collect()
+    assert len({(r["shard"], r["source"]) for r in got}) == 8
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 90), (90, 95), (7, 7), (200, 200), (None, 3), (100, 90)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
