@@ -6,6 +6,7 @@ or neighbour. Vocabulary files come from the folder named by ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,14 @@ from marquee.llm.common import table
 from marquee.llm.embedding_dedup import embedding_groups
 from marquee.llm.hilbert import hilbert_shards
 from marquee.llm.language import identify_language, learn_profiles
+from marquee.llm.lexical_search import lexical_search
 from marquee.llm.main_text import extract_main_text
 from marquee.llm.one_bit_search import nearest_neighbours
 from marquee.llm.packing import pack_documents
 from marquee.llm.personal_data import KINDS, listed, personal_data
+from marquee.llm.phrase_index import PhraseIndex
 from marquee.llm.simhash import simhash_groups
+from marquee.llm.vector_codes import compress_vectors
 
 
 def vocabulary(name: str) -> str:
@@ -93,3 +97,26 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [(F.size("found") - F.size(F.array_remove(kinds, k.name))).cast("long").alias(f"n_{k.name}") for k in KINDS[:4]]
     base = listed(F.filter("found", lambda s: s["rank"] < 4))
     return found.select("doc_id", *counts, F.sha2(F.encode(base, "utf-8"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors as four-byte codes, with the error of each vector and of each label, and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(table(spark, root, "embeddings"), "vec_id", "embedding", "label")
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel().tolist()).encode()).hexdigest()
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    hexed = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", hexed.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return lexical_search(table(spark, root, "documents"), "doc_id", "text", table(spark, root, "benchmark"), "item_id", "text", 20)
+
+
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the words it shares with benchmark items, in phrases of ten words."""
+    index = PhraseIndex(table(spark, root, "documents"), "doc_id", "text", table(spark, root, "benchmark"), "item_id", "text", 10)
+    return index.contamination().select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.encode(F.array_join("items", ","), "utf-8"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -9,7 +9,8 @@ from marquee.llm import queries
 LONG = "a word and " * 20_000 + "x" * 300_000
 # Columns that jobs add or use inside; a table may have its own by these names.
 OWN = ["shard", "slot", "key", "node", "fingerprint", "component_id", "found", "ids", "rank", "start", "n", "doc", "masked", "vector", "size",
-       "ends", "asked", "code", "norm", "host", "n_links", "_row", "_key"]
+       "ends", "asked", "code", "norm", "host", "n_links", "_row", "_key",
+       "row", "at", "term", "id", "item", "score", "words", "codes", "error", "of"]
 PROSE = "the cat went to the house of my friend and did not come home again"
 DOCUMENTS = [(1, PROSE, "en", "web", 66), (2, PROSE, "en", "web", 66), (2, PROSE, "en", "web", 66), (3, None, None, None, None),
              (4, "", "en", "web", 0), (5, LONG, None, "web", 520_000), (None, "a document without an id", "en", None, 24),
@@ -19,10 +20,12 @@ EMBEDDINGS = [(0, [1.0, 2.0], 1), (100, [1.0, 2.0], 1), (100, [1.0, 2.0], 1), (2
               (5, [float("nan"), 1.0], 1), (6, [None, 1.0], 1), (7, [1.0, 2.1], None), (None, [1.0, 2.0], 1), (8, [1.0], 1)]
 PAGES = [(1, "https://a.example/x", "<body><article><p>Some text</p></article></body>"), (2, None, "<p>No host"), (3, "https://a.example/y", None),
          (4, "https://a.example/z", ""), (4, "https://a.example/z", ""), (None, None, None), (5, "not a url", "<p>" * 3000 + "deep")]
+ITEMS = [(0, PROSE + " " + PROSE), (1, None), (1, "cat"), (1, "cat"), (None, "the dog"), (2, ""), (3, LONG)]
 TABLES = {"documents": (DOCUMENTS, DOCUMENT_COLUMNS), "embeddings": (EMBEDDINGS, "vec_id long, embedding array<float>, label int"),
-          "pages": (PAGES, "page_id long, url string, html string")}
+          "pages": (PAGES, "page_id long, url string, html string"), "benchmark": (ITEMS, "item_id long, text string")}
 JOBS = [queries.document_shards, queries.embedding_neighbours, queries.document_languages, queries.page_texts, queries.document_tokens,
-        queries.packed_documents, queries.document_groups, queries.embedding_duplicates, queries.document_personal_data, corpus_pipeline.run]
+        queries.packed_documents, queries.document_groups, queries.embedding_duplicates, queries.document_personal_data,
+        queries.embedding_codes, queries.benchmark_matches, queries.document_contamination, corpus_pipeline.run]
 
 
 def write_tables(spark, folder, keep, clashing):
@@ -51,7 +54,7 @@ def test_odd_tables(spark, folders, job):
     columns, rows = result(folders["odd"])
     assert (columns, rows) == result(folders["clashing"])
     if job in (queries.document_shards, queries.document_languages, queries.document_tokens, queries.document_groups,
-               queries.document_personal_data):
+               queries.document_personal_data, queries.document_contamination):
         assert sorted(str(r[0]) for r in rows) == sorted(str(d[0]) for d in DOCUMENTS)
     if job is queries.page_texts:
         assert sorted(str(r[0]) for r in rows) == sorted(str(p[0]) for p in PAGES)
