@@ -1,6 +1,6 @@
 """Spot-price responses -> normalized price ticks, and the responses that are rejected.
 
-A response body is parsed once into a VARIANT (``try_parse_json``), which
+A response body is parsed once into a VARIANT, which
 keeps JSON types: an absent amount, a JSON null, a number and numeric text
 are all told apart without string matching on the raw body.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.json import whole_json
 from marquee.functions.timefmt import iso_utc_python, utc_hour
 
 # Numeric text accepted for an amount: plain or exponent form, optional blanks around.
@@ -38,7 +39,7 @@ def classify_responses(responses: DataFrame, missing_amount: float = 0.0) -> Dat
     (not 200), bad_value (body not JSON, or amount unusable: JSON null, or
     text that is not a number). An absent amount becomes ``missing_amount``.
     """
-    body = F.try_parse_json(F.col("body"))
+    body = whole_json(F.col("body"))
     amount, usable = _amount(body, missing_amount)
     reason = (F.when(F.col("status").isNull(), "connection_failed")
               .when(F.col("status") != 200, "bad_status")

@@ -450,7 +450,7 @@ def stream_metric_hourly(metrics: DataFrame) -> DataFrame:
         metrics.dropDuplicates()
         .groupBy("stream", "metric", utc_hour(F.col("ts")).alias("hour"))
         .agg(
-            F.count_distinct("ts").alias("datapoints"),
+            F.count_distinct(F.floor(F.unix_seconds("ts") / 60)).alias("datapoints"),
             F.sum("value").alias("total"),
             F.max("value").alias("peak"),
         )
@@ -459,9 +459,9 @@ def stream_metric_hourly(metrics: DataFrame) -> DataFrame:
 
 
 STREAM_METRIC_HOURLY_SQL = """
-SELECT stream, metric, date_trunc('hour', ts) AS hour, CAST(count(DISTINCT ts) AS BIGINT) AS datapoints,
+SELECT stream, metric, date_trunc('hour', ts) AS hour, CAST(count(DISTINCT date_trunc('minute', ts)) AS BIGINT) AS datapoints,
        CAST(sum(value) AS BIGINT) AS total, max(value) AS peak,
-       CAST(60 - count(DISTINCT ts) AS BIGINT) AS missing_minutes
+       CAST(60 - count(DISTINCT date_trunc('minute', ts)) AS BIGINT) AS missing_minutes
 FROM (SELECT DISTINCT * FROM stream_metrics) GROUP BY 1, 2, 3
 """
 

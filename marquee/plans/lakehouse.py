@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.timefmt import utc_date
+from marquee.operators.buckets import merge_buckets, read_buckets
 from marquee.operators.columns import lowercase_columns
 from marquee.operators.quality import curated_suites, publish_results, published_results
-from marquee.operators.upsert import fold_loads, upsert_catalog, upsert_path
+from marquee.operators.upsert import fold_loads, upsert_catalog
 from marquee.plans.curated import curated_movie_ratings, curated_user_tags, write_curated
 from marquee.sources.lake import ensure_namespace, ensure_table, preview
 
@@ -55,9 +56,8 @@ def load_rows(snapshot: DataFrame, day: dt.date) -> DataFrame:
                            & (ts < F.timestamp_seconds(F.lit(start + 86400))))
 
 
-def stage_by_path(snapshot: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
-                  catch_up: bool = True) -> DataFrame:
-    """Merge every load of ``snapshot`` into the path table, loads in time order.
+def stage_by_path(snapshot: DataFrame, path: str, keys: list[str], catch_up: bool = True) -> DataFrame:
+    """Merge every load of ``snapshot`` into the bucketed path table, loads in time order.
 
     The first load creates the table. With ``catch_up`` the remaining loads
     are folded into one source (:func:`fold_loads`) and merged in one pass,
@@ -68,16 +68,16 @@ def stage_by_path(snapshot: DataFrame, path: str, keys: list[str], fmt: str = "p
     days = load_days(snapshot)
     if not days:
         return snapshot
-    upsert_path(load_rows(snapshot, days[0]), path, keys, fmt)
+    merge_buckets(load_rows(snapshot, days[0]), path, keys)
     pending = days[1:]
     if catch_up and len(pending) > 1:
         later = snapshot.filter(F.col(LOAD_COLUMN) >= F.timestamp_seconds(F.lit(_day_start(pending[0]))))
         folded = fold_loads(later.withColumn("__load", utc_date(F.col(LOAD_COLUMN))), keys, "__load")
-        upsert_path(folded, path, keys, fmt, dedupe=False)
+        merge_buckets(folded, path, keys, dedupe=False)
     else:
         for day in pending:
-            upsert_path(load_rows(snapshot, day), path, keys, fmt)
-    return snapshot.sparkSession.read.format(fmt).load(path)
+            merge_buckets(load_rows(snapshot, day), path, keys)
+    return read_buckets(snapshot.sparkSession, path)
 
 
 def stage_by_catalog(snapshot: DataFrame, table: str, keys: list[str], fmt: str = "parquet",
@@ -107,10 +107,10 @@ def stage_by_catalog(snapshot: DataFrame, table: str, keys: list[str], fmt: str
 def merge_newest_load(snapshots: dict[str, DataFrame], staged_root: str, day: dt.date) -> dict[str, DataFrame]:
     """Merge the load of ``day`` into the staged path tables, as one daily run does.
 
-    Earlier loads aren't read. A table that isn't staged yet becomes the load's rows unchanged.
+    Earlier loads aren't read, and only the buckets that the load touches are rewritten. A table that isn't staged yet becomes the load's rows unchanged.
     """
     return _in_parallel({
-        name: (lambda n=name: upsert_path(load_rows(lowercase_columns(snapshots[n]), day), f"{staged_root}/{n}", STAGED_KEYS[n]))
+        name: (lambda n=name: merge_buckets(load_rows(lowercase_columns(snapshots[n]), day), f"{staged_root}/{n}", STAGED_KEYS[n]))
         for name in snapshots
     })
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.timefmt import utc_date
+from marquee.plans import changes
 from marquee.plans import lakehouse as lh
 from marquee.plans.curated import curated_movie_ratings, curated_user_tags, write_curated
 from marquee.runs.common import fresh_namespace, raw
@@ -111,3 +112,11 @@ def run_lakehouse_catalog_run(spark: SparkSession, root: str) -> DataFrame:
     curated_ns = fresh_namespace(spark, "curated", ["movie_ratings", "user_tags"])
     return lh.lakehouse_catalog_run(_snapshots(spark, root), staged_ns, curated_ns,
                                     f"{base}/quality_results", uuid.uuid4().hex)
+
+
+def run_snapshot_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    return changes.snapshot_change_feed(_snapshots(spark, root), f"{new_run_dir(spark, 'changes')}/feed")
+
+
+def run_movie_rating_changes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.movie_rating_changes(raw(spark, root, "ratings"), new_run_dir(spark, "changes"))

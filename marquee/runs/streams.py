@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.session import new_run_dir, use_utc
 from marquee.sources.lake import table_file
 from marquee.streaming import aggregates as agg
-from marquee.streaming import campaigns, delivery, staging
+from marquee.streaming import campaigns, delivery, staging, visits
 from marquee.streaming.io import read_batch_folders, stream_source
 from marquee.streaming.producer import collect_price_ticks
 
@@ -25,7 +25,7 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, root: str, base: str) -> DataFrame:
-    """The silver table of this run; a service passes fixed folders to ``build_silver`` instead."""
+    """The web events of this run; a service passes fixed folders to ``build_silver`` instead."""
     return agg.build_silver(_records(spark, root), f"{base}/silver", f"{base}/checkpoints/silver")
 
 
@@ -114,7 +114,8 @@ def run_approx_distinct_web_users_by_hour(spark: SparkSession, root: str) -> Dat
 
 def run_latest_price_by_base(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
-    return agg.latest_price_by_base(_silver(spark, root, base), f"{base}/result", f"{base}/checkpoints/gold")
+    ticks = agg.build_silver(_records(spark, root), f"{base}/silver", f"{base}/checkpoints/silver", agg.last_ticks, ("shard_id", "sequence_number", "base"))
+    return agg.latest_price_by_base(ticks, f"{base}/result", f"{base}/checkpoints/gold")
 
 
 def run_stream_error_alarm(spark: SparkSession, root: str) -> DataFrame:
@@ -131,3 +132,22 @@ def run_price_tick_collection(spark: SparkSession, root: str) -> DataFrame:
     path = table_file(root, "price_responses")
     responses = stream_source(spark, path, spark.read.parquet(path).schema)
     return collect_price_ticks(responses, f"{base}/stream", f"{base}/rejects", f"{base}/checkpoint")
+
+
+def run_archive_index_restore(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the stream, then build the document index from the archive alone."""
+    base = new_run_dir(spark, "stream")
+    delivery.archive_gzip(_records(spark, root), f"{base}/archive", f"{base}/checkpoint")
+    return delivery.document_copies(delivery.restore_index(spark, f"{base}/archive", f"{base}/index"))
+
+
+def run_web_visits(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "stream")
+    events = agg.build_silver(_records(spark, root), f"{base}/silver", f"{base}/checkpoints/silver", visits.timely_web_events)
+    return visits.web_visits(events, base, f"{base}/checkpoints/gold")
+
+
+def run_cart_purchases(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "stream")
+    events = agg.build_silver(_records(spark, root), f"{base}/silver", f"{base}/checkpoints/silver", visits.timely_web_events)
+    return visits.cart_purchases(events, base, f"{base}/checkpoints/gold")

@@ -2,8 +2,8 @@
 
 Layout follows the usual bronze -> silver -> gold chain:
 
-* silver: typed records, each marked fresh once, in the first batch that
-  delivers it, however late it is delivered again;
+* silver: the web events, or the ticks, of the stream, each marked fresh once, in
+  the first batch that delivers it, however late it is delivered again;
 * gold: native streaming aggregations over silver. Their state is the size
   of the roll-up (windows x types x users, sessions, bases, hours x keys),
   not of the stream. Results are written by ``foreachBatch`` and replaced on
@@ -17,14 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from marquee.functions.timefmt import floor_timestamp, utc_hour
 from marquee.session import path_exists
 from marquee.streaming.io import read_batch_folders, run_until_caught_up, stream_source, write_batch_folder
-from marquee.streaming.records import TICK, TYPED_RECORDS_CTE, WEB_EVENT, type_records
+from marquee.streaming.records import TYPED_RECORDS_CTE, price_ticks, web_events
 
 ALARM_METRICS = ["WriteProvisionedThroughputExceeded", "ReadProvisionedThroughputExceeded"]
 
@@ -54,41 +54,46 @@ def run_rollup(aggregated: DataFrame, result_path: str, checkpoint: str,
 # ---------------------------------------------------------------- silver
 
 
-def fold_deliveries(typed: DataFrame) -> DataFrame:
-    """Each record (shard_id, sequence_number) of a batch in its earliest delivery, with ``last_arrived``."""
-    others = [c for c in typed.columns if c not in ("shard_id", "sequence_number", "arrived_at")]
-    first = F.min(F.struct("arrived_at", *others)).alias("r")
-    return typed.groupBy("shard_id", "sequence_number").agg(first, F.max("arrived_at").alias("last_arrived")).select(
-        "shard_id", "sequence_number", *[F.col("r")[c].alias(c) for c in ["arrived_at", *others]], "last_arrived").select(
-        *typed.columns, "last_arrived")
+def pick_delivery(deliveries: DataFrame, keys: list[str], pick: Callable[..., Column], order: list[str]) -> DataFrame:
+    """One delivery for each of ``keys``, the least (``F.min_by``) or greatest (``F.max_by``) by ``order``."""
+    others = [c for c in deliveries.columns if c not in keys]
+    return deliveries.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("r")).select(*keys, "r.*").select(*deliveries.columns)
 
 
-def build_silver(records: DataFrame, silver_path: str, checkpoint: str, **run_options) -> DataFrame:
-    """Append each record of every micro-batch to the silver table; return silver as a stream.
+def first_web_events(records: DataFrame) -> DataFrame:
+    """Each record of a batch that was delivered as a web event, as its earliest such delivery has it."""
+    return pick_delivery(web_events(records), ["shard_id", "sequence_number"], F.min_by, ["arrived_at", "data", "partition_key"])
 
-    A record is ``fresh`` in the first batch that delivers it, whatever the
-    delay of later deliveries; those are kept with ``fresh`` false, since they
-    can carry a later arrival. Earlier batches are searched only between the
-    batch's smallest and greatest sequence number. Numbers nearly follow the
-    arrival order and files are sorted by them, so file statistics leave out
-    most of the table. A replayed batch replaces its own partition.
+
+def last_ticks(records: DataFrame) -> DataFrame:
+    """Each record of a batch that was delivered as a tick, once for each base, with the latest price it had."""
+    ticks = price_ticks(records).where("base IS NOT NULL")
+    return pick_delivery(ticks, ["shard_id", "sequence_number", "base"], F.max_by, ["tick_time", "arrived_at", "amount", "data", "partition_key"])
+
+
+def build_silver(records: DataFrame, silver_path: str, checkpoint: str, fold: Callable[[DataFrame], DataFrame] = first_web_events,
+                 keys: tuple[str, ...] = ("shard_id", "sequence_number"), **run_options) -> DataFrame:
+    """Append what ``fold`` makes of every micro-batch to the silver table; return silver as a stream.
+
+    ``fold`` types the deliveries before it picks one for each of ``keys``, so a record that was first
+    delivered with another payload isn't lost. A row is ``fresh`` in the first batch that has its keys;
+    batches come in the order of arrival. Later deliveries are kept with ``fresh`` false, since they can carry
+    a later price. Earlier batches are searched only between the batch's smallest and greatest sequence
+    number. Numbers nearly follow the arrival order and files are sorted by them, so file statistics leave
+    out most of the table. A replayed batch replaces its own partition.
     """
     spark = records.sparkSession
-    keys = ["shard_id", "sequence_number"]
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        folded = fold_deliveries(type_records(batch)).persist()
+        folded = fold(batch).persist()
         try:
             low, high = folded.agg(F.min("sequence_number"), F.max("sequence_number")).first()
-            if low is None:
-                return
             marked = folded.withColumn("fresh", F.lit(True))
-            if path_exists(spark, silver_path):
-                seen = (spark.read.schema("shard_id string, sequence_number string, fresh boolean, batch_id bigint")
-                        .parquet(silver_path)
+            if low is not None and path_exists(spark, silver_path):
+                seen = (spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(silver_path)
                         .filter((F.col("batch_id") < batch_id) & F.col("fresh") & F.col("sequence_number").between(low, high))
                         .select(*keys, F.lit(False).alias("known")))
-                marked = folded.join(seen, keys, "left").withColumn("fresh", F.coalesce("known", F.lit(True))).drop("known")
+                marked = folded.join(seen, list(keys), "left").withColumn("fresh", F.coalesce("known", F.lit(True))).drop("known")
             (marked.select(*folded.columns, "fresh", F.lit(batch_id).alias("batch_id"))
              .sortWithinPartitions("sequence_number")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -96,9 +101,8 @@ def build_silver(records: DataFrame, silver_path: str, checkpoint: str, **run_op
         finally:
             folded.unpersist()
 
+    schema = StructType([*fold(records).schema.fields, StructField("fresh", BooleanType())])
     run_until_caught_up(records.writeStream.foreachBatch(append_new), checkpoint, **run_options)
-    schema = StructType([*type_records(records).schema.fields, StructField("last_arrived", TimestampType()),
-                         StructField("fresh", BooleanType())])
     return stream_source(spark, silver_path, schema)
 
 
@@ -120,7 +124,7 @@ def web_event_counts_5min(silver: DataFrame, updates_path: str, checkpoint: str,
     only the (window, type, user) counts it changed. Counts only grow, so the
     result keeps the largest logged count of each and rolls them up.
     """
-    per_user = (silver.filter(F.col("fresh") & (F.col("kind") == WEB_EVENT))
+    per_user = (silver.filter("fresh")
                 .groupBy(floor_timestamp(F.col("event_time"), 300).alias("window_start"), "event_type", "user_id")
                 .agg(F.count(F.lit(1)).alias("n")))
 
@@ -152,7 +156,7 @@ def web_session_summary(silver: DataFrame, updates_path: str, checkpoint: str, *
     latest row is the one with the most events; the result keeps that row.
     """
     purchase = F.col("event_type") == "purchase"
-    sessions = (silver.filter(F.col("fresh") & (F.col("kind") == WEB_EVENT) & F.col("session_id").isNotNull())
+    sessions = (silver.filter(F.col("fresh") & F.col("session_id").isNotNull())
                 .groupBy("session_id")
                 .agg(F.min("user_id").alias("user_id"),
                      F.min("event_time").alias("first_event"),
@@ -184,7 +188,7 @@ def approx_distinct_users_by_hour(silver: DataFrame, result_path: str, checkpoin
     per hour (standard error about 0.8%); small sketches hold the hashes
     themselves, which makes small counts exact.
     """
-    web = F.col("fresh") & (F.col("kind") == WEB_EVENT) & F.col("event_time").isNotNull()
+    web = F.col("fresh") & F.col("event_time").isNotNull()
     hourly = (silver.filter(web).groupBy(utc_hour(F.col("event_time")).alias("hour"))
               .agg(F.hll_sketch_agg("user_id", sketch_bits).alias("sketch")))
 
@@ -197,17 +201,15 @@ def approx_distinct_users_by_hour(silver: DataFrame, result_path: str, checkpoin
 def latest_price_by_base(silver: DataFrame, result_path: str, checkpoint: str, **run_options) -> DataFrame:
     """Continuously updated latest tick per base, with the count of distinct tick records.
 
-    The arrival is that of the tick's last delivery. Keyed state holds one
-    (latest tick, count) row per base.
+    ``silver`` holds ticks, see :func:`last_ticks`. Keyed state holds one (latest tick, count) row per base.
     """
-    latest = (silver.filter((F.col("kind") == TICK) & F.col("base").isNotNull())
-              .groupBy("base")
-              .agg(F.max(F.struct("tick_time", "last_arrived", "sequence_number", "amount")).alias("t"),
+    latest = (silver.groupBy("base")
+              .agg(F.max(F.struct("tick_time", "arrived_at", "sequence_number", "amount")).alias("t"),
                    F.count_if("fresh").alias("ticks")))
 
     def finish(state: DataFrame) -> DataFrame:
         return state.select("base", F.col("t.amount").alias("amount"), F.col("t.tick_time").alias("tick_time"),
-                            F.col("t.last_arrived").alias("arrived_at"), "ticks")
+                            F.col("t.arrived_at").alias("arrived_at"), "ticks")
 
     return run_rollup(latest, result_path, checkpoint, finish, **run_options)
 
@@ -226,7 +228,7 @@ def partition_key_load(records: DataFrame, result_path: str, checkpoint: str, **
 def late_web_events(records: DataFrame, out_path: str, checkpoint: str, threshold_seconds: int = 600,
                     **run_options) -> DataFrame:
     """Web-event deliveries that arrived more than ``threshold_seconds`` after they happened."""
-    typed = type_records(records).filter(F.col("kind") == WEB_EVENT)
+    typed = web_events(records)
     delay = F.floor((F.unix_micros("arrived_at") - F.unix_micros("event_time")) / 1_000_000).cast("bigint")
     late = typed.filter(F.unix_micros("arrived_at") - F.unix_micros("event_time") > threshold_seconds * 1_000_000)
     late = late.select("sequence_number", "arrived_at", "event_id", "event_type", "event_time",
@@ -323,8 +325,8 @@ def error_alarm(metrics: DataFrame, result_path: str, checkpoint: str, enabled:
 LATE_WEB_EVENTS_SQL = TYPED_RECORDS_CTE + """
 SELECT sequence_number, arrived_at, event_id, event_type, event_time,
        CAST(floor((epoch_us(arrived_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS delay_seconds
-FROM typed_fields
-WHERE kind = 'web_event' AND epoch_us(arrived_at) - epoch_us(event_time) > 600 * 1000000
+FROM web_deliveries
+WHERE epoch_us(arrived_at) - epoch_us(event_time) > 600 * 1000000
 """
 
 PARTITION_KEY_LOAD_SQL = """
@@ -350,12 +352,11 @@ FROM web WHERE session_id IS NOT NULL GROUP BY session_id
 """
 
 LATEST_PRICE_BY_BASE_SQL = TYPED_RECORDS_CTE + """
-SELECT l.base, amount, tick_time, arrived_at, ticks FROM (
-  SELECT base, amount, tick_time, arrived_at,
-         row_number() OVER (PARTITION BY base ORDER BY tick_time DESC NULLS LAST, arrived_at DESC,
-                            sequence_number DESC) AS rn
-  FROM typed_fields WHERE kind = 'tick' AND base IS NOT NULL) l
-JOIN (SELECT base, count(*) AS ticks FROM ticks GROUP BY base) c ON l.base = c.base WHERE rn = 1
+SELECT base, amount, tick_time, arrived_at, ticks FROM (
+  SELECT *, row_number() OVER (PARTITION BY base ORDER BY tick_time DESC NULLS LAST, arrived_at DESC,
+                               sequence_number DESC, amount DESC NULLS LAST) AS rn,
+         (SELECT count(DISTINCT (shard_id, sequence_number)) FROM typed_fields t WHERE kind = 'tick' AND t.base = f.base) AS ticks
+  FROM typed_fields f WHERE kind = 'tick' AND base IS NOT NULL) WHERE rn = 1
 """
 
 STREAM_REDELIVERY_DEDUPE_SQL = """

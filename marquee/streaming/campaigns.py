@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.timefmt import utc_date
-from marquee.streaming.aggregates import collapse_redeliveries
-from marquee.streaming.records import web_events
+from marquee.streaming.aggregates import first_web_events, pick_delivery
+from marquee.streaming.io import read_batch_folders, run_until_caught_up, write_batch_folder
+from marquee.streaming.records import TYPED_RECORDS_CTE
 
 
 def credit_purchases(events: DataFrame) -> DataFrame:
@@ -32,25 +33,24 @@ def credit_purchases(events: DataFrame) -> DataFrame:
 
 
 def revenue_by_campaign(records: DataFrame, log_path: str, checkpoint: str, **run_options) -> DataFrame:
-    """Purchases, buyers and revenue per campaign; a record delivered more than once counts once."""
-    once = collapse_redeliveries(records, log_path, checkpoint, **run_options).withColumnRenamed("first_arrived", "arrived_at")
-    return credit_purchases(web_events(once)).groupBy("campaign").agg(
+    """Purchases, buyers and revenue per campaign; a record delivered more than once counts once.
+
+    Each micro-batch logs its web events; the result picks the earliest delivery of each from the whole log.
+    """
+    def log(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(first_web_events(batch), log_path, batch_id)
+
+    run_until_caught_up(records.writeStream.foreachBatch(log), checkpoint, **run_options)
+    logged = read_batch_folders(records.sparkSession, log_path, first_web_events(records).schema)
+    events = pick_delivery(logged, ["shard_id", "sequence_number"], F.min_by, ["arrived_at", "data", "partition_key"])
+    return credit_purchases(events).groupBy("campaign").agg(
         F.count(F.lit(1)).alias("purchases"), F.count_distinct("user_id").alias("buyers"),
         F.sum(F.coalesce("order_total", F.lit(0.0))).alias("revenue"))
 
 
-REVENUE_BY_CAMPAIGN_SQL = """
-WITH first AS (
-  SELECT *, CASE WHEN json_valid(data) THEN data END AS j,
-         row_number() OVER (PARTITION BY shard_id, sequence_number ORDER BY arrived_at, data) AS rn
-  FROM stream_records),
-events AS (
-  SELECT shard_id || ':' || sequence_number AS id, sequence_number, json_extract_string(j, '$.event_type') AS event_type,
-         TRY_CAST(json_extract_string(j, '$.event_timestamp') AS TIMESTAMPTZ) AS event_time,
-         TRY_CAST(json_extract_string(j, '$.user.user_id') AS BIGINT) AS user_id,
-         json_extract_string(j, '$.utm.campaign') AS campaign,
-         TRY_CAST(json_extract_string(j, '$.order.total') AS DOUBLE) AS total
-  FROM first WHERE rn = 1 AND json_type(j) = 'OBJECT' AND json_extract(j, '$.event_type') IS NOT NULL),
+REVENUE_BY_CAMPAIGN_SQL = TYPED_RECORDS_CTE + """
+, events AS (
+  SELECT shard_id || ':' || sequence_number AS id, sequence_number, event_type, event_time, user_id, campaign, order_total AS total FROM web),
 credited AS (
   SELECT p.user_id, p.total, t.campaign,
          row_number() OVER (PARTITION BY p.id ORDER BY t.event_time DESC NULLS LAST, t.sequence_number DESC) AS rn

@@ -8,12 +8,14 @@ records.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
+from marquee.functions.json import whole_json
 from marquee.functions.timefmt import utc_hour
 from marquee.streaming.io import read_batch_folders, run_until_caught_up, write_batch_folder
 from marquee.streaming.records import (
@@ -50,12 +52,32 @@ def read_typed(stream: DataFrame, out_path: str, checkpoint: str, **run_options)
     return stream.sparkSession.read.parquet(out_path)
 
 
+# Line breaks can't stand in a line. A line that begins with MARK holds MARK, line feed and carriage return as two characters.
+MARK = "\x01"
+ESCAPES = [(MARK, MARK + "a"), ("\n", MARK + "n"), ("\r", MARK + "r")]
+
+
+def _replaced(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    return reduce(lambda value, pair: F.replace(value, F.lit(pair[0]), F.lit(pair[1])), pairs, text)
+
+
+def archive_line(payload: Column) -> Column:
+    """A payload as one line: itself, unless it has line breaks or begins with MARK."""
+    odd = payload.contains("\n") | payload.contains("\r") | payload.startswith(MARK)
+    return F.when(odd, F.concat(F.lit(MARK), _replaced(payload, ESCAPES))).otherwise(F.coalesce(payload, F.lit("")))
+
+
+def archived_payload(line: Column) -> Column:
+    """The payload behind a line of :func:`archive_line`."""
+    return F.when(line.startswith(MARK), _replaced(F.substring(line, 2, 2**31 - 1), [(b, a) for a, b in reversed(ESCAPES)])).otherwise(line)
+
+
 def write_archive(payloads: DataFrame, prefix: str, batch_id: int, max_file_bytes: int) -> None:
     """Write a micro-batch's ``data`` as lines of gzip text files of about ``max_file_bytes`` of text at most.
 
     The line limit of a file follows from the batch's mean line, so nothing is shuffled to cut files.
     """
-    lines = payloads.select(F.coalesce("data", F.lit("")).alias("value"))
+    lines = payloads.select(archive_line(F.col("data")).alias("value"))
     count, size = lines.agg(F.count("*"), F.sum(F.octet_length("value") + 1)).first()
     per_file = max(1, count * max_file_bytes // max(1, size or 0))
     write_batch_folder(lines, prefix, batch_id, fmt="text", compression="gzip", maxRecordsPerFile=str(per_file))
@@ -149,12 +171,25 @@ def deliver_fan_out(stream: DataFrame, index_path: str, archive_path: str, manif
     return read_batch_folders(stream.sparkSession, manifest_path, MANIFEST_SCHEMA)
 
 
-def read_archive(spark, archive_path: str) -> DataFrame:
-    """Lines of an archive written by :func:`write_archive`."""
-    return read_batch_folders(spark, archive_path, ARCHIVE_SCHEMA, fmt="text").withColumnRenamed("value", "line")
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Payloads of an archive written by :func:`write_archive`, as ``line``."""
+    return read_batch_folders(spark, archive_path, ARCHIVE_SCHEMA, fmt="text").select(archived_payload(F.col("value")).alias("line"))
+
 
+def restore_index(spark: SparkSession, archive_path: str, index_path: str) -> DataFrame:
+    """Rebuild the document index at ``index_path`` from the archive alone, replacing what stands there.
+
+    Payloads that aren't price ticks or web events stay out, as when the stream is indexed. Returns the index: ``document``, ``kind``.
+    """
+    documents = read_archive(spark, archive_path).select(F.col("line").alias("document"), payload_kind(F.col("line")).alias("kind"))
+    documents.where(F.col("kind") != INVALID).write.mode("overwrite").parquet(index_path)
+    return spark.read.parquet(index_path)
 
 
+def document_copies(index: DataFrame) -> DataFrame:
+    """Each distinct document of an index with its kind and how many records have it."""
+    return index.groupBy("document", "kind").agg(F.count("*").alias("copies"))
+
 
 def transform_records(records: DataFrame, fn: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Apply an optional user function before delivery.
@@ -205,11 +240,8 @@ def drop_empty_fail_invalid(records: DataFrame) -> DataFrame:
 def keep_objects(records: DataFrame) -> DataFrame:
     """Hook that keeps JSON objects, drops other JSON values and blank payloads, and fails what isn't JSON."""
     data = F.col("data")
-    # The parser stops behind the first value. As an item of a list, text behind it is an error or a third item.
-    listed = F.try_parse_json(F.concat(F.lit("["), data, F.lit(",0]")))
-    one_value = F.try_variant_get(listed, "$[1]", "variant").isNotNull() & F.try_variant_get(listed, "$[2]", "variant").isNull()
     status = (F.when(data.isNull() | data.rlike(r"^\s*$"), F.lit(DROPPED))
-              .when(~one_value, F.lit(FAILED))
+              .when(whole_json(data).isNull(), F.lit(FAILED))
               .when(is_json_object(data), F.lit(KEPT))
               .otherwise(F.lit(DROPPED)))
     return records.withColumn("status", status)
@@ -227,6 +259,10 @@ STREAM_INDEX_DOCUMENTS_SQL = TYPED_RECORDS_CTE + """
 SELECT sequence_number, arrived_at, partition_key, kind, data AS document FROM typed WHERE kind <> 'invalid'
 """
 
+ARCHIVE_INDEX_RESTORE_SQL = TYPED_RECORDS_CTE + """
+SELECT data AS document, kind, count(*) AS copies FROM typed WHERE kind <> 'invalid' GROUP BY ALL
+"""
+
 STREAM_DELIVERY_SQL = TYPED_RECORDS_CTE + """
 SELECT sequence_number, arrived_at, true AS archived, is_object AS indexed FROM typed
 """

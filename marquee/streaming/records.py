@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.json import whole_json
+
 RECORD_COLUMNS = ["sequence_number", "shard_id", "arrived_at", "partition_key", "data"]
 TICK = "tick"
 WEB_EVENT = "web_event"
@@ -20,12 +22,13 @@ def _member(v: Column, path: str, type_: str) -> Column:
 
 
 def is_json_object(data: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(data)).startswith("OBJECT"), F.lit(False))
+    """Whether a payload is one JSON object with nothing behind it."""
+    return F.coalesce(F.schema_of_variant(whole_json(data)).startswith("OBJECT"), F.lit(False))
 
 
 def payload_kind(data: Column) -> Column:
     """tick: a JSON object with a base member; web_event: with an event_type member; else invalid."""
-    v = F.try_parse_json(data)
+    v = whole_json(data)
     is_object = is_json_object(data)
     has_base = _member(v, "$.base", "variant").isNotNull()
     has_type = _member(v, "$.event_type", "variant").isNotNull()
@@ -36,7 +39,7 @@ def payload_kind(data: Column) -> Column:
 
 def type_records(records: DataFrame) -> DataFrame:
     """Records with ``kind`` and typed tick and web-event fields (NULL when not that kind)."""
-    v = F.try_parse_json(F.col("data"))
+    v = whole_json(F.col("data"))
     kind = payload_kind(F.col("data"))
     tick = kind == TICK
     web = kind == WEB_EVENT
@@ -66,7 +69,7 @@ def web_events(records: DataFrame) -> DataFrame:
 
     ``geo`` and ``utm`` are maps of the members' texts, NULL where the object is absent.
     """
-    v = F.try_parse_json(F.col("data"))
+    v = whole_json(F.col("data"))
     return records.filter(is_json_object(F.col("data")) & _member(v, "$.event_type", "variant").isNotNull()).select(
         *RECORD_COLUMNS,
         _member(v, "$.event_id", "string").alias("event_id"),
@@ -81,6 +84,17 @@ def web_events(records: DataFrame) -> DataFrame:
     )
 
 
+def price_ticks(records: DataFrame) -> DataFrame:
+    """Records that are JSON objects with a base, with their typed fields."""
+    v = whole_json(F.col("data"))
+    return records.filter(is_json_object(F.col("data")) & _member(v, "$.base", "variant").isNotNull()).select(
+        *RECORD_COLUMNS,
+        _member(v, "$.base", "string").alias("base"),
+        _member(v, "$.amount", "double").alias("amount"),
+        _member(v, "$.timestamp", "string").try_cast("timestamp").alias("tick_time"),
+    )
+
+
 TYPED_COLUMNS = [*RECORD_COLUMNS, "kind", "base", "currency", "amount", "tick_time", "event_id", "event_type",
                  "event_time", "user_id", "session_id", "page_url"]
 
@@ -114,12 +128,18 @@ typed_fields AS (
     CASE WHEN kind = 'web_event' THEN TRY_CAST(json_extract_string(j, '$.order.total') AS DOUBLE) END
       AS order_total
   FROM typed t),
+web_deliveries AS (
+  SELECT sequence_number, shard_id, arrived_at, partition_key, data, json_extract_string(j, '$.event_id') AS event_id,
+    json_extract_string(j, '$.event_type') AS event_type,
+    TRY_CAST(json_extract_string(j, '$.event_timestamp') AS TIMESTAMPTZ) AS event_time,
+    TRY_CAST(json_extract_string(j, '$.user.user_id') AS BIGINT) AS user_id,
+    json_extract_string(j, '$.user.session_id') AS session_id, json_extract_string(j, '$.page_url') AS page_url,
+    json_extract_string(j, '$.utm.campaign') AS campaign,
+    TRY_CAST(json_extract_string(j, '$.order.total') AS DOUBLE) AS order_total, j
+  FROM typed WHERE json_extract(j, '$.event_type') IS NOT NULL),
 web AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shard_id, sequence_number ORDER BY arrived_at) AS rn
-                 FROM typed_fields) WHERE rn = 1 AND kind = 'web_event'),
-ticks AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shard_id, sequence_number ORDER BY arrived_at) AS rn
-                 FROM typed_fields) WHERE rn = 1 AND kind = 'tick')
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shard_id, sequence_number ORDER BY arrived_at, data, partition_key) AS rn
+                 FROM web_deliveries) WHERE rn = 1)
 """
 
 STREAM_READ_TYPED_SQL = TYPED_RECORDS_CTE + """

@@ -213,7 +213,9 @@ def test_late_and_repeated_deliveries_count_once(spark):
         silver = agg.build_silver(stream_source(spark, f"{folder}/in"), f"{folder}/silver", f"{folder}/ck/silver")
     counts = agg.web_event_counts_5min(silver, f"{folder}/counts", f"{folder}/ck/counts").collect()
     assert [(r.events, r.users) for r in counts] == [(3, 1)]
-    price = agg.latest_price_by_base(silver, f"{folder}/price", f"{folder}/ck/price")
+    ticks = agg.build_silver(stream_source(spark, f"{folder}/in", max_files_per_trigger=1), f"{folder}/ticks", f"{folder}/ck/ticks",
+                             agg.last_ticks, ("shard_id", "sequence_number", "base"))
+    price = agg.latest_price_by_base(ticks, f"{folder}/price", f"{folder}/ck/price")
     row = price.select("ticks", F.date_format("arrived_at", "dd HH:mm").alias("arrived")).collect()
     assert [tuple(r) for r in row] == [(1, "03 01:01")]
 
