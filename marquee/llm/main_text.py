@@ -9,6 +9,7 @@ remaining menus, adverts and comments on hosts with few pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -21,8 +22,8 @@ from marquee.llm.common import in_small_batches, stored
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?/][^a-zA-Z>][^>]*>|<![a-zA-Z][^>]*>"""
                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title iframe noembed noframes xmp".split())
@@ -35,23 +36,43 @@ BLOCKS = BOXES | MAIN | set(
 # An opening tag on the left ends an open element on the right, up to the nearest element after it.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
-# Class names, ids and roles of boxes around an article.
+# Class names, ids and roles of boxes around an article: what they hold, where they stand and what kind of box they are.
 _ROLE = re.compile(
-    r"(?:(?:site|page|top|bottom|left|right|global|reader|user)[-_])?"
+    r"(?:(?:site|page|top|bottom|left|right|global|main|reader|user)[-_])?"
     r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|sidebar|menu|nav|navbar|navigation"
     r"|breadcrumbs?|masthead|footer|comments?|disqus|replies|newsletter|subscribe|signup|popup|modal|overlay|shar(?:e|ing)"
-    r"|social|related|recommended|pagination|pager|toolbar|complementary|contentinfo|search)(?:[-_].*)?", re.I)
-_COMMENT = re.compile(r"(?:(?:reader|user)[-_])?(?:comments?|repl(?:y|ies))(?:[-_].*)?", re.I)
+    r"|social|related|recommended|pagination|pager|toolbar|complementary|contentinfo|search)"
+    r"(?:[-_](?:\d+|bar|box|area|list|links?|item|menu|nav|wrap|wrapper|container|widget|block|panel|form|buttons?|banner|slot|unit|thread|top|bottom"
+    r"|left|right|posts?|articles?|stories|pages))*", re.I)
+_HEADER = re.compile(r"(?:(?:site|page|top|global|main)[-_])?header(?:[-_](?:bar|box|wrap|wrapper|container))*", re.I)
+_COMMENT = re.compile(r"(?:(?:reader|user)[-_])?(?:comments?|disqus|repl(?:y|ies))(?:[-_](?:\d+|box|area|list|item|wrap|wrapper|container|section|thread|form))*", re.I)
 
 
 def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
+    """Whether an element can't hold article text. Inside an article, ids name its sections and only those of comments count."""
     if tag in DROPPED or tag == "header" and not in_main:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    role = _COMMENT if tag in MAIN else _ROLE
-    names = (name for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
-    return any(role.fullmatch(name) for name in names) or bool(_HIDDEN.search(attributes))
+    for m in _ATTRIBUTE.finditer(attributes):
+        name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
+        if name == "hidden" or name == "style" and _UNSEEN.search(value):
+            return True
+        if name in ("class", "id", "role"):
+            rules = [_COMMENT] if tag in MAIN or in_main and name == "id" else [_ROLE] if in_main else [_ROLE, _HEADER]
+            if any(rule.fullmatch(word) for rule in rules for word in value.split()):
+                return True
+    return False
+
+
+def _end_of(name: str, html: str, at: int) -> int:
+    """Where the element ends that was opened before ``at``, with those of its name inside it; ``at`` if it isn't closed."""
+    depth = 1
+    for tag in re.compile(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>", re.I).finditer(html, at):
+        depth += -1 if tag[1] else 1
+        if not depth:
+            return tag.end()
+    return at
 
 
 class _Open:
@@ -69,8 +90,8 @@ def parse_page(html: str | None) -> tuple[list[str], list[bool], list[dict]]:
 
     A box has the ``hash`` of its subtree and covers the blocks from ``start`` to before ``end``;
     it ``holds`` article text if one of them may be.
-    Elements around an ``article`` or ``main`` are no boxes, nor are paragraphs inside one, since
-    articles may quote the same line.
+    Only containers are boxes, as articles may share a heading or a line. Elements around an ``article`` or
+    ``main`` are none.
     """
     html = html or ""
     blocks: list[str] = []
@@ -150,7 +171,7 @@ def parse_page(html: str | None) -> tuple[list[str], list[bool], list[dict]]:
         if not dropped and _is_dropped(name, tag[3], main is not None):
             dropped = True
         if name in MAIN and not dropped:
-            main = "article" if "article" in (name, main) else name
+            main = main or name
             for own in stack:
                 own.digest = None
         if name in RAW:
@@ -159,16 +180,16 @@ def parse_page(html: str | None) -> tuple[list[str], list[bool], list[dict]]:
             continue
         if dropped and name not in BLOCKS and not (outer and outer.dropped):
             # An inline element inside a paragraph: leave out its text and go on with the paragraph.
-            end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
-            at = end.end() if end else at
+            at = _end_of(name, html, at)
             continue
-        box = name in BOXES or name in BLOCKS and main is None and name not in ("html", "body")
-        stack.append(_Open(name, len(blocks), dropped, main, box and name not in MAIN))
+        stack.append(_Open(name, len(blocks), dropped, main, name in BOXES))
     flush()
     close(0)
-    regions = {main for dropped, main in state if not dropped}
-    region = next((r for r in ("article", "main") if r in regions), None)
-    kept = [not dropped and (region is None or main == region) for dropped, main in state]
+    sizes = Counter()
+    for block, (dropped, main) in zip(blocks, state):
+        sizes[main] += 0 if dropped else len(block)
+    region = max(("main", "article"), key=sizes.__getitem__)
+    kept = [not dropped and (not sizes[region] or main == region) for dropped, main in state]
     for box in boxes:
         box["holds"] = any(kept[box["start"]:box["end"]])
     return blocks, kept, boxes
@@ -203,7 +224,7 @@ def extract_main_text(pages: DataFrame, key: str, url: str, html: str, min_pages
     with ``min_share`` of all its articles; ``enough_pages`` articles are enough on a host of any size, as a
     menu may stand in one section only. Pages are different articles if their article text differs, but near copies of
     one page count once, so they don't make it a template. The article is what stands in
-    ``article`` elements, else in ``main``, else in the page. Null and empty pages, and pages without
+    ``main`` or in ``article`` elements outside it, whichever is longer, else in the page. Null and empty pages, and pages without
     article text, give an empty text; a null or odd URL counts as a host of its own name. Repeated rows
     are extracted each. Character references are decoded, and white space in a block becomes one space.
     """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.llm.components import connected_components
 from marquee.llm.embedding_dedup import block_pairs, embedding_groups
 from marquee.llm.hilbert import curve, hilbert_shards
-from marquee.llm.main_text import extract_main_text
+from marquee.llm.main_text import extract_main_text, parse_page
 from marquee.llm.one_bit_search import nearest_neighbours
 from marquee.llm.token_files import count_document_tokens
 
@@ -178,3 +178,23 @@ def test_token_counts_across_blocks(spark, tmp_path):
             assert [n for _, n, _ in own] == documents[name]
             assert [s for s, *_ in own] == [sum(documents[name][:i]) + i for i in range(len(own))]
         assert set(got) == {"a.bin", "b.bin"}
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<article title="The hidden cost"><p>Kept <a title="a hidden gem">link</a></p></article>', "Kept link"),
+    ('<article><p data-id="search">Kept</p><p hidden>No</p><p style="color:red;display: none">No</p></article>', "Kept"),
+    ("<main><h1>Headline</h1><article><p>Body</p></article></main>", "Headline\nBody"),
+    ("<main><p>A long text of its own</p><article>Teaser</article></main>", "A long text of its own\nTeaser"),
+    ('<article><section id="related-work">Prior art</section><section id="comments">No</section><div class="related-posts">No</div></article>', "Prior art"),
+    ('<div class="header">No</div><div class="content">Kept</div>', "Kept"),
+    ('<article><p>One <span class="ad">no <span>no</span> no</span> two</p></article>', "One two")])
+def test_article_text_stays(html, text):
+    blocks, kept, _ = parse_page(html)
+    assert "\n".join(b for b, k in zip(blocks, kept) if k) == text
+
+
+def test_common_headings_stay_and_menus_go(spark):
+    pages = [(i, f"https://food.example/{i}", f"<body><div><a>Home</a> <a>Recipes</a></div><h1>Dish {i}</h1><h2>Ingredients</h2><p>{i} eggs</p>"
+              f"<h2>Method</h2><p>Cook for {i} minutes</p></body>") for i in range(8)]
+    got = extract_main_text(spark.createDataFrame(pages, "id long, url string, html string"), "id", "url", "html").collect()
+    assert {r["id"]: r["text"] for r in got} == {i: f"Dish {i}\nIngredients\n{i} eggs\nMethod\nCook for {i} minutes" for i in range(8)}
