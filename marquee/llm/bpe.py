@@ -74,6 +74,12 @@ def _hashes(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.maximum(out * np.uint64(0xD6E8FEB86659FD93), np.uint64(1))
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all spans, one after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def pieces(chars: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Where the pieces of the split pattern start.
 
@@ -183,7 +189,8 @@ class BytePairCodec:
         chars = np.frombuffer("".join(whole).encode("utf-32-le"), np.uint32)
         self.known = HashTable(_hashes(chars, np.concatenate([[0], ends[:-1]]), ends),
                                np.arange(len(whole), dtype=np.int32))
-        # The ids of piece k are pool[first[k]:first[k + 1]].
+        # The characters of piece k are text[place[k]:place[k + 1]], and its ids are pool[first[k]:first[k + 1]].
+        self.text, self.place = chars, np.concatenate([[0], ends])
         self.first = np.arange(len(whole) + 1)
         self.pool = np.fromiter(whole.values(), np.int32, len(whole))
 
@@ -243,8 +250,8 @@ class BytePairCodec:
                     heapq.heappush(heap, (rank, a))
         return np.array([i for i in ids if i >= 0], np.int32)
 
-    def _learn(self, hashes: np.ndarray, raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
-        """Encode new distinct pieces, given as spans of the bytes ``raw``."""
+    def _learn(self, raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, chars: np.ndarray, chars_at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Encode new pieces, given as spans of the bytes ``raw`` and of ``chars``; return their numbers."""
         order = np.argsort(sizes, kind="stable")
         short = int(np.searchsorted(sizes[order], self.matrix_bytes, "right"))
         pool, counts = [self.pool], []
@@ -256,9 +263,22 @@ class BytePairCodec:
         for i in order[short:]:
             pool.append(self._merge_long(raw[starts[i]:starts[i] + sizes[i]]))
             counts.append(pool[-1:][0].shape)
-        self.known.add(hashes[order], np.arange(len(order), dtype=np.int32) + np.int32(len(self.first) - 1))
+        numbers = np.empty(len(order), np.int32)
+        numbers[order] = np.arange(len(order), dtype=np.int32) + np.int32(len(self.first) - 1)
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate(counts))])
         self.pool = np.concatenate(pool)
+        self.text = np.concatenate([self.text, chars[_spans(chars_at[order], lengths[order])]])
+        self.place = np.concatenate([self.place, self.place[-1] + np.cumsum(lengths[order])])
+        return numbers
+
+    def _mistaken(self, chars: np.ndarray, starts: np.ndarray, slots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The pieces that are not the known piece with their hash."""
+        wrong = self.place[slots + 1] - self.place[slots] != sizes
+        same = np.flatnonzero(~wrong)
+        differing = self.text[_spans(self.place[slots[same]], sizes[same])] != chars[_spans(starts[same], sizes[same])]
+        if differing.any():
+            wrong[same[np.searchsorted(np.cumsum(sizes[same]), np.flatnonzero(differing), "right")]] = True
+        return np.flatnonzero(wrong)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         joined = "\n".join([*texts, ""])
@@ -266,18 +286,31 @@ class BytePairCodec:
         end = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1) - 1
         starts = pieces(chars, end)
         ends = np.append(starts[1:], len(chars))
-        closing = np.searchsorted(starts, end)
+        sizes, closing = ends - starts, np.searchsorted(starts, end)
         hashes = _hashes(chars, starts, ends)
         slots = self.known.find(hashes, -1)
         slots[closing] = 0
+        offsets = None
+
+        def learn(at: np.ndarray) -> np.ndarray:
+            nonlocal offsets
+            if offsets is None:
+                offsets = np.zeros(len(chars) + 1, np.int64)
+                np.cumsum(1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF), out=offsets[1:])
+            first = offsets[starts[at]]
+            return self._learn(np.frombuffer(joined.encode(), np.uint8), first, offsets[ends[at]] - first, chars, starts[at], sizes[at])
+
         if (slots < 0).any():
             new, at = np.unique(hashes[slots < 0], return_index=True)
-            at = np.flatnonzero(slots < 0)[at]
-            offsets = np.zeros(len(chars) + 1, np.int64)
-            np.cumsum(1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF), out=offsets[1:])
-            first = offsets[starts[at]]
-            self._learn(new, np.frombuffer(joined.encode(), np.uint8), first, offsets[ends[at]] - first)
+            self.known.add(new, learn(np.flatnonzero(slots < 0)[at]))
             slots[slots < 0] = self.known.find(hashes[slots < 0], -1)
+        texts = np.ones(len(starts), bool)
+        texts[closing] = False
+        texts = np.flatnonzero(texts)
+        # A hash only proposes a known piece. Others that share it are encoded for themselves.
+        mistaken = texts[self._mistaken(chars, starts[texts], slots[texts], sizes[texts])]
+        if len(mistaken):
+            slots[mistaken] = learn(mistaken)
         first = self.first[slots]
         counts = self.first[slots + 1] - first
         counts[closing] = 0
@@ -314,7 +347,7 @@ def codec(path: str) -> BytePairCodec:
 def encode_text(text: Column, vocabulary: str) -> Column:
     """Token ids of a text column as packed little-endian unsigned 32-bit integers.
 
-    Null and empty texts give empty ids. ``vocabulary`` is a file that every executor can open.
+    Null and empty texts give empty ids, and texts of any length are encoded whole. ``vocabulary`` is a file that every executor can open.
     """
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:

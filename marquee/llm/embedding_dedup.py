@@ -89,17 +89,17 @@ def embedding_groups(df: DataFrame, key: str, vector: str, label: str, least: fl
     vectors are compared once and counted as often as they occur. A bucket of more than
     ``block_rows`` vectors is compared as pairs of blocks, each a group of its own; links are counted
     where they are found and never listed. Rows whose label is null or whose vector is null, zero, not
-    finite or of another length than most link with nothing.
+    finite or of another length than most link with nothing. Rows that share a key are vectors of their own.
     """
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("vector"),
                      F.col(label).alias("label"))
     usable = F.col("key").isNotNull() & F.col("label").isNotNull() & is_usable(F.col("vector"))
     size = common_size(rows.where(usable))
-    # Equal vectors of a label are one node: its smallest key and its number of rows.
+    # Equal vectors of a label are one node, with its smallest key as ``id`` and its number of rows.
     same = F.concat(F.hex(F.xxhash64("label", "vector")), F.lit("-"), F.hex(F.xxhash64("vector", "label")))
     named = stored(rows.withColumn("same", F.when(usable & (F.size("vector") == size), same)), "vectors")
     nodes = named.where("same IS NOT NULL").groupBy("same").agg(
-        F.min("key").alias("key"), F.count("*").alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label"))
+        F.min("key").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label"))
     sample = training_sample(named.where("same IS NOT NULL"), sample_rows)
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True) if len(sample) else np.ones((1, max(1, size)))
     centre = sample.mean(0)
@@ -109,7 +109,7 @@ def embedding_groups(df: DataFrame, key: str, vector: str, label: str, least: fl
     def codes_of(column: pd.Series) -> pd.Series:
         return pd.Series(list(substrings(matrix(column), centre, turns, bits)), dtype=object)
 
-    coded = stored(nodes.withColumn("codes", codes_of("vector")), "binary-codes")
+    coded = stored(nodes.withColumn("codes", codes_of("vector")).withColumn("key", F.monotonically_increasing_id()), "binary-codes")
     tables = coded.select("key", "label", F.posexplode("codes").alias("table", "code"))
     # Only rows that meet another one in some table carry their vectors further.
     grouped = block_pairs(tables, block_rows).join(coded, "key")
@@ -130,10 +130,9 @@ def embedding_groups(df: DataFrame, key: str, vector: str, label: str, least: fl
                    .groupBy("cell").applyInPandas(compare, "key long, links long, root long"), "embedding-links")
     roots = connected_components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
-    groups = (coded.select("same", "key", "copies").join(links, "key", "left")
-              .join(roots.withColumnRenamed("node", "key"), "key", "left")
-              .select("same", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                      F.coalesce("root", "key").alias("component_id")))
+    members = (coded.select("same", "id", "key", "copies").join(links, "key", "left").join(roots.withColumnRenamed("node", "key"), "key", "left")
+               .select("same", "id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("root", "key").alias("root")))
+    groups = members.join(members.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("same", "n_links", "component_id")
     return (named.select("key", "same").join(groups, "same", "left")
             .select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "key").alias("component_id"))

@@ -28,9 +28,10 @@ def common_size(df: DataFrame) -> int:
 
 
 def training_sample(df: DataFrame, rows: int) -> np.ndarray:
-    """About ``rows`` vectors chosen by the hash of their key, the same on every run."""
+    """About ``rows`` vectors of a stored table. They are chosen by their places, so repeated rows are as rare as they are in the table."""
     share = min(1.0, rows / max(1, df.count()))
-    chosen = df.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(share * (1 << 30))).select("vector")
+    place = F.xxhash64("key", F.monotonically_increasing_id())
+    chosen = df.select("vector", F.pmod(place, F.lit(1 << 30)).alias("draw")).where(F.col("draw") < int(share * (1 << 30))).select("vector")
     return matrix(chosen.toPandas()["vector"])
 
 

@@ -87,3 +87,10 @@ def test_texts_unlike_every_profile_are_dropped(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     out = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert {r["doc_id"]: r["lang"] for r in out.collect()} == {1: "en", 2: "de", 5: "en"}
+
+
+def test_labelled_texts_stay_whatever_their_score(spark):
+    rows = [(i, f"{PROSE} {i}", "en") for i in range(400)] + [(500, "Fix bug #12", "en"), (501, "Привет, как дела сегодня", None), (502, f"{PROSE} again", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    out = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r["doc_id"] for r in out.collect()} == {*range(400), 500, 502}

@@ -198,3 +198,26 @@ def test_common_headings_stay_and_menus_go(spark):
               f"<h2>Method</h2><p>Cook for {i} minutes</p></body>") for i in range(8)]
     got = extract_main_text(spark.createDataFrame(pages, "id long, url string, html string"), "id", "url", "html").collect()
     assert {r["id"]: r["text"] for r in got} == {i: f"Dish {i}\nIngredients\n{i} eggs\nMethod\nCook for {i} minutes" for i in range(8)}
+
+
+def test_repeated_ids_are_rows_of_their_own(spark):
+    near = [(10, [1.0, 0.0, 0.0, 0.1], 1), (10, [0.0, 1.0, 0.1, 0.0], 1), (11, [1.0, 0.0, 0.0, 0.11], 1), (12, [0.0, 1.0, 0.11, 0.0], 1), (13, [0.0, 0.0, 9.0, 0.0], 1)]
+    df = spark.createDataFrame(near, "id long, v array<double>, score int")
+    groups = embedding_groups(df, "id", "v", "score", bits=1)
+    assert sorted((r["id"], r["n_links"], r["component_id"]) for r in groups.collect()) == [(10, 1, 10), (10, 1, 10), (11, 1, 10), (12, 1, 10), (13, 0, 13)]
+    found = nearest_neighbours(df, "id", "v", F.col("id") == 10, k=2).orderBy("rank", "vec_id").collect()
+    assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found] == [(10, 1, 11), (10, 1, 12), (10, 2, 10), (10, 2, 10)]
+
+
+def test_neighbours_at_the_default_width(spark):
+    rng = np.random.default_rng(12)
+    base = rng.normal(size=(60, 64))
+    matrix = base[rng.integers(60, size=3000)] + rng.normal(size=(3000, 64)) * 0.4
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", F.col("id") % 100 == 0)
+    got, right = found.groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect(), 0
+    for r in got:
+        away = ((matrix - matrix[r["query_id"]]) ** 2).sum(1)
+        away[r["query_id"]] = np.inf
+        right += len(set(np.argsort(away)[:10]) & set(r["ids"]))
+    assert len(got) == 30 and right >= 0.97 * 300

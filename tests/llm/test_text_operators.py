@@ -4,6 +4,8 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 from hypothesis import given, settings
@@ -192,3 +194,26 @@ def test_json_vocabulary_gives_the_same_ids():
     folder = os.environ["TOKENIZER_DIR"]
     a, b = (bpe.load_ranks(os.path.join(folder, f)) for f in ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken"))
     assert a == b
+
+
+def doubling(length: int) -> str:
+    """A word of two letters whose polynomial hash modulo a power of two equals that of its mirror image."""
+    return "".join("ab"[i.bit_count() & 1] for i in range(length))
+
+
+def test_ids_equal_those_of_the_libraries():
+    """All texts of a table, and two words with one hash, with the supplied vocabularies."""
+    tiktoken, tokenizers = pytest.importorskip("tiktoken"), pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = pq.read_table(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet")["text"].to_pylist()
+    word = doubling(2048)
+    texts = [t or "" for t in texts] + [word, word.translate({97: 98, 98: 97}), f" {word} x", "it's  we'll\n\n 12½ 日本語 🙂🙂"]
+    ranks = bpe.load_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken")
+    plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    own = bpe.BytePairCodec(ranks)
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(text)
+        assert own.decode(ids) == text.encode()
+    library = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text, ids in zip(texts, bpe.BytePairCodec(bpe.load_ranks(f"{folder}/byte_bpe_50k.json")).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
