@@ -112,7 +112,8 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, is_query: Column, k
     sample = training_sample(usable, sample_rows)
     centre = sample.mean(0) if len(sample) else np.zeros(size)
     index = stored(one_bit_codes(usable, centre), "one-bit-codes")
-    queries = index.where("asked").select("row", "key", "vector")
+    # Stored apart, so that both sides of the search have columns of their own.
+    queries = stored(index.where("asked").select("row", "key", "vector"), "queries")
     rows_in, queries_in = (-(-max(1, d.count()) // n) for d, n in ((index, block_rows), (queries, block_queries)))
 
     def blocks(part: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
@@ -121,8 +122,7 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, is_query: Column, k
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
     def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        # A side without rows for a block comes empty or with the block's numbers only.
-        if any("vector" not in side or not len(side) for side in (rows, asked)):
+        if not len(rows) or not len(asked):
             return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []})
         return search_block(rows, asked, centre, k, width)
 
