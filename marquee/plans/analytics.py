@@ -6,6 +6,9 @@ constant states it in DuckDB SQL over the raw tables for the tests.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -465,6 +468,65 @@ SELECT stream, metric, date_trunc('hour', ts) AS hour, CAST(count(DISTINCT date_
 FROM (SELECT DISTINCT * FROM stream_metrics) GROUP BY 1, 2, 3
 """
 
+
+
+def stream_metric_anomalies(metrics: DataFrame, times_spread: float = 8.0, least: float = 8.0) -> DataFrame:
+    """Datapoints far from the usual value of their series in the same hour of the week.
+
+    The baseline is the median of that hour of the week, and the spread is the median distance of the series'
+    datapoints from their baselines, so peaks that recur every week are usual, and a few wild values move neither.
+    """
+    series = ["stream", "metric"]
+    hour = F.pmod(F.floor(F.unix_seconds("ts") / 3600), F.lit(168)).alias("hour")
+    points = metrics.distinct().select(*series, "ts", "value", hour)
+    usual = points.groupBy(*series, "hour").agg(F.median("value").alias("baseline"))
+    placed = points.join(usual, [*series, "hour"]).withColumn("distance", F.abs(F.col("value") - F.col("baseline")))
+    spreads = placed.groupBy(*series).agg(F.median("distance").alias("spread"))
+    unusual = (F.col("distance") > times_spread * F.col("spread")) & (F.col("distance") > least)
+    return placed.join(spreads, series).where(unusual).select(*series, "ts", "value", "baseline", "spread")
+
+
+STREAM_METRIC_ANOMALIES_SQL = """
+WITH points AS (SELECT DISTINCT stream, metric, ts, value FROM stream_metrics),
+placed AS (
+  SELECT *, median(value) OVER (PARTITION BY stream, metric, dayofweek(ts), hour(ts)) AS baseline FROM points),
+spreads AS (SELECT stream, metric, median(abs(value - baseline)) AS spread FROM placed GROUP BY ALL)
+SELECT stream, metric, ts, value, baseline, spread FROM placed JOIN spreads USING (stream, metric)
+WHERE abs(value - baseline) > 8 * spread AND abs(value - baseline) > 8
+"""
+
+# ------------------------------------------------------------------ tags
+
+
+def tag_associations(tags: DataFrame, least_movies: int = 10, least_share: float = 0.05) -> DataFrame:
+    """Tags that often describe the same movies: for each tag of a frequent set, how well the others predict it.
+
+    Tags are compared in their normal form. A set is frequent if at least ``least_movies`` movies and
+    ``least_share`` of all tagged movies have all of its tags, from any users.
+    """
+    spelt = tags.where("movieid IS NOT NULL AND tag IS NOT NULL").select("movieid", "tag").distinct()
+    forms = spelt.select("tag").distinct().withColumn("form", normalize_tag(F.col("tag"))).where("form <> ''")
+    baskets = spelt.join(forms, "tag").groupBy("movieid").agg(F.collect_set("form").alias("items")).persist()
+    try:
+        total = baskets.count()
+        least = max(least_movies, math.ceil(least_share * total))
+        schema = "tag string, others array<string>, movies bigint, support double, confidence double, lift double"
+        if total < least:
+            return tags.sparkSession.createDataFrame([], schema)
+        # A little below the limit, as the miner rounds it; the exact one follows.
+        found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(baskets).freqItemsets
+        sets = found.where(F.col("freq") >= least).select(F.array_sort("items").alias("items"), "freq").persist()
+        sets.count()
+    finally:
+        baskets.unpersist()
+    rules = sets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("tag")).withColumn("others", F.array_remove("items", F.col("tag")))
+    other = sets.select(F.col("items").alias("others"), F.col("freq").alias("other_movies"))
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("tag"), F.col("freq").alias("tag_movies"))
+    confidence = F.col("freq") / F.col("other_movies")
+    return rules.join(other, "others").join(single, "tag").select(
+        "tag", "others", F.col("freq").alias("movies"), (F.col("freq") / total).alias("support"), confidence.alias("confidence"),
+        (confidence / (F.col("tag_movies") / total)).alias("lift"))
+
 # ---------------------------------------------------------------- genres
 
 

@@ -10,8 +10,11 @@ parameters, never pasted into the text.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,3 +83,35 @@ SELECT genres, movieid, title, n AS total_ratings, mean AS avg_rating, rank_in_g
 FROM ranked WHERE rank_in_genres <= 3
   AND movieid IN (SELECT movieid FROM tags INTERSECT SELECT movieid FROM links)
 """
+
+
+def answer_in_time(spark: SparkSession, requests: dict[int, str], limits: dict[int, float], default_seconds: float = 900) -> DataFrame:
+    """Run SQL requests side by side and count their rows; stop those that exceed their limit of seconds.
+
+    Returns ``request_id``, ``status_code`` (200 for an answer, 400 for a failing query, 504 for a stopped one) and
+    ``row_count``. The jobs of a request carry a tag of its own, by which they are cancelled until none is left.
+    Spark asks tasks to stop when they read rows. One that only loops over joined rows may go on, unless the cluster
+    runs with ``spark.task.reaper.enabled``.
+    """
+    context = spark.sparkContext
+
+    def count(tag: str, query: str) -> int:
+        context.addJobTag(tag)
+        return spark.sql(query).count()
+
+    def answer(number: int, query: str) -> tuple[int, int, int | None]:
+        tag = f"request-{number}-{uuid.uuid4().hex}"
+        with ThreadPoolExecutor(1) as worker:
+            running, late = worker.submit(count, tag, query), False
+            while not wait([running], timeout=0.5 if late else limits.get(number, default_seconds)).done:
+                late = True
+                context.cancelJobsWithTag(tag)
+        if late:
+            return number, 504, None
+        if isinstance(running.exception(), PySparkException | Py4JJavaError):
+            return number, 400, None
+        return number, 200, running.result()
+
+    with ThreadPoolExecutor(max(1, len(requests))) as pool:
+        answers = list(pool.map(answer, requests, requests.values()))
+    return spark.createDataFrame(answers, "request_id int, status_code int, row_count bigint")

@@ -131,3 +131,11 @@ def run_movie_recommendations(spark: SparkSession, root: str, path: str | None =
     ratings = raw_lower(spark, root, "ratings")
     return movie_recommendations(raw_lower(spark, root, "movies"), ratings, current_ratings(ratings),
                                  path or new_run_dir(spark, "taste"))
+
+
+def run_stream_metric_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stream_metric_anomalies(raw(spark, root, "stream_metrics"))
+
+
+def run_tag_associations(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.tag_associations(raw_lower(spark, root, "tags"))

@@ -12,7 +12,8 @@ from marquee.functions.timefmt import utc_date
 from marquee.plans import changes
 from marquee.plans import lakehouse as lh
 from marquee.plans.curated import curated_movie_ratings, curated_user_tags, write_curated
-from marquee.runs.common import fresh_namespace, raw
+from marquee.plans.erasure import erase_users, rebuild_curated
+from marquee.runs.common import fresh_namespace, raw, raw_lower
 from marquee.session import new_run_dir
 from marquee.sources.lake import path_table_scan
 
@@ -120,3 +121,16 @@ def run_snapshot_change_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def run_movie_rating_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes.movie_rating_changes(raw(spark, root, "ratings"), new_run_dir(spark, "changes"))
+
+
+ERASED_USERS = [1, 2, 3]
+
+
+def run_user_data_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Erase three users from staged tables that hold the raw tables' rows."""
+    base = new_run_dir(spark, "lakehouse")
+    staged, curated = f"{base}/staged", f"{base}/curated"
+    for name in ("movies", "ratings", "tags"):
+        raw_lower(spark, root, name).write.parquet(f"{staged}/{name}")
+    rebuild_curated(spark, staged, curated)
+    return erase_users(spark, ERASED_USERS, staged, curated)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.session import new_run_dir, use_utc
 from marquee.sources.lake import table_file
 from marquee.streaming import aggregates as agg
-from marquee.streaming import campaigns, delivery, staging, visits
+from marquee.streaming import campaigns, delivery, frequent, staging, visits
 from marquee.streaming.io import read_batch_folders, stream_source
 from marquee.streaming.producer import collect_price_ticks
 
@@ -151,3 +151,8 @@ def run_cart_purchases(spark: SparkSession, root: str) -> DataFrame:
     base = new_run_dir(spark, "stream")
     events = agg.build_silver(_records(spark, root), f"{base}/silver", f"{base}/checkpoints/silver", visits.timely_web_events)
     return visits.cart_purchases(events, base, f"{base}/checkpoints/gold")
+
+
+def run_frequent_stream_values(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "stream")
+    return frequent.frequent_values(_records(spark, root), f"{base}/log", f"{base}/checkpoint")
