@@ -19,6 +19,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.records import result_envelope
+from marquee.session import use_utc
 
 
 def run_sql(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
@@ -85,19 +86,30 @@ FROM ranked WHERE rank_in_genres <= 3
 """
 
 
+# With these settings every join reads its rows through iterators that notice a cancelled task, also a cross join.
+STOPPABLE_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.cartesianProductExec.buffer.in.memory.threshold": "0",
+}
+
+
 def answer_in_time(spark: SparkSession, requests: dict[int, str], limits: dict[int, float], default_seconds: float = 900) -> DataFrame:
     """Run SQL requests side by side and count their rows; stop those that exceed their limit of seconds.
 
     Returns ``request_id``, ``status_code`` (200 for an answer, 400 for a failing query, 504 for a stopped one) and
     ``row_count``. The jobs of a request carry a tag of its own, by which they are cancelled until none is left.
-    Spark asks tasks to stop when they read rows. One that only loops over joined rows may go on, unless the cluster
-    runs with ``spark.task.reaper.enabled``.
+    Requests see the catalog but no temporary views, as they run in a session of their own. It broadcasts no table,
+    since the tasks of a broadcast cross join would go on after their job is cancelled.
     """
-    context = spark.sparkContext
+    context, session = spark.sparkContext, spark.newSession()
+    use_utc(session)
+    for name, value in STOPPABLE_JOINS.items():
+        session.conf.set(name, value)
 
     def count(tag: str, query: str) -> int:
         context.addJobTag(tag)
-        return spark.sql(query).count()
+        return session.sql(query).count()
 
     def answer(number: int, query: str) -> tuple[int, int, int | None]:
         tag = f"request-{number}-{uuid.uuid4().hex}"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.functions import ticks
 from marquee.functions.records import encode_records, result_rows_json
 from marquee.plans.curated import curated_movie_ratings, curated_user_tags
-from marquee.plans.sql import GENRE_LEADERS_SQL, answer_requests, run_sql
+from marquee.plans.sql import GENRE_LEADERS_SQL, answer_in_time, answer_requests, run_sql
 from marquee.runs.common import fresh_namespace, raw, raw_lower
 from marquee.session import new_run_dir
 from marquee.sources.lake import materialize_model
@@ -51,14 +51,20 @@ def run_sql_query_json(spark: SparkSession, root: str) -> DataFrame:
         F.array(*[F.lit(c) for c in answer.columns]).alias("column_names"))
 
 
+def build_curated(spark: SparkSession, root: str) -> str:
+    """Build both curated tables in a namespace that has none yet; return its name."""
+    curated = fresh_namespace(spark, "curated", ["movie_ratings", "user_tags"])
+    materialize_model(curated_movie_ratings(raw(spark, root, "movies"), raw(spark, root, "ratings")), f"{curated}.movie_ratings")
+    materialize_model(curated_user_tags(raw(spark, root, "tags")), f"{curated}.user_tags")
+    return curated
+
+
 def run_sql_request_answers(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Build the curated tables and answer six requests over them, of which three can't succeed.
 
     Each answer's rows are JSON lines in a folder of ``path`` named for the request.
     """
-    curated = fresh_namespace(spark, "curated", ["movie_ratings", "user_tags"])
-    materialize_model(curated_movie_ratings(raw(spark, root, "movies"), raw(spark, root, "ratings")), f"{curated}.movie_ratings")
-    materialize_model(curated_user_tags(raw(spark, root, "tags")), f"{curated}.user_tags")
+    curated = build_curated(spark, root)
     requests = {
         1: {"catalog": "lake", "query": f"SELECT * FROM {curated}.movie_ratings"},
         2: {"catalog": "lake", "query": f"SELECT tag, sum(tag_count) AS uses FROM {curated}.user_tags GROUP BY tag"},
@@ -69,3 +75,16 @@ def run_sql_request_answers(spark: SparkSession, root: str, path: str | None = N
     }
     answers = answer_requests(spark, requests, {"lake": "spark_catalog"}, path or new_run_dir(spark, "answers"))
     return answers.drop("data_location")
+
+
+def run_sql_request_time_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Answer three requests over the curated tables side by side; the second combines all tags six times and is stopped."""
+    curated = build_curated(spark, root)
+    sides = "abcdef"
+    total = " + ".join(f"{s}.tag_count" for s in sides)
+    requests = {
+        1: f"SELECT tag, sum(tag_count) AS uses FROM {curated}.user_tags GROUP BY tag",
+        2: f"SELECT max({total}) AS most FROM {', '.join(f'{curated}.user_tags {s}' for s in sides)}",
+        3: f"SELECT * FROM {curated}.movie_ratings",
+    }
+    return answer_in_time(spark, requests, {2: 10})

@@ -1,6 +1,7 @@
 """Anomalies, frequent values, tag rules, the landing ledger, erasure and time limits against SQL or plain counts."""
 
 import math
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -9,7 +10,7 @@ from marquee.plans import analytics, erasure
 from marquee.plans.landing_flow import landing_ledger
 from marquee.plans.sql import answer_in_time
 from marquee.runs import analytics as analytic_runs
-from marquee.runs import lakehouse, landing, streams
+from marquee.runs import lakehouse, landing, records, streams
 from marquee.session import new_run_dir
 from marquee.sources import landing as landing_files
 from marquee.streaming.frequent import frequent_values
@@ -88,5 +89,16 @@ def test_a_late_request_is_stopped_alone(spark):
     assert not spark.sparkContext.statusTracker().getActiveJobsIds()
 
 
+def test_no_task_of_a_stopped_cross_join_goes_on(spark, odd):
+    answers = records.run_sql_request_time_limits(spark, odd)
+    tracker = spark.sparkContext._jsc.sc().statusTracker()
+    patience = time.monotonic() + 5
+    while (running := sum(e.numRunningTasks() for e in tracker.getExecutorInfos())) and time.monotonic() < patience:
+        time.sleep(0.1)
+    assert not running
+    tags, movies = (records.raw(spark, odd, name) for name in ("tags", "movies"))
+    assert sorted(map(tuple, answers.collect())) == [(1, 200, tags.select("tag").distinct().count()), (2, 504, None), (3, 200, movies.count())]
+
+
 def test_streams_have_frequent_values(spark, sf001):
     assert streams.run_frequent_stream_values(spark, sf001).where("kind = 'page'").count() > 0
