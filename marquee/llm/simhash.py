@@ -55,9 +55,9 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """All pairs of distinct ``fingerprint`` values that differ in at most ``max_bits`` bits (up to 3).
+    """All pairs ``a``, ``b`` of distinct ``fingerprint`` values that differ in at most ``max_bits`` bits (up to 3).
 
-    Returns the ``node`` columns of both as ``a`` and ``b``; a pair can come more than once.
+    A pair can come more than once.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the index finds all pairs only up to 3 differing bits")
@@ -67,13 +67,13 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
     own = F.col("fingerprint")
     keys = [F.lit(k << 24) + byte(own, a) * 65536 + byte(own, b) * 256 + byte(own, c) for k, (a, b, c) in enumerate(TRIPLES)]
-    postings = prints.select(F.explode(F.array(*keys)).alias("key"), "fingerprint", "node")
+    postings = prints.select(F.explode(F.array(*keys)).alias("key"), "fingerprint")
     left, right = postings.alias("l"), postings.alias("r")
     differing = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
     shared = reduce(add, [(byte(differing, i) == 0).cast("int") for i in range(BYTES)])
     return (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.fingerprint") < F.col("r.fingerprint"))
                       & (shared >= BYTES - max_bits) & (F.bit_count(differing) <= max_bits))
-            .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")))
+            .select(F.col("l.fingerprint").alias("a"), F.col("r.fingerprint").alias("b")))
 
 
 def simhash_groups(docs: DataFrame, key: str, text: str, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -82,10 +82,12 @@ def simhash_groups(docs: DataFrame, key: str, text: str, shingle_words: int = 3,
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked; ``component_id`` is
     the smallest key reachable. Equal fingerprints are one node of the graph, so thousands of copies
     make no pairs. Texts that are null or without words share fingerprint zero and are linked like
-    others. A null key names no group, and rows that repeat a key stay as they are.
+    others. A null key names no group but links like others, and rows that repeat a key stay as they are.
     """
     prints = stored(in_small_batches(docs).select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("fingerprint")), "simhash")
-    nodes = prints.groupBy("fingerprint").agg(F.min("key").alias("node"))
-    roots = connected_components(fingerprint_links(nodes.where("node IS NOT NULL"), max_bits))
-    groups = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("key"))
+    roots = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    linked = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    smallest = linked.groupBy("root").agg(F.min("key").alias("component_id"))
+    groups = linked.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint", "left").select(F.col("key").alias(key), "fingerprint", "component_id")

@@ -79,10 +79,17 @@ def test_fingerprint_links_find_every_pair(spark):
     prints = list({b ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) ^ (rng.randrange(2) << rng.randrange(64))
                    for b in base for _ in range(6)})
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-    rows = spark.createDataFrame(list(enumerate(signed)), "node long, fingerprint long")
-    found = {tuple(sorted(r)) for r in simhash.fingerprint_links(rows).collect()}
-    wanted = {(i, j) for i in range(len(prints)) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= 3}
-    assert found == {tuple(sorted(p)) for p in wanted} and wanted
+    rows = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
+    found = {tuple(r) for r in simhash.fingerprint_links(rows).collect()}
+    wanted = {(a, b) for a, p in zip(signed, prints) for b, q in zip(signed, prints) if a < b and (p ^ q).bit_count() <= 3}
+    assert found == wanted and wanted
+
+
+def test_a_document_without_an_id_links_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, shingle_words: text.cast("long"))
+    rows = spark.createDataFrame([(4, "63"), (None, "7"), (2, "0"), (3, "-1")], "id long, print string")
+    got = {r["fingerprint"]: r["component_id"] for r in simhash.simhash_groups(rows, "id", "print").collect()}
+    assert got == {63: 2, 7: 2, 0: 2, -1: 3}
 
 
 def test_simhash_groups_with_odd_rows(spark):
