@@ -1,5 +1,6 @@
 """Similar movies and recommendations."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,30 @@ def test_ties_seen_movies_and_blocks(spark):
         0: [19, 15, 16, 17, 18], 1: [1, 2, 3, 4, 5, 6], **{u: [19, 0, 1, 2, 3, 4] for u in (2, 3, 4)}}
 
 
+def test_few_first_movies_give_the_same_recommendations(spark):
+    # Tastes made up for the test.
+    rng = np.random.default_rng(3)
+    users = spark.createDataFrame([(u, float(x[0]), x[1:].tolist()) for u, x in enumerate(rng.normal(size=(300, 4)))],
+                                  "userid bigint, usual double, taste array<double>")
+    movies = spark.createDataFrame([(m, float(x[0]), x[1:].tolist()) for m, x in enumerate(rng.normal(size=(400, 4)))],
+                                   "movieid bigint, usual double, taste array<double>")
+    seen = spark.createDataFrame([(int(u), int(m)) for u, m in rng.integers(0, 300, (5000, 2))], "userid bigint, movieid bigint")
+    every = {tuple(r) for r in recommend.recommend(users, movies, seen).select("userid", "rank", "movieid").collect()}
+    few = recommend.recommend(users, movies, seen, block_users=90, block_movies=70, first_movies=60)
+    assert {tuple(r) for r in few.select("userid", "rank", "movieid").collect()} == every and len(every) == 3000
+
+
+def test_recommendations_shuffle_no_copies_of_users_and_movies(spark):
+    # Tastes made up for the test.
+    users = spark.range(3000).select(F.col("id").alias("userid"), F.lit(3.0).alias("usual"), F.array(F.rand(1)).alias("taste"))
+    movies = spark.range(3000).select(F.col("id").alias("movieid"), F.rand(2).alias("usual"), F.array(F.rand(3)).alias("taste"))
+    seen = spark.createDataFrame([(0, 0)], "userid bigint, movieid bigint")
+    found = recommend.recommend(users, movies, seen, block_users=100, block_movies=100)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "FlatMapCoGroupsInPandas" not in plan
+    assert found.count() == 30_000
+
+
 def test_numbers_are_distinct_and_small(spark):
     keys = spark.range(10_000).select((F.col("id") * 10**12).alias("key"))
     numbers = [r.number for r in recommend.numbered(keys, "key").collect()]
