@@ -8,9 +8,10 @@ from itertools import combinations
 from marquee.functions.text import normalize_tag_text
 from marquee.plans import analytics, erasure
 from marquee.plans.landing_flow import landing_ledger
-from marquee.plans.sql import answer_in_time
+from marquee.plans.sql import answer_in_time, request_session
 from marquee.runs import analytics as analytic_runs
 from marquee.runs import lakehouse, landing, records, streams
+from marquee.runs.common import session_namespace
 from marquee.session import new_run_dir
 from marquee.sources import landing as landing_files
 from marquee.streaming.frequent import frequent_values
@@ -89,6 +90,15 @@ def test_a_late_request_is_stopped_alone(spark):
     assert not spark.sparkContext.statusTracker().getActiveJobsIds()
 
 
+def test_cross_join_of_many_tables_in_many_files(spark):
+    table = f"{session_namespace(spark, 'requests')}.many_files"
+    spark.range(64).repartition(16).write.mode("overwrite").saveAsTable(table)
+    sides = "abcdefghij"
+    query = f"SELECT a.id FROM {', '.join(f'{table} {s}' for s in sides)} WHERE {' AND '.join(f'{s}.id = 7' for s in sides)}"
+    assert request_session(spark, query).sql(query).rdd.getNumPartitions() <= 5000
+    assert [tuple(r) for r in answer_in_time(spark, {1: query}, {}).collect()] == [(1, 200, 1)]
+
+
 def test_no_task_of_a_stopped_cross_join_goes_on(spark, odd):
     answers = records.run_sql_request_time_limits(spark, odd)
     tracker = spark.sparkContext._jsc.sc().statusTracker()
