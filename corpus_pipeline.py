@@ -11,26 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import stored, table
-from marquee.llm.language import UNKNOWN, identify_language, learn_profiles
+from marquee.llm.language import UNKNOWN, Profiles, identify_language, learn_profiles
 from marquee.llm.packing import pack_documents
 from marquee.llm.personal_data import masked, personal_data
 from marquee.llm.queries import vocabulary
 from marquee.llm.simhash import simhash_groups
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, least_tested: int = 100) -> DataFrame:
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language: null texts, those without any letter, and unlabelled ones unlike every profile.
 
-    Profiles are learned from the labelled documents but a third, by a hash of their texts. That third tells how
-    well a text in a known language fits its profile: the limit lies a fifth below the score that all but one in a
-    thousand of them reach. With fewer than ``least_tested`` labelled documents all are learned from, and only texts that
-    share nothing with any profile are dropped. Labelled documents stay whatever their score, and the others get
-    the language found.
+    Profiles are learned from all labelled documents. A trial tells how well a text in a known language fits: a third
+    of the labelled documents, by a hash of their texts, is identified with profiles of the others. The limit lies a
+    fifth below the score that all but one in a thousand of them reach, and above zero in any case. Labelled documents
+    stay whatever their score, and the others get the language found.
     """
-    enough = docs.where("lang IS NOT NULL").count() >= least_tested
-    tested = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(3)) == 1, F.lit(False)) if enough else F.lit(False)
-    profiles = learn_profiles(docs.where(~tested), "text", "lang")
-    found = stored(docs.select(F.struct("*").alias("doc"), identify_language(F.col("text"), profiles).alias("found"), tested.alias("tested")), "languages")
+    third = F.coalesce(F.col("lang").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(3)) == 1), F.lit(False))
+    profiles, trial = learn_profiles(docs, "text", "lang"), learn_profiles(docs.where(~third), "text", "lang")
+    tested = third if trial.languages else F.lit(False)
+
+    def identified(rows: DataFrame, known: Profiles, in_trial: bool) -> DataFrame:
+        return rows.select(F.struct("*").alias("doc"), identify_language(F.col("text"), known).alias("found"), F.lit(in_trial).alias("tested"))
+
+    found = stored(identified(docs.where(~tested), profiles, False).unionByName(identified(docs.where(tested), trial, True)), "languages")
     right = found.where(F.col("tested") & (F.col("found.lang") == F.col("doc.lang")))
     reached = right.agg(F.percentile_approx("found.score", 0.001, 10_000)).first()[0] or 0.0
     fits = (F.col("found.score") > 0) & (F.col("found.score") >= 0.8 * reached)

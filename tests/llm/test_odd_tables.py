@@ -89,6 +89,15 @@ def test_texts_unlike_every_profile_are_dropped(spark):
     assert {r["doc_id"]: r["lang"] for r in out.collect()} == {1: "en", 2: "de", 5: "en"}
 
 
+@pytest.mark.parametrize("labelled", [30, 90, 110, 400])
+def test_texts_unlike_every_profile_are_dropped_at_any_size(spark, labelled):
+    # The last text is made up for the test: it shares letters with the others, but no words.
+    rows = [(i, f"{PROSE} {i}", "en") for i in range(labelled)] + [(500, f"{PROSE} again", None), (501, "zwykle pyszny kwas, jak wszyscy", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    out = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r["doc_id"] for r in out.collect()} == {*range(labelled), 500}
+
+
 def test_labelled_texts_stay_whatever_their_score(spark):
     rows = [(i, f"{PROSE} {i}", "en") for i in range(400)] + [(500, "Fix bug #12", "en"), (501, "Привет, как дела сегодня", None), (502, f"{PROSE} again", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
