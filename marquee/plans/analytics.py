@@ -66,17 +66,20 @@ ORDER BY rank LIMIT 10
 
 
 def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
-    """Rows, distinct users and movies, and mean rating per UTC calendar month."""
-    return (
-        ratings.withColumn("month", utc_month_of_epoch(F.col("timestamp")))
-        .groupBy("month")
-        .agg(
-            F.count(F.lit(1)).alias("ratings"),
-            F.count_distinct("userid").alias("users"),
-            F.count_distinct("movieid").alias("movies"),
-            F.avg("rating").alias("avg_rating"),
-        )
-    )
+    """Rows, distinct users and movies, and mean rating per UTC calendar month.
+
+    Ratings are grouped by month and user, then by month and movie, so that no task holds a copy of its rows for each
+    of the distinct counts.
+    """
+    dated = ratings.withColumn("month", utc_month_of_epoch(F.col("timestamp")))
+    none = F.lit(0).cast("bigint")
+    users = (dated.groupBy("month", "userid").agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total"))
+             .groupBy("month").agg(F.sum("n").alias("ratings"), F.count("userid").alias("users"), none.alias("movies"),
+                                   F.sum("rated").alias("rated"), F.sum("total").alias("total")))
+    movies = (dated.select("month", "movieid").distinct().groupBy("month")
+              .agg(none.alias("ratings"), none.alias("users"), F.count("movieid").alias("movies"), none.alias("rated"), F.lit(None).cast("double").alias("total")))
+    counts = [F.sum(c).alias(c) for c in ("ratings", "users", "movies")]
+    return users.unionByName(movies).groupBy("month").agg(*counts, F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_rating"))
 
 
 MONTHLY_RATING_ACTIVITY_SQL = """
