@@ -377,20 +377,26 @@ SNAPSHOT_KEYS = {
 
 
 def snapshot_load_profile(tables: dict[str, DataFrame], keys: dict[str, list[str]] = SNAPSHOT_KEYS) -> DataFrame:
-    """Rows, distinct keys, exact repeats and NULL-key rows per table and load day."""
+    """Rows, distinct keys, exact repeats and NULL-key rows per table and load day.
+
+    Equal rows are folded first, then the rows of a key, then the keys of a load, so every row is held once.
+    """
     parts = []
     for name, df in tables.items():
         key_cols = keys[name]
         any_null = F.lit(False)
         for k in key_cols:
             any_null = any_null | F.col(k).isNull()
+        load_date = utc_date(F.col("dms_timestamp_col")).alias("load_date")
         parts.append(
-            df.groupBy(utc_date(F.col("dms_timestamp_col")).alias("load_date"))
+            df.groupBy(load_date, *df.columns).agg(F.count(F.lit(1)).alias("copies"))
+            .groupBy("load_date", *key_cols).agg(F.sum("copies").alias("key_rows"), F.count(F.lit(1)).alias("key_versions"))
+            .groupBy("load_date")
             .agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_distinct(F.struct(*key_cols)).alias("distinct_keys"),
-                (F.count(F.lit(1)) - F.count_distinct(F.struct(*df.columns))).alias("repeated_rows"),
-                F.count_if(any_null).alias("null_key_rows"),
+                F.sum("key_rows").alias("row_count"),
+                F.count(F.lit(1)).alias("distinct_keys"),
+                (F.sum("key_rows") - F.sum("key_versions")).alias("repeated_rows"),
+                F.sum(F.when(any_null, F.col("key_rows")).otherwise(0)).alias("null_key_rows"),
             )
             .select(F.lit(name).alias("table_name"), "*")
         )
