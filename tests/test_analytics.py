@@ -3,9 +3,11 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import analytics
 from marquee.runs import analytics as runs
+from marquee.runs.common import raw
 from tests.helpers import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -128,3 +130,20 @@ def test_timeline_splits_a_run_of_identical_rows(spark):
     assert out.select("seq").distinct().count() == 2002
     got = sorted((r.seq, r.movieid, r.prev_rating) for r in out.collect())
     assert got[0] == (1, 2, None) and got[1] == (2, 1, 3.0) and got[-1] == (2002, 3, 4.0)
+
+
+@pytest.mark.parametrize("run", [runs.run_monthly_rating_activity, runs.run_snapshot_load_profile])
+def test_distinct_counts_hold_no_copies_of_the_rows(spark, run):
+    assert "Expand" not in run(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_tables_are_read_in_more_parts_not_larger_ones(spark, tmp_path):
+    noise = spark.range(9_000_000, numPartitions=1).select(F.xxhash64("id").alias("userId"))
+    noise.write.option("parquet.block.size", 1 << 20).parquet(f"{tmp_path}/ratings.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    assert raw(session, str(tmp_path), "ratings").rdd.getNumPartitions() >= 4
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "32m")
+    raw(own, str(tmp_path), "ratings")
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
