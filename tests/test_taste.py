@@ -1,5 +1,7 @@
 """Similar movies and recommendations."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +29,17 @@ def test_similar_movies_are_the_same_however_users_are_cut(spark, monkeypatch):
     assert_same_rows(cut, duck(root), similar.SIMILAR_MOVIES_SQL)
 
 
+def test_more_pairs_of_movies_are_ranked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "PART_ROWS", 1000, raising=False)
+    likes = spark.range(400).select(F.col("id").alias("userid"), F.explode(F.expr("sequence(0, 19)")).alias("n"))
+    likes = likes.select("userid", F.expr("(userid * 7 + n * n) % 500").alias("movieid")).distinct()
+    found = similar.similar_movies(likes)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(r"hashpartitioning\([ab]#.*?, (\d+)\)", plan)]
+    assert parts and min(parts) > 50
+    assert found.groupBy("movieid").count().where("count = 10").count() == likes.select("movieid").distinct().count()
+
+
 @SCALES
 def test_recommendations(spark, scale):
     root = data_dir(scale)
