@@ -36,6 +36,28 @@ def test_a_merge_leaves_other_buckets_alone(spark, tmp_path):
     same(merge_buckets(load, path, ["a", "b"]), spark.createDataFrame(expected, ROWS))
 
 
+def counted(df, column):
+    """``df`` and a counter of how often a value of ``column`` is computed."""
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def seen(v):
+        computed.add(1)
+        return v
+
+    return df.withColumn(column, F.udf(seen, df.schema[column].dataType)(column)), computed
+
+
+def test_a_merge_computes_its_source_once(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    first = spark.createDataFrame([(1, 1, "old"), (1, 1, "twin"), (2, 2, "kept"), (None, 1, "x")], ROWS)
+    merge_buckets(first, path, ["a", "b"], buckets=4)
+    load = spark.createDataFrame([(1, 1, "a"), (1, 1, "b"), (3, 3, None), (None, 1, "y"), (None, 1, "z"), (None, None, None)], ROWS)
+    source, computed = counted(load, "v")
+    merged = merge_buckets(source, path, ["a", "b"])
+    same(merged, spark.createDataFrame([(1, 1, "b"), (1, 1, "b"), (2, 2, "kept"), (3, 3, None), (None, 1, "x"), (None, 1, "z"), (None, None, None)], ROWS))
+    assert computed.value == load.count()
+
+
 def test_null_keys_are_added_each_time(spark, tmp_path):
     path, rows = f"{tmp_path}/table", spark.createDataFrame([(None, 1, "x"), (None, 1, "x"), (2, 2, "y")], ROWS)
     merge_buckets(rows, path, ["a", "b"], buckets=4)
