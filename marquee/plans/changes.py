movie_rating_changes: reduce each load of ratings once and reuse it

Symptom: Bringing the mean ratings up to date with one load read the ratings table and grouped the load by user and movie again for each step.
Evidence: Event log of movie_rating_changes on 4.0 million ratings in three loads: 15 scans of the whole table, 87.6 million rows read, 761 MB shuffled, 189 s of CPU time. The reduced load and its effect on the movies were plans that every later step ran anew.
Fix: Both are stored once as private copies for the steps that need them, and deleted when the load is applied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1465 -> 1158 s, shuffle 7.80 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 13.32 -> 5.15 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 206 -> 277 MB; at 6 GB of input CPU 6435 -> 4346 s, shuffle 47.62 -> 33.02 GB, spill 0.00 -> 0.00 GB, read 80.52 -> 31.67 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1386 -> 1099 s, shuffle 6.37 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 12.54 -> 4.57 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 210 -> 277 MB.

@@ -12,6 +12,7 @@ from marquee.operators.buckets import matching_buckets, merge_buckets
 from marquee.operators.columns import lowercase_columns
 from marquee.plans.lakehouse import LOAD_COLUMN, STAGED_KEYS, load_days, load_rows
 from marquee.session import path_exists
+from marquee.sources.lake import stored_once
 
 FEED_VALUES = {"userid": "bigint", "movieid": "bigint", "timestamp": "bigint", "rating": "double", "tag": "string", "title": "string",
                "genres": "string", "imdbid": "string", "tmdbid": "bigint"}
@@ -51,27 +52,31 @@ def apply_rating_load(load: DataFrame, base: str) -> DataFrame:
 
     ``{base}/pairs`` holds each user's present rating of a movie and ``{base}/movies`` the number and total of each
     movie. A changed rating takes its old value out of the total, so only the buckets of the load's own pairs and
-    movies are read. The changes are stored before the state: a run that failed can be started over from the load.
+    movies are read. The load is reduced to its pairs once, and their effect on the movies is found once; both are
+    stored for the steps that need them. The changes are stored before the state: a run that failed can be started
+    over from the load.
     """
     spark = load.sparkSession
     pair, number = ["userid", "movieid"], F.count("rating")
-    new = load.dropna(subset=pair).groupBy(*pair).agg(F.max(F.struct(LOAD_COLUMN, "timestamp", "rating"))["rating"].alias("rating"))
+    rated = load.dropna(subset=pair).groupBy(*pair).agg(F.max(F.struct(LOAD_COLUMN, "timestamp", "rating"))["rating"].alias("rating"))
     paths = {name: f"{base}/{name}" for name in ("pairs", "movies", "changes")}
 
     def present(source: DataFrame, name: str, keys: list[str]) -> DataFrame:
         return matching_buckets(source, paths[name], keys) if path_exists(spark, paths[name]) else source.limit(0)
 
-    old = present(new, "pairs", pair).select(*pair, F.col("rating").alias("old"), F.lit(True).alias("known"))
-    compared = new.join(old, pair, "left").where(F.col("known").isNull() | ~F.col("rating").eqNullSafe(F.col("old")))
-    shifts = compared.groupBy("movieid").agg((number - F.count("old")).alias("ratings"),
-                                             (F.coalesce(F.sum("rating"), F.lit(0.0)) - F.coalesce(F.sum("old"), F.lit(0.0))).alias("total"))
-    before = present(shifts, "movies", ["movieid"]).select("movieid", F.col("ratings").alias("ratings_before"), F.col("total").alias("total_before"))
-    counts, totals = F.coalesce("ratings_before", F.lit(0)), F.coalesce("total_before", F.lit(0.0))
-    changes = shifts.join(before, "movieid", "left").select(
-        "movieid", counts.alias("ratings_before"), totals.alias("total_before"), (counts + F.col("ratings")).alias("ratings"), (totals + F.col("total")).alias("total"))
-    changes.write.mode("overwrite").parquet(paths["changes"])
-    changes = spark.read.schema(changes.schema).parquet(paths["changes"])
-    merge_buckets(new, paths["pairs"], pair, dedupe=False)
+    with stored_once(rated) as new:
+        old = present(new, "pairs", pair).select(*pair, F.col("rating").alias("old"), F.lit(True).alias("known"))
+        compared = new.join(old, pair, "left").where(F.col("known").isNull() | ~F.col("rating").eqNullSafe(F.col("old")))
+        shifted = compared.groupBy("movieid").agg((number - F.count("old")).alias("ratings"),
+                                                  (F.coalesce(F.sum("rating"), F.lit(0.0)) - F.coalesce(F.sum("old"), F.lit(0.0))).alias("total"))
+        with stored_once(shifted) as shifts:
+            before = present(shifts, "movies", ["movieid"]).select("movieid", F.col("ratings").alias("ratings_before"), F.col("total").alias("total_before"))
+            counts, totals = F.coalesce("ratings_before", F.lit(0)), F.coalesce("total_before", F.lit(0.0))
+            changes = shifts.join(before, "movieid", "left").select(
+                "movieid", counts.alias("ratings_before"), totals.alias("total_before"), (counts + F.col("ratings")).alias("ratings"), (totals + F.col("total")).alias("total"))
+            changes.write.mode("overwrite").parquet(paths["changes"])
+        changes = spark.read.schema(changes.schema).parquet(paths["changes"])
+        merge_buckets(new, paths["pairs"], pair, dedupe=False)
     merge_buckets(changes.select("movieid", "ratings", "total"), paths["movies"], ["movieid"], dedupe=False)
     return changes
 

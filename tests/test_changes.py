@@ -1,5 +1,6 @@
 """Merges of touched buckets, the change feed and rating changes against plain merges and SQL."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -80,3 +81,17 @@ def test_last_changes_equal_a_rebuild(spark, sf001):
     state = feed.groupBy("userid", "movieid").agg(F.max_by(F.struct("rating"), "load_date")["rating"].alias("rating"))
     rebuilt = state.groupBy("movieid").agg(F.count("rating").alias("ratings"), F.avg("rating").alias("avg_rating"))
     same(last.select("movieid", "r.ratings", F.round("r.avg_rating", 9).alias("avg_rating")), rebuilt.withColumn("avg_rating", F.round("avg_rating", 9)))
+
+
+def test_a_rating_load_is_read_once(spark, tmp_path):
+    t = dt.datetime(2026, 11, 2)
+    schema = "userid long, movieid long, rating double, timestamp long, dms_timestamp_col timestamp"
+    first = [(1, 1, 4.0, 5, t), (1, 1, 3.0, 4, t), (2, 1, None, 5, t), (2, 2, 1.0, 5, t), (None, 2, 5.0, 5, t)]
+    later = [(1, 1, None, 6, t), (2, 1, 2.0, 6, t), (2, 2, 1.0, 6, t), (3, None, 5.0, 6, t), (3, 3, 5.0, 6, t), (3, 3, 5.0, 6, t)]
+    found = []
+    for rows in (first, later, []):
+        load, computed = counted(spark.createDataFrame(rows, schema), "rating")
+        changed = changes.apply_rating_load(load, f"{tmp_path}")
+        found.append(sorted(tuple(r) for r in changed.select("movieid", "ratings_before", "total_before", "ratings", "total").collect()))
+        assert computed.value == sum(None not in r[:2] for r in rows)
+    assert found == [[(1, 0, 0.0, 1, 4.0), (2, 0, 0.0, 1, 1.0)], [(1, 1, 4.0, 1, 2.0), (3, 0, 0.0, 1, 5.0)], []]
