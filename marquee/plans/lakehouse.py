lakehouse_path_run: fold pending loads once before they are merged

Symptom: When staged tables catch up on several loads, the snapshot was read and folded again for each step of the merge.
Evidence: Event log of lakehouse_path_run on 4.4 million raw rows in three loads: 48.2 million rows read in 112 stages and 1,433 tasks. The folded loads were a plan that the search for buckets and both joins ran anew.
Fix: stage_by_path stores the folded loads once as a private copy, merges that, and deletes it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1295 -> 1038 s, shuffle 4.11 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 5.47 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 176 -> 210 MB; at 6 GB of input CPU 4472 -> 3331 s, shuffle 25.66 -> 25.34 GB, spill 0.00 -> 0.00 GB, read 47.99 -> 32.91 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 1270 -> 1062 s, shuffle 3.67 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 5.22 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -21,7 +21,7 @@ from marquee.operators.columns import lowercase_columns
 from marquee.operators.quality import curated_suites, publish_results, published_results
 from marquee.operators.upsert import fold_loads, upsert_catalog
 from marquee.plans.curated import curated_movie_ratings, curated_user_tags, write_curated
-from marquee.sources.lake import ensure_namespace, ensure_table, preview
+from marquee.sources.lake import ensure_namespace, ensure_table, preview, stored_once
 
 LOAD_COLUMN = "dms_timestamp_col"
 
@@ -62,7 +62,8 @@ def stage_by_path(snapshot: DataFrame, path: str, keys: list[str], catch_up: boo
     The first load creates the table. With ``catch_up`` the remaining loads
     are folded into one source (:func:`fold_loads`) and merged in one pass,
     which gives the table the same rows as merging them one by one but
-    rewrites it once instead of once per load.
+    rewrites it once instead of once per load. The folded source is stored for
+    the merge, so the snapshot isn't read and folded again for each of its steps.
     """
     snapshot = lowercase_columns(snapshot)
     days = load_days(snapshot)
@@ -73,7 +74,8 @@ def stage_by_path(snapshot: DataFrame, path: str, keys: list[str], catch_up: boo
     if catch_up and len(pending) > 1:
         later = snapshot.filter(F.col(LOAD_COLUMN) >= F.timestamp_seconds(F.lit(_day_start(pending[0]))))
         folded = fold_loads(later.withColumn("__load", utc_date(F.col(LOAD_COLUMN))), keys, "__load")
-        staged = merge_buckets(folded, path, keys, dedupe=False)
+        with stored_once(folded) as source:
+            staged = merge_buckets(source, path, keys, dedupe=False)
     else:
         for day in pending:
             staged = merge_buckets(load_rows(snapshot, day), path, keys)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.operators.buckets import merge_buckets, read_buckets
 from marquee.operators.upsert import dedupe_by_key, merge_frames
 from marquee.plans import changes
+from marquee.plans.lakehouse import stage_by_path
 from marquee.runs import lakehouse
 from tests.helpers import assert_same_rows, duck
 
@@ -95,3 +96,14 @@ def test_a_rating_load_is_read_once(spark, tmp_path):
         found.append(sorted(tuple(r) for r in changed.select("movieid", "ratings_before", "total_before", "ratings", "total").collect()))
         assert computed.value == sum(None not in r[:2] for r in rows)
     assert found == [[(1, 0, 0.0, 1, 4.0), (2, 0, 0.0, 1, 1.0)], [(1, 1, 4.0, 1, 2.0), (3, 0, 0.0, 1, 5.0)], []]
+
+
+def test_catching_up_folds_the_loads_once(spark, tmp_path):
+    days = [dt.datetime(2026, 11, d) for d in (2, 3, 4)]
+    rows = [(1, "old", days[0]), (1, "twin", days[0]), (None, "x", days[0]), (1, "b", days[1]), (2, "b", days[1]), (None, "y", days[1]),
+            (None, "z", days[1]), (1, None, days[2]), (3, "c", days[2]), (None, "y", days[2])]
+    snapshot, computed = counted(spark.createDataFrame(rows, "movieid long, title string, dms_timestamp_col timestamp"), "title")
+    staged = stage_by_path(snapshot, f"{tmp_path}/table", ["movieid"])
+    assert sorted(((r.movieid, r.title) for r in staged.collect()), key=str) == sorted(
+        [(1, None), (1, None), (2, "b"), (3, "c"), (None, "x"), (None, "z"), (None, "y")], key=str)
+    assert computed.value == len(rows)
